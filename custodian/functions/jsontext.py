@@ -14,26 +14,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two-character escapes of JSON.stringify, applied backslash first.
-_SHORT_ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\b", "\\b"), ("\f", "\\f"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
-_SHORT = {ch for ch, _ in _SHORT_ESCAPES}
-
-
-def escaped(text: Column) -> Column:
-    """String contents escaped as JSON.stringify does (without the quotes)."""
-    out = text
-    for ch, rep in _SHORT_ESCAPES:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    for code in range(0x20):
-        ch = chr(code)
-        if ch not in _SHORT:
-            out = F.replace(out, F.lit(ch), F.lit("\\u%04x" % code))
+# Control characters that Spark's JSON writer escapes as \u00XX with upper-case hex digits.
+_UPPER_HEX_CONTROLS = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
+
+
+def _quoted(text: Column) -> Column:
+    """JSON string literal written by Spark's JSON writer (quotes included)."""
+    doc = F.to_json(F.struct(text.alias("s")))
+    return F.substr(doc, F.lit(6), F.length(doc) - 6)
+
+
+def escaped_literal(text: Column) -> Column:
+    r"""A JSON string literal exactly as JSON.stringify writes it (quotes included).
+
+    Spark's JSON writer already uses the same short escapes (quote, backslash,
+    \b, \f, \n, \r, \t) and writes everything else from U+0020 up literally;
+    only the hex digits of its other control-character escapes are upper case.
+    Those are lower-cased where they are real escapes, that is, preceded by an
+    even number of backslashes.
+    """
+    out = _quoted(text)
+    for code in _UPPER_HEX_CONTROLS:
+        upper, lower = "%04X" % code, "%04x" % code
+        out = F.regexp_replace(out, r"(?<!\\)((?:\\\\)*)\\u" + upper, "$1\\\\u" + lower)
     return out
 
 
 def js_string(text: Column) -> Column:
     """A JSON string literal, or ``null`` for a null value."""
-    return F.coalesce(F.concat(F.lit('"'), escaped(text), F.lit('"')), F.lit("null"))
+    return F.when(text.isNull(), F.lit("null")).otherwise(escaped_literal(text))
 
 
 def _decimal_text(x: Column) -> tuple[Column, Column]:

@@ -8,12 +8,19 @@ number of 136-byte blocks share one ``(n, 25)`` array of 64-bit lanes.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+try:
+    from pyspark import cloudpickle
+except ImportError:
+    cloudpickle = None
+
 RATE = 136  # bytes absorbed per block by Keccak-256 (1600-bit state, 512-bit capacity)
 
 # Round constants of Keccak-f[1600], rounds 0 to 23.
@@ -98,6 +105,10 @@ def keccak256_hex(texts: pd.Series) -> pd.Series:
     return result
 
 
+if cloudpickle is not None:
+    # Ship this module's code with the UDF so Python workers need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _keccak_udf = F.pandas_udf(keccak256_hex, T.StringType())
 
 

@@ -126,45 +126,48 @@ def custody_reachability(graph: DataFrame) -> DataFrame:
     )
 
 
-def actor_influence_rank(graph: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
-    """Weighted PageRank by power iteration; dangling rank is spread evenly.
-
-    Iterates until the largest change of any rank is below ``tol`` (far tighter
-    than the 1e-4 relative tolerance asked for).  Only two numbers per round
-    (total dangling rank, largest change) come back to the driver.
+def actor_influence_rank(
+    graph: DataFrame, damping: float = 0.85, tol: float = 1e-9, block: int = 8, max_blocks: int = 60
+) -> DataFrame:
+    """Weighted PageRank, dangling rank spread evenly over all nodes.
+
+    Uses the linear-system form: iterate ``x = d * M x + (1 - d) / N`` with the
+    dangling columns of ``M`` left empty, then scale ``x`` to sum 1; the result
+    is the PageRank vector with uniform teleport and uniform dangling
+    redistribution.  No iteration needs a global sum, so ``block`` iterations
+    are chained in one plan and written out together; between blocks one
+    number (the largest change) comes back to the driver.
     """
     edges = graph.select(F.col("from_actor").alias("src"), F.col("to_actor").alias("dst"), F.col("handoffs").cast("double").alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = stage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "rank-links")
-    nodes = stage(
-        edges.select(F.col("src").alias("actor")).union(edges.select(F.col("dst").alias("actor"))).distinct()
-        .join(out_w.select(F.col("src").alias("actor"), F.lit(False).alias("dangling")), "actor", "left")
-        .select("actor", F.col("dangling").isNull().alias("dangling")),
-        "rank-nodes",
+    links = stage(
+        edges.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("share")),
+        "rank-links",
     )
+    nodes = stage(edges.select(F.col("src").alias("actor")).union(edges.select(F.col("dst").alias("actor"))).distinct(), "rank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("actor", F.lit(None).cast("double").alias("rank"))
-    rank = stage(nodes.select("actor", "dangling", F.lit(1.0 / n).alias("rank")), "rank")
-    for _ in range(max_rounds):
-        lost = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * lost / n
-        incoming = (
-            links.join(rank.select(F.col("actor").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("actor"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        )
-        new = nodes.join(incoming, "actor", "left").select(
-            "actor", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")
-        )
-        new = stage(new.join(rank.select("actor", F.col("rank").alias("old")), "actor").withColumn(
-            "delta", F.abs(F.col("rank") - F.col("old"))
-        ).drop("old"), "rank")
-        change = new.agg(F.max("delta")).first()[0]
-        rank = new.drop("delta")
+    base = (1.0 - damping) / n
+    x = stage(nodes.select("actor", F.lit(1.0 / n).alias("x")), "rank")
+    for _ in range(max_blocks):
+        nxt = x
+        for _ in range(block):
+            inflow = (
+                links.join(nxt.select(F.col("actor").alias("src"), "x"), "src")
+                .groupBy(F.col("dst").alias("actor"))
+                .agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
+            )
+            nxt = nodes.join(inflow, "actor", "left").select(
+                "actor", (F.lit(base) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+            )
+        nxt = stage(nxt, "rank")
+        change = nxt.join(x.withColumnRenamed("x", "old"), "actor").agg(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
+        x = nxt
         if change is not None and change < tol:
             break
-    return rank.select("actor", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("actor", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def daily_status_snapshot(updates: DataFrame) -> DataFrame:
