@@ -79,3 +79,25 @@ def report_rows(manifest: DataFrame) -> DataFrame:
         _c("price_per_item").alias("pricePerItem"), _c("dispatched_at").alias("dispatchedAt"),
         _c("dispatch_place").alias("dispatchPlace"), _c("cid").alias("ipfsCid"),
     )
+
+
+# Reference SQL (DuckDB) for the manifest and per-place values; prices are read as
+# their shortest decimal text, which is how DuckDB prints a double.
+BATCH_MANIFEST_SQL = """
+WITH per_line AS (SELECT batch_id, item_id, min(cid) AS cid FROM upload_receipts GROUP BY 1, 2),
+     uploading AS (SELECT DISTINCT batch_id FROM upload_receipts)
+SELECT l.batch_id, l.idx, l.item_id, l.item_name, l.quantity, l.price_per_item, l.dispatched_at, l.dispatch_place,
+       CASE WHEN u.batch_id IS NOT NULL THEN p.cid END AS cid,
+       CASE WHEN u.batch_id IS NOT NULL THEN 'https://ipfs.io/ipfs/' || p.cid END AS url
+FROM batch_lines l
+LEFT JOIN per_line p ON p.batch_id = l.batch_id AND p.item_id = l.item_id
+LEFT JOIN uploading u ON u.batch_id = l.batch_id
+WHERE u.batch_id IS NULL OR p.cid IS NOT NULL
+"""
+
+BATCH_VALUE_BY_PLACE_SQL = f"""
+WITH m AS ({BATCH_MANIFEST_SQL})
+SELECT dispatch_place, count(*) AS lines, count(DISTINCT batch_id) AS batches, sum(quantity)::BIGINT AS quantity,
+       round(sum(quantity::DECIMAL(12,0) * CAST(CAST(price_per_item AS VARCHAR) AS DECIMAL(24,8))), 2)::DECIMAL(20,2) AS total_value
+FROM m GROUP BY dispatch_place
+"""

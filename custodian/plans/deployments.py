@@ -46,3 +46,33 @@ def deployments_per_network(log: DataFrame) -> DataFrame:
         F.max("deployed_at").alias("last_deployed_at"),
         F.count_distinct(F.when(_c("chain_id") != 0, _c("chain_id"))).alias("chain_ids"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the deployment queries.
+_PARSED_SQL = r"""
+  CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}') THEN try_cast(timestamp AS DATE)::TIMESTAMPTZ
+       WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+       THEN try_cast(replace(replace(timestamp, 'T', ' '), 'Z', '+00') AS TIMESTAMPTZ) END"""
+
+READ_DEPLOYMENTS_SQL = f"""
+SELECT pos, network, lower(contract_address) AS ledger, lower(deployer) AS deployer,
+       {_PARSED_SQL} AS deployed_at, chain_id, block_number
+FROM deployment_log
+"""
+
+LATEST_DEPLOYMENT_SQL = f"""
+WITH d AS ({READ_DEPLOYMENTS_SQL})
+SELECT network, pos, ledger, deployer, deployed_at, chain_id, block_number
+FROM (SELECT *, row_number() OVER (PARTITION BY network ORDER BY deployed_at DESC, pos) AS rn
+      FROM d WHERE deployed_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+DEPLOYMENTS_PER_NETWORK_SQL = f"""
+WITH d AS ({READ_DEPLOYMENTS_SQL})
+SELECT network, count(*) AS entries, count(DISTINCT ledger) AS ledgers,
+       sum(CASE WHEN deployed_at IS NULL THEN 1 ELSE 0 END) AS unparsed,
+       min(deployed_at) AS first_deployed_at, max(deployed_at) AS last_deployed_at,
+       count(DISTINCT CASE WHEN chain_id <> 0 THEN chain_id END) AS chain_ids
+FROM d GROUP BY network
+"""

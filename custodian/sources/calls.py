@@ -114,3 +114,28 @@ def merge_into(new_rows: DataFrame, table_path: str, keys: tuple[str, ...], part
         writer = writer.partitionBy(partition_by)
     writer.parquet(table_path)
     return spark.read.schema(new_rows.schema).parquet(table_path).select(*new_rows.columns)
+
+
+# Reference SQL (DuckDB) for the malformed-call list.
+MALFORMED_CALLS_SQL = r"""
+WITH d AS (
+  SELECT lower(ledger) AS ledger, seq,
+         arg_min({'method': method, 'sender': lower(sender), 'item_id': item_id, 'item_hash': lower(item_hash),
+                  'status': status, 'note': note, 'target': lower(target), 'allowed': allowed}, ingested_at) AS p
+  FROM ledger_calls GROUP BY 1, 2
+), r AS (
+  SELECT ledger, seq, p.method AS method, CASE
+    WHEN p.method IS NULL OR p.method NOT IN ('deploy', 'setAuthorized', 'transferOwnership', 'renounceOwnership',
+                                              'registerItem', 'updateItem') THEN 'unknown method'
+    WHEN (p.method = 'setAuthorized' AND (p.target IS NULL OR p.allowed IS NULL))
+      OR (p.method = 'transferOwnership' AND p.target IS NULL)
+      OR (p.method = 'registerItem' AND (p.item_id IS NULL OR p.item_hash IS NULL))
+      OR (p.method = 'updateItem' AND (p.item_id IS NULL OR p.status IS NULL OR p.note IS NULL)) THEN 'missing argument'
+    WHEN p.item_hash IS NOT NULL AND NOT regexp_full_match(p.item_hash, '0x[0-9a-f]{64}') THEN 'bad hash'
+    WHEN NOT regexp_full_match(p.sender, '0x[0-9a-f]{40}')
+      OR (p.target IS NOT NULL AND NOT regexp_full_match(p.target, '0x[0-9a-f]{40}')) THEN 'bad address'
+  END AS reason
+  FROM d
+)
+SELECT ledger, seq, method, reason FROM r WHERE reason IS NOT NULL
+"""
