@@ -35,12 +35,15 @@ def nodes_on_paths(
     jump = edges.filter(F.col(successor).isNotNull()).select(*keys, node, F.col(successor).alias("__jump"))
     jump = stage(jump, "chain-jump")
     known = stage(roots.select(*keys, node).distinct(), "chain-known")
+    size = known.count()
     while True:
         # Nodes 2^k steps beyond every known node: the distances 2^k .. 2^(k+1) - 1.
-        reached = stage(known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node)), "chain-reached")
-        if reached.isEmpty():
+        reached = known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node))
+        grown = stage(known.unionByName(reached), "chain-known")
+        grown_size = grown.count()
+        if grown_size == size:
             return known
-        known = stage(known.unionByName(reached), "chain-known")
+        known, size = grown, grown_size
         a, b = jump.alias("a"), jump.alias("b")
         twice = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.__jump") == F.col(f"b.{node}")])
         jump = stage(
@@ -49,5 +52,3 @@ def nodes_on_paths(
             ),
             "chain-jump",
         )
-
-
