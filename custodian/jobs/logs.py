@@ -65,6 +65,13 @@ def watch_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def notify_item_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """Notification payload of every ItemUpdated log, delivered by the stream below."""
+    return _notify(spark, data_dir, out_dir, sender).select("ledger", "seq", "payload")
+
+
+def _notify(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Callable[[str], bool] | None = None
 ) -> DataFrame:
     """Stream ItemUpdated logs into notifications: log each payload, post it when a
     sender is configured, record every outcome keyed by ``(ledger, seq)``.
@@ -99,7 +106,7 @@ def _deliveries(spark: SparkSession, path: str) -> DataFrame:
 def deliver_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           sender: Callable[[str], bool] | None = None) -> DataFrame:
     """Every notification with its delivery outcome ('logged' without a webhook)."""
-    return notify_item_updates(spark, data_dir, out_dir, sender)
+    return _notify(spark, data_dir, out_dir, sender)
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

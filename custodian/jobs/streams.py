@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.jobs.common import output_root
 from custodian.session import prepare
@@ -15,20 +16,20 @@ from custodian.streaming.runner import drain, table_stream
 def _run_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     prepare(spark)
     root = output_root(spark, out_dir, "ledger-stream")
-    stream = table_stream(spark, data_dir, "ledger_calls")
+    raw = table_stream(spark, data_dir, "ledger_calls")
+    distinct = raw.withColumn("ledger", F.lower("ledger")).dropDuplicates(["ledger", "seq"])
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*LEDGER_CALLS.fieldNames()).write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
-        upkeep.rebuild(spark, root, batch_id)
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        upkeep.process_batch(spark, root, batch, batch_id)
 
-    drain(stream, f"{root}/_checkpoint", batch_fn=land)
-    return upkeep.current_version(spark, root)
+    drain(distinct, f"{root}/_checkpoint", batch_fn=judge)
+    return root
 
 
 def maintain_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Outcome of every distinct clean call after the stream is drained: accepted, rejected or late."""
-    version = _run_upkeep(spark, data_dir, out_dir)
-    return spark.read.parquet(f"{version}/outcomes").select("ledger", "seq", "outcome", "error")
+    root = _run_upkeep(spark, data_dir, out_dir)
+    return upkeep.read_log(spark, root, "outcomes").select("ledger", "seq", "outcome", "error")
 
 
 def status_updates_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,11 +47,11 @@ def status_updates_per_hour(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def rejection_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Senders rejected at least ten times within a sliding hour of the call stream."""
-    version = _run_upkeep(spark, data_dir, out_dir)
-    return upkeep.rejection_bursts(spark.read.parquet(f"{version}/timed_outcomes"))
+    root = _run_upkeep(spark, data_dir, out_dir)
+    return upkeep.rejection_bursts(upkeep.read_log(spark, root, "timed_outcomes"))
 
 
 def item_activity_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Activity sessions of every item's accepted updates from the call stream."""
-    version = _run_upkeep(spark, data_dir, out_dir)
-    return upkeep.activity_sessions(spark.read.parquet(f"{version}/accepted_updates"))
+    root = _run_upkeep(spark, data_dir, out_dir)
+    return upkeep.activity_sessions(upkeep.read_log(spark, root, "updates"))

@@ -16,6 +16,7 @@ Every join and window is keyed by ``ledger`` first, so ledgers never mix.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,23 @@ EVENT_COLUMNS = (
 )
 
 
+@dataclass
+class LedgerSeed:
+    """State left by calls already replayed, for replaying the calls that follow them.
+
+    ``owners``: ``ledger, seq, owner`` of each ledger's last accepted ownership
+    change; ``grants``: ``ledger, address, seq, allowed`` of the last accepted
+    grant per address; ``registry``: all accepted registrations; ``counts``:
+    ``ledger, item_id, n`` accepted updates per item.  Every new call must have
+    a higher ``seq`` than every replayed call of its ledger.
+    """
+
+    owners: DataFrame
+    grants: DataFrame
+    registry: DataFrame
+    counts: DataFrame
+
+
 def _is_owner(sender: str = "sender", owner: str = "owner_before"):
     """The sender is the owner in force; nobody owns a renounced ledger."""
     return F.coalesce(
@@ -49,9 +67,12 @@ class LedgerState:
     replay read it instead of re-running the de-duplication.
     """
 
-    def __init__(self, calls: DataFrame, width: int = DEFAULT_WIDTH, persist_input: bool = True):
+    def __init__(
+        self, calls: DataFrame, width: int = DEFAULT_WIDTH, persist_input: bool = True, seed: LedgerSeed | None = None
+    ):
         self.calls = stage(calls, "clean-calls") if persist_input else calls
         self.width = width
+        self.seed = seed
         top = self.calls.agg(F.max("seq").alias("m")).first()["m"]
         self.single_bucket = top is None or top < width
 
@@ -82,6 +103,13 @@ class LedgerState:
             F.when(c("method") == K.RENOUNCE_OWNERSHIP, F.lit(K.ZERO_ADDRESS)).otherwise(c("target")).alias("owner"),
             (c("method") == K.RENOUNCE_OWNERSHIP).alias("final"),
         )
+        if self.seed is not None:
+            # The owner each ledger already has starts its chain; a renounced ledger has none.
+            carried = self.seed.owners.select(
+                "ledger", "seq", F.lit("seed").alias("method"), F.lit(None).cast("string").alias("sender"), "owner",
+                (c("owner") == F.lit(K.ZERO_ADDRESS)).alias("final"),
+            )
+            roots = roots.unionByName(carried)
         nodes = roots.unionByName(effective)
         # The change that follows a node is the next effective call sent by the owner it installed.
         live = nodes.filter(~c("final")).withColumn("address", c("owner"))
@@ -90,7 +118,8 @@ class LedgerState:
         edges = linked.unionByName(nodes.filter(c("final")).withColumn("next_seq", F.lit(None).cast("bigint")))
         edges = stage(edges, "owner-edges")
         on_path = nodes_on_paths(edges, roots, ["ledger"], node="seq", successor="next_seq")
-        return stage(edges.join(on_path, ["ledger", "seq"], "left_semi").drop("final"), "owner-changes")
+        chain = edges.join(on_path, ["ledger", "seq"], "left_semi").drop("final")
+        return stage(chain.filter(c("method") != "seed"), "owner-changes")
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -103,6 +132,8 @@ class LedgerState:
     def judged_calls(self) -> DataFrame:
         """Every clean call with ``owner_before``, the owner in force when it ran."""
         events = self.owner_changes.select("ledger", "seq", F.col("owner").alias("owner_before"))
+        if self.seed is not None:
+            events = events.unionByName(self.seed.owners.select("ledger", "seq", F.col("owner").alias("owner_before")))
         return self._asof(self.calls, events, ["ledger"], ["owner_before"])
 
     @cached_property
@@ -152,6 +183,10 @@ class LedgerState:
             "address", F.col("sender")
         )
         history = self.grants.select("ledger", "address", F.col("from_seq").alias("seq"), F.col("allowed").alias("granted"))
+        if self.seed is not None:
+            history = history.unionByName(
+                self.seed.grants.select("ledger", "address", "seq", F.col("allowed").alias("granted"))
+            )
         flagged = self._asof(writes, history, ["ledger", "address"], ["granted"]).drop("address")
         return flagged.withColumn("as_owner", _is_owner()).withColumn(
             "granted", F.coalesce(F.col("granted"), F.lit(False))
@@ -161,8 +196,23 @@ class LedgerState:
     def registry(self) -> DataFrame:
         """Accepted registrations: ``ledger, item_id, item_hash, seq, ts``."""
         permitted = self.authorized_writes.filter((F.col("method") == K.REGISTER_ITEM) & F.col("permitted"))
+        if self.seed is not None:
+            # Hashes and non-zero ids held by earlier registrations block new calls outright.
+            held = self.seed.registry
+            permitted = permitted.join(held.select("ledger", "item_hash"), ["ledger", "item_hash"], "left_anti").join(
+                held.filter(F.col("item_hash") != F.lit(K.ZERO_HASH)).select("ledger", "item_id"),
+                ["ledger", "item_id"],
+                "left_anti",
+            )
         return register_items(permitted)
 
+    @cached_property
+    def all_registrations(self) -> DataFrame:
+        """Earlier registrations (from the seed) and the new ones."""
+        if self.seed is None:
+            return self.registry
+        return self.seed.registry.select(*self.registry.columns).unionByName(self.registry)
+
     @cached_property
     def accepted_updates(self) -> DataFrame:
         """Accepted updates with their 0-based ``update_index``, before hash stamping."""
@@ -170,14 +220,22 @@ class LedgerState:
         ok = self.authorized_writes.filter(
             (c("method") == K.UPDATE_ITEM) & c("permitted") & c("status").between(0, K.MAX_STATUS)
         ).select("ledger", "item_id", "seq", c("sender").alias("actor"), "status", "note", "ts")
-        return running_position(
+        ranked = running_position(
             ok, ["ledger", "item_id"], out="update_index", width=self.width, single_bucket=self.single_bucket
         )
+        if self.seed is None:
+            return ranked
+        before = self.seed.counts.select("ledger", "item_id", F.col("n").alias("__before"))
+        return ranked.join(before, ["ledger", "item_id"], "left").withColumn(
+            "update_index", F.col("update_index") + F.coalesce(F.col("__before"), F.lit(0)).cast("bigint")
+        ).drop("__before")
 
     @cached_property
     def updates(self) -> DataFrame:
         """The update history, each row stamped with the hash registered at that moment."""
-        held = self.registry.filter(F.col("item_hash") != F.lit(K.ZERO_HASH)).select("ledger", "item_id", "seq", "item_hash")
+        held = self.all_registrations.filter(F.col("item_hash") != F.lit(K.ZERO_HASH)).select(
+            "ledger", "item_id", "seq", "item_hash"
+        )
         stamped = self._asof(self.accepted_updates, held, ["ledger", "item_id"], ["item_hash"])
         return stamped.withColumn("item_hash", F.coalesce(F.col("item_hash"), F.lit(K.ZERO_HASH))).select(*UPDATE_COLUMNS)
 
@@ -199,7 +257,7 @@ class LedgerState:
         regs = regs.join(won, ["ledger", "seq"], "left")
         refused = registration_errors(
             regs.filter(c("permitted") & c("won").isNull()).select(*OUTCOME_COLUMNS[:4], "item_id", "item_hash"),
-            self.registry,
+            self.all_registrations,
         ).select(*OUTCOME_COLUMNS[:4], F.lit(False).alias("accepted"), "error")
         others = regs.filter(~c("permitted") | c("won").isNotNull()).select(
             *OUTCOME_COLUMNS[:4],

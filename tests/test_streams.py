@@ -26,11 +26,11 @@ def test_ledger_stream_equals_batch_replay_of_on_time_calls(spark, tiny_dir):
 
 def test_notifications_stream_once_per_log_and_survive_restart(spark, tiny_dir):
     out = tempfile.mkdtemp(prefix="notify-", dir="/tmp")
-    first = logs.notify_item_updates(spark, tiny_dir, out)
+    first = logs.deliver_notifications(spark, tiny_dir, out)
     batch = logs.update_notifications(spark, tiny_dir)
     assert _rows(first, ["ledger", "seq", "payload"]) == _rows(batch, ["ledger", "seq", "payload"])
     assert first.filter(F.col("outcome") != "logged").count() == 0
-    again = logs.notify_item_updates(spark, tiny_dir, out)
+    again = logs.deliver_notifications(spark, tiny_dir, out)
     assert again.count() == first.count()
 
 
@@ -40,3 +40,21 @@ def test_watch_updates_matches_decoded_logs(spark, tiny_dir):
     decoded = logs.decode_event_logs(spark, tiny_dir).filter("event = 'ItemUpdated' AND error IS NULL")
     cols = ["ledger", "seq", "item_topic", "actor", "status", "ts", "note"]
     assert _rows(streamed, cols) == _rows(decoded, cols)
+
+
+def test_ledger_stream_in_many_micro_batches_equals_one(spark, tmp_path_factory):
+    import pyarrow.parquet as pq
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "ledger_calls.parquet")
+    table = pq.read_table(src)
+    split = str(tmp_path_factory.mktemp("split"))
+    os.makedirs(os.path.join(split, "ledger_calls.parquet"))
+    n = table.num_rows
+    for i, lo in enumerate(range(0, n, n // 4 + 1)):
+        pq.write_table(table.slice(lo, n // 4 + 1), os.path.join(split, "ledger_calls.parquet", f"part-{i:03d}.parquet"))
+        t = 1_700_000_000 + i
+        os.utime(os.path.join(split, "ledger_calls.parquet", f"part-{i:03d}.parquet"), (t, t))
+    many = streams.maintain_ledger_stream(spark, split, tempfile.mkdtemp(prefix="many-", dir="/tmp"))
+    one = streams.maintain_ledger_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tempfile.mkdtemp(prefix="one-", dir="/tmp"))
+    cols = ["ledger", "seq", "outcome", "error"]
+    assert _rows(many, cols) == _rows(one, cols)
