@@ -4,8 +4,8 @@ Given nodes that each point to at most one successor, find every node on the
 path that starts at a root.  Walking the path one step per round would need as
 many rounds as the path is long.  Path doubling needs about log2 of it: after
 round k the known set holds the nodes at distances 0 .. 2^k - 1 from the root,
-and the jump table maps each node 2^k steps ahead.  Each round is two joins,
-and each round is written out to cut the lineage.
+and the jump table maps each node 2^k steps ahead.  Each round is two joins;
+every second round is written out to cut the lineage.
 """
 
 from __future__ import annotations
@@ -37,18 +37,23 @@ def nodes_on_paths(
     known = stage(roots.select(*keys, node).distinct(), "chain-known")
     size = known.count()
     while True:
-        # Nodes 2^k steps beyond every known node: the distances 2^k .. 2^(k+1) - 1.
-        reached = known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node))
-        grown = stage(known.unionByName(reached), "chain-known")
-        grown_size = grown.count()
-        if grown_size == size:
+        # Two doublings per written round: the known distances grow from 2^k to 2^(k+2).
+        for _ in range(2):
+            reached = known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node))
+            known = known.unionByName(reached)
+            jump = _doubled(jump, keys, node)
+        known = stage(known, "chain-known")
+        grown = known.count()
+        if grown == size:
             return known
-        known, size = grown, grown_size
-        a, b = jump.alias("a"), jump.alias("b")
-        twice = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.__jump") == F.col(f"b.{node}")])
-        jump = stage(
-            twice.select(
-                *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{node}").alias(node), F.col("b.__jump").alias("__jump")
-            ),
-            "chain-jump",
-        )
+        size = grown
+        jump = stage(jump, "chain-jump")
+
+
+def _doubled(jump: DataFrame, keys: list[str], node: str) -> DataFrame:
+    """The jump table composed with itself: each node maps twice as far ahead."""
+    a, b = jump.alias("a"), jump.alias("b")
+    twice = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.__jump") == F.col(f"b.{node}")])
+    return twice.select(
+        *[F.col(f"a.{k}").alias(k) for k in keys], F.col(f"a.{node}").alias(node), F.col("b.__jump").alias("__jump")
+    )

@@ -58,3 +58,21 @@ def test_ledger_stream_in_many_micro_batches_equals_one(spark, tmp_path_factory)
     one = streams.maintain_ledger_stream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tempfile.mkdtemp(prefix="one-", dir="/tmp"))
     cols = ["ledger", "seq", "outcome", "error"]
     assert _rows(many, cols) == _rows(one, cols)
+
+
+def test_ledger_stream_outcomes_equal_batch_replay(spark, tiny_dir):
+    from custodian.operators.ledger import LedgerState
+    from custodian.plans.ledger_reports import late_calls
+    from custodian.session import prepare
+    from custodian.sources.calls import read_clean_calls
+
+    prepare(spark)
+    streamed = streams.maintain_ledger_stream(spark, tiny_dir, tempfile.mkdtemp(prefix="replay-", dir="/tmp"))
+    clean = read_clean_calls(spark, tiny_dir)
+    on_time = clean.join(late_calls(clean).select("ledger", "seq"), ["ledger", "seq"], "left_anti")
+    state = LedgerState(on_time)
+    want = state.outcomes.select(
+        "ledger", "seq", F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"), "error"
+    )
+    cols = ["ledger", "seq", "outcome", "error"]
+    assert _rows(streamed.filter("outcome != 'late'"), cols) == _rows(want, cols)
