@@ -101,3 +101,22 @@ SELECT dispatch_place, count(*) AS lines, count(DISTINCT batch_id) AS batches, s
        round(sum(quantity::DECIMAL(12,0) * CAST(CAST(price_per_item AS VARCHAR) AS DECIMAL(24,8))), 2)::DECIMAL(20,2) AS total_value
 FROM m GROUP BY dispatch_place
 """
+
+BATCH_TOTALS_SQL = f"""
+WITH m AS ({BATCH_MANIFEST_SQL})
+SELECT batch_id, count(*) AS item_count,
+       round(sum(quantity::DECIMAL(12,0) * CAST(CAST(price_per_item AS VARCHAR) AS DECIMAL(24,8))), 2)::DECIMAL(20,2) AS total_value
+FROM m GROUP BY batch_id
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH t AS ({BATCH_TOTALS_SQL})
+SELECT b.batch_id, coalesce(t.item_count, 0) AS item_count, t.total_value, CAST(t.total_value AS VARCHAR) AS total_text
+FROM (SELECT DISTINCT batch_id FROM batch_lines) b LEFT JOIN t ON t.batch_id = b.batch_id
+"""
+
+BATCH_REPORT_SQL = f"""
+SELECT batch_id, idx, item_id AS itemId, item_name AS itemName, quantity, price_per_item AS pricePerItem,
+       dispatched_at AS dispatchedAt, dispatch_place AS dispatchPlace, cid AS ipfsCid
+FROM ({BATCH_MANIFEST_SQL})
+"""

@@ -64,3 +64,30 @@ def catalog_registry_reconciliation(catalog: DataFrame, registry: DataFrame, upd
         F.coalesce(_c("ledgers_updated"), F.lit(0)).cast("bigint").alias("ledgers_updated"),
         F.when(_c("cat_hash").isNotNull(), _c("hit").isNotNull()).alias("catalog_hash_registered"),
     )
+
+
+# Reference SQL (DuckDB) for the flat catalog read and the current record per id.
+_CREATED_TS_SQL = r"""
+  CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}') THEN try_cast(created_at AS DATE)::TIMESTAMPTZ
+       WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+       THEN try_cast(replace(replace(created_at, 'T', ' '), 'Z', '+00') AS TIMESTAMPTZ) END"""
+
+READ_CATALOG_SQL = f"""
+SELECT item_id, item_hash, metadata.item_name AS item_name, metadata.quantity AS quantity,
+       metadata.price_per_item AS price_per_item, metadata.dispatch_time AS dispatch_time,
+       metadata.dispatch_place AS dispatch_place, created_at, {_CREATED_TS_SQL} AS created_ts
+FROM catalog_items
+"""
+
+CATALOG_CURRENT_RECORDS_SQL = f"""
+WITH f AS ({READ_CATALOG_SQL}),
+r AS (
+  SELECT *, count(*) OVER (PARTITION BY item_id) AS versions,
+         row_number() OVER (PARTITION BY item_id ORDER BY created_ts DESC NULLS LAST, item_hash DESC NULLS LAST,
+                            item_name DESC NULLS LAST, quantity DESC NULLS LAST, price_per_item DESC NULLS LAST,
+                            dispatch_time DESC NULLS LAST, dispatch_place DESC NULLS LAST) AS rn
+  FROM f
+)
+SELECT item_id, item_hash, item_name, quantity, price_per_item, dispatch_time, dispatch_place, created_at, versions
+FROM r WHERE rn = 1
+"""

@@ -76,3 +76,10 @@ SELECT network, count(*) AS entries, count(DISTINCT ledger) AS ledgers,
        count(DISTINCT CASE WHEN chain_id <> 0 THEN chain_id END) AS chain_ids
 FROM d GROUP BY network
 """
+
+DEPLOYMENT_RECORDS_SQL = f"""
+SELECT pos, network, lower(contract_address) AS ledger, lower(deployer) AS deployer, timestamp,
+       {_PARSED_SQL} AS deployed_at,
+       CASE WHEN chain_id IS NULL OR chain_id = 0 THEN 1337 ELSE chain_id END AS chain_id, block_number
+FROM deployment_log
+"""

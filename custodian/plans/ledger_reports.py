@@ -94,3 +94,22 @@ def late_calls(calls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     carry = tops.withColumn("carry", F.max("top").over(before)).select("ledger", "b", "carry")
     seen = inside.join(carry, ["ledger", "b"]).withColumn("max_seen_seq", F.greatest("in_max", "carry"))
     return seen.filter(_c("max_seen_seq") > _c("seq")).select("ledger", "seq", "method", "ingested_at", "max_seen_seq")
+
+
+def _clean_calls_sql() -> str:
+    from custodian.sources.calls import CLEAN_CALLS_SQL
+
+    return CLEAN_CALLS_SQL
+
+
+# Reference SQL (DuckDB) for late calls: the highest seq among strictly earlier arrivals.
+LATE_CALLS_SQL = f"""
+WITH c AS ({_clean_calls_sql()}),
+s AS (
+  SELECT ledger, seq, method, ingested_at,
+         max(seq) OVER (PARTITION BY ledger ORDER BY ingested_at
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS max_seen_seq
+  FROM c
+)
+SELECT ledger, seq, method, ingested_at, max_seen_seq FROM s WHERE max_seen_seq > seq
+"""

@@ -145,3 +145,14 @@ WITH d AS (
 )
 SELECT ledger, seq, method, reason FROM r WHERE reason IS NOT NULL
 """
+
+CLEAN_CALLS_SQL = r"""
+WITH d AS (
+  SELECT lower(ledger) AS ledger, seq, min(ingested_at) AS ingested_at,
+         arg_min({'ts': ts, 'method': method, 'sender': lower(sender), 'item_id': item_id, 'item_hash': lower(item_hash),
+                  'status': status, 'note': note, 'target': lower(target), 'allowed': allowed}, ingested_at) AS p
+  FROM ledger_calls GROUP BY 1, 2
+), bad AS (""" + MALFORMED_CALLS_SQL + r""")
+SELECT d.ledger, d.seq, p.ts, p.sender, p.method, p.item_id, p.item_hash, p.status, p.note, p.target, p.allowed, d.ingested_at
+FROM d ANTI JOIN bad ON bad.ledger = d.ledger AND bad.seq = d.seq
+"""

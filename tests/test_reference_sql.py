@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from custodian.jobs import labels, ledger
-from custodian.plans import batches, deployments
+from custodian.plans import batches, catalog, deployments, ledger_reports
 from custodian.sources import calls
 
-TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts")
+TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts", "catalog_items")
 CASES = {
     "read_deployments": (labels.read_deployments, deployments.READ_DEPLOYMENTS_SQL),
     "latest_deployment": (labels.latest_deployment, deployments.LATEST_DEPLOYMENT_SQL),
@@ -19,6 +19,14 @@ CASES = {
     "batch_manifest": (labels.batch_manifest, batches.BATCH_MANIFEST_SQL),
     "batch_value_by_place": (labels.batch_value_by_place, batches.BATCH_VALUE_BY_PLACE_SQL),
     "validate_calls": (ledger.validate_calls, calls.MALFORMED_CALLS_SQL),
+    "ingest_calls": (ledger.ingest_calls, calls.CLEAN_CALLS_SQL),
+    "late_calls": (ledger.late_calls, ledger_reports.LATE_CALLS_SQL),
+    "append_deployments": (labels.append_deployments, deployments.DEPLOYMENT_RECORDS_SQL),
+    "read_catalog": (labels.read_catalog, catalog.READ_CATALOG_SQL),
+    "catalog_current_records": (labels.catalog_current_records, catalog.CATALOG_CURRENT_RECORDS_SQL),
+    "batch_summary": (labels.batch_summary, batches.BATCH_SUMMARY_SQL),
+    "write_batch_report": (labels.write_batch_report, batches.BATCH_REPORT_SQL),
+    "bulk_label_run": (labels.bulk_label_run, batches.BATCH_TOTALS_SQL),
 }
 
 
