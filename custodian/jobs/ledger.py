@@ -23,10 +23,10 @@ from custodian.sources import calls as call_source
 from custodian.sources.tables import read_table
 
 
-def ledger_state(spark: SparkSession, data_dir: str) -> LedgerState:
-    """Replay every ledger in ``data_dir``'s call log."""
+def ledger_state(spark: SparkSession, data_dir: str, share: bool = False) -> LedgerState:
+    """Replay every ledger in ``data_dir``'s call log (``share``: see ``LedgerState``)."""
     prepare(spark)
-    return LedgerState(call_source.read_clean_calls(spark, data_dir))
+    return LedgerState(call_source.read_clean_calls(spark, data_dir), share=share)
 
 
 # -- ingest ---------------------------------------------------------------
@@ -72,7 +72,7 @@ def build_ledger_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns the outcome of every clean call (accepted, and the error when not).
     """
-    state = ledger_state(spark, data_dir)
+    state = ledger_state(spark, data_dir, share=True)
     root = output_root(spark, out_dir, "ledger-state")
     for name, df in (
         ("owners", state.owners), ("grants", state.grants), ("registry", state.registry),
@@ -110,12 +110,12 @@ def record_updates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def emit_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The event log the ledgers would emit."""
-    return write_table(ledger_state(spark, data_dir).events, output_root(spark, out_dir, "events"))
+    return write_table(ledger_state(spark, data_dir, share=True).events, output_root(spark, out_dir, "events"))
 
 
 def rejected_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every reverted call with the first reason it fails."""
-    return write_table(ledger_state(spark, data_dir).rejections, output_root(spark, out_dir, "rejections"))
+    return write_table(ledger_state(spark, data_dir, share=True).rejections, output_root(spark, out_dir, "rejections"))
 
 
 # -- item questions ---------------------------------------------------------
@@ -184,12 +184,12 @@ def fingerprint_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- ledger reports -----------------------------------------------------------
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = ledger_state(spark, data_dir)
+    s = ledger_state(spark, data_dir, share=True)
     return ledger_reports.ledger_summary(s.calls, s.outcomes, s.accepted_updates, s.owners)
 
 
 def sender_rejection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger_reports.sender_rejection_profile(ledger_state(spark, data_dir).outcomes)
+    return ledger_reports.sender_rejection_profile(ledger_state(spark, data_dir, share=True).outcomes)
 
 
 def grant_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,18 @@ class LedgerState:
     """
 
     def __init__(
-        self, calls: DataFrame, width: int = DEFAULT_WIDTH, persist_input: bool = True, seed: LedgerSeed | None = None
+        self,
+        calls: DataFrame,
+        width: int = DEFAULT_WIDTH,
+        persist_input: bool = True,
+        seed: LedgerSeed | None = None,
+        share: bool = False,
     ):
+        """``share`` writes the judged calls once, for jobs that derive many tables from them."""
         self.calls = stage(calls, "clean-calls") if persist_input else calls
         self.width = width
         self.seed = seed
+        self.share = share
         top = self.calls.agg(F.max("seq").alias("m")).first()["m"]
         self.single_bucket = top is None or top < width
 
@@ -134,7 +141,8 @@ class LedgerState:
         events = self.owner_changes.select("ledger", "seq", F.col("owner").alias("owner_before"))
         if self.seed is not None:
             events = events.unionByName(self.seed.owners.select("ledger", "seq", F.col("owner").alias("owner_before")))
-        return self._asof(self.calls, events, ["ledger"], ["owner_before"])
+        judged = self._asof(self.calls, events, ["ledger"], ["owner_before"])
+        return stage(judged, "judged-calls") if self.share else judged
 
     @cached_property
     def ownership_outcomes(self) -> DataFrame:
@@ -188,9 +196,10 @@ class LedgerState:
                 self.seed.grants.select("ledger", "address", "seq", F.col("allowed").alias("granted"))
             )
         flagged = self._asof(writes, history, ["ledger", "address"], ["granted"]).drop("address")
-        return flagged.withColumn("as_owner", _is_owner()).withColumn(
+        out = flagged.withColumn("as_owner", _is_owner()).withColumn(
             "granted", F.coalesce(F.col("granted"), F.lit(False))
         ).withColumn("permitted", F.col("as_owner") | F.col("granted"))
+        return stage(out, "authorized-writes") if self.share else out
 
     @cached_property
     def registry(self) -> DataFrame:
