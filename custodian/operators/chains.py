@@ -4,8 +4,9 @@ Given nodes that each point to at most one successor, find every node on the
 path that starts at a root.  Walking the path one step per round would need as
 many rounds as the path is long.  Path doubling needs about log2 of it: after
 round k the known set holds the nodes at distances 0 .. 2^k - 1 from the root,
-and the jump table maps each node 2^k steps ahead.  Each round is two joins;
-every second round is written out to cut the lineage.
+and the jump table maps each node 2^k steps ahead.  Each doubling is two
+joins; a few doublings are chained per written round, so the lineage stays
+short while the number of Spark jobs stays small.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def nodes_on_paths(
     keys: Sequence[str],
     node: str = "seq",
     successor: str = "next_seq",
+    steps_per_round: int = 2,
 ) -> DataFrame:
     """Rows ``(keys..., node)`` of every node reachable from a root, roots included.
 
@@ -34,20 +36,20 @@ def nodes_on_paths(
     keys = list(keys)
     jump = edges.filter(F.col(successor).isNotNull()).select(*keys, node, F.col(successor).alias("__jump"))
     jump = stage(jump, "chain-jump")
-    known = stage(roots.select(*keys, node).distinct(), "chain-known")
-    size = known.count()
+    known = stage(roots.select(*keys, node).distinct().withColumn("__step", F.lit(0)), "chain-known")
     while True:
-        # Two doublings per written round: the known distances grow from 2^k to 2^(k+2).
-        for _ in range(2):
-            reached = known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node))
+        # Several doublings per written round: the known distances grow from 2^k to 2^(k+steps).
+        for step in range(1, steps_per_round + 1):
+            reached = known.join(jump, [*keys, node]).select(*keys, F.col("__jump").alias(node), F.lit(step).alias("__step"))
             known = known.unionByName(reached)
-            jump = _doubled(jump, keys, node)
+            if step < steps_per_round:
+                jump = _doubled(jump, keys, node)
         known = stage(known, "chain-known")
-        grown = known.count()
-        if grown == size:
-            return known
-        size = grown
-        jump = stage(jump, "chain-jump")
+        # The path is covered once the last doubling of a round reaches no node.
+        if known.filter(F.col("__step") == steps_per_round).isEmpty():
+            return known.drop("__step")
+        known = known.withColumn("__step", F.lit(0))
+        jump = stage(_doubled(jump, keys, node), "chain-jump")
 
 
 def _doubled(jump: DataFrame, keys: list[str], node: str) -> DataFrame:

@@ -26,11 +26,33 @@ from custodian.session import stage
 REGISTRY_COLUMNS = ("ledger", "item_id", "item_hash", "seq", "ts")
 
 
-def register_items(candidates: DataFrame) -> DataFrame:
+def _round(remaining: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One round: the calls accepted now, and the calls still undecided after it."""
+    first_by_hash = remaining.groupBy("ledger", "item_hash").agg(F.min("seq").alias("hash_first"))
+    first_by_id = remaining.filter("nz").groupBy("ledger", "item_id").agg(F.min("seq").alias("id_first"))
+    winners = (
+        remaining.join(first_by_hash, ["ledger", "item_hash"])
+        .join(first_by_id, ["ledger", "item_id"], "left")
+        .filter((F.col("seq") == F.col("hash_first")) & (F.col("id_first").isNull() | (F.col("seq") <= F.col("id_first"))))
+        .select(*REGISTRY_COLUMNS, "nz")
+    )
+    id_claims = winners.filter("nz").select("ledger", "item_id", F.col("seq").alias("claim_seq"))
+    left = remaining.join(winners.select("ledger", "item_hash"), ["ledger", "item_hash"], "left_anti")
+    left = left.join(
+        id_claims,
+        (left.ledger == id_claims.ledger) & (left.item_id == id_claims.item_id) & (id_claims.claim_seq < left.seq),
+        "left_anti",
+    )
+    return winners, left
+
+
+def register_items(candidates: DataFrame, rounds_per_stage: int = 1) -> DataFrame:
     """The registry: accepted registrations among permitted ``registerItem`` calls.
 
     ``candidates`` holds ``ledger, seq, item_id, item_hash, ts`` with lower-case
-    hashes.  Returns one row per accepted registration.
+    hashes.  Returns one row per accepted registration.  ``rounds_per_stage``
+    rounds are chained before their winners and the undecided calls are
+    written out together, in one table.
     """
     remaining = stage(
         candidates.select(*REGISTRY_COLUMNS).withColumn("nz", F.col("item_hash") != F.lit(K.ZERO_HASH)),
@@ -38,29 +60,18 @@ def register_items(candidates: DataFrame) -> DataFrame:
     )
     accepted_parts: list[DataFrame] = []
     while not remaining.isEmpty():
-        first_by_hash = remaining.groupBy("ledger", "item_hash").agg(F.min("seq").alias("hash_first"))
-        first_by_id = remaining.filter("nz").groupBy("ledger", "item_id").agg(F.min("seq").alias("id_first"))
-        winners = stage(
-            remaining.join(first_by_hash, ["ledger", "item_hash"])
-            .join(first_by_id, ["ledger", "item_id"], "left")
-            .filter(
-                (F.col("seq") == F.col("hash_first"))
-                & (F.col("id_first").isNull() | (F.col("seq") <= F.col("id_first")))
-            )
-            .select(*REGISTRY_COLUMNS, "nz"),
-            "registration-winners",
-        )
-        accepted_parts.append(winners)
-        id_claims = winners.filter("nz").select("ledger", "item_id", F.col("seq").alias("claim_seq"))
-        left = remaining.join(winners.select("ledger", "item_hash"), ["ledger", "item_hash"], "left_anti")
-        left = left.join(
-            id_claims,
-            (left.ledger == id_claims.ledger)
-            & (left.item_id == id_claims.item_id)
-            & (id_claims.claim_seq < left.seq),
-            "left_anti",
-        )
-        remaining = stage(left, "registration-remaining")
+        parts = []
+        left = remaining
+        for _ in range(rounds_per_stage):
+            winners, left = _round(left)
+            parts.append(winners.withColumn("won", F.lit(True)))
+        parts.append(left.withColumn("won", F.lit(False)))
+        decided = parts[0]
+        for part in parts[1:]:
+            decided = decided.unionByName(part)
+        decided = stage(decided, "registration-round")
+        accepted_parts.append(decided.filter("won").drop("won"))
+        remaining = decided.filter(~F.col("won")).drop("won")
     if not accepted_parts:
         return candidates.select(*REGISTRY_COLUMNS).limit(0)
     registry = accepted_parts[0]
