@@ -56,38 +56,30 @@ def _decimal_text(x: Column) -> tuple[Column, Column]:
     return stripped, F.coalesce(stripped.cast("double") == x, F.lit(False))
 
 
+def _strip_fraction_zeros(text: Column) -> Column:
+    """``900.500`` to ``900.5`` and ``900.000`` to ``900``."""
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
 def js_number_text(x: Column) -> Column:
     """``String(x)`` for a double: shortest round-trip digits in JavaScript's layout.
 
     Values with at most 6 decimals below 1e15 (prices, quantities) take an
     exact decimal path.  Others take their digits from Java's representation
-    of the double, which for a few rare doubles carries one digit more than the
-    shortest.  The layout follows ECMAScript Number::toString: plain digits up
-    to 21 integer places, ``0.000ddd`` down to 1e-6, exponent form (``1e+21``,
-    ``1.5e-7``) beyond.  NaN and the infinities give ``NaN``, ``Infinity`` and
-    ``-Infinity``.
+    of the double (which for a few rare doubles carries one digit more than
+    the shortest), laid out as ECMAScript Number::toString does: plain digits
+    from 1e-6 up to 1e21, exponent form (``1e+21``, ``1.5e-7``) beyond.  Casting
+    a double to a decimal keeps exactly those digits, so the plain layout is a
+    decimal cast with the trailing zeros stripped.  NaN and the infinities give
+    ``NaN``, ``Infinity`` and ``-Infinity``.
     """
     short, exact = _decimal_text(x)
-    text = F.abs(x).cast("string")
-    pattern = r"^([0-9]*)\.?([0-9]*)(?:E(-?[0-9]+))?$"
-    whole = F.regexp_extract(text, pattern, 1)
-    frac = F.regexp_extract(text, pattern, 2)
-    exp_text = F.regexp_extract(text, pattern, 3)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.cast("int"))
-    all_digits = F.concat(whole, frac)
-    no_lead = F.regexp_replace(all_digits, "^0+", "")
-    digits = F.regexp_replace(no_lead, "0+$", "")
-    k = F.length(digits)
-    n = F.length(whole) + exponent - (F.length(all_digits) - F.length(no_lead))
-    e = n - 1
-    exp_part = F.concat(F.lit("e"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("-")), F.abs(e).cast("string"))
-    body = (
-        F.when((k <= n) & (n <= 21), F.concat(digits, F.repeat(F.lit("0"), n - k)))
-        .when((n > 0) & (n <= 21), F.concat(F.substr(digits, F.lit(1), n), F.lit("."), F.substr(digits, n + 1)))
-        .when((n > -6) & (n <= 0), F.concat(F.lit("0."), F.repeat(F.lit("0"), -n), digits))
-        .when(k == 1, F.concat(digits, exp_part))
-        .otherwise(F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), F.substr(digits, F.lit(2)), exp_part))
-    )
+    size = F.abs(x)
+    java = x.cast("string")
+    mantissa = F.regexp_replace(F.regexp_replace(java, r"\.0+E", "E"), r"(\.[0-9]*?)0+E", "$1E")
+    exponent_form = F.regexp_replace(F.regexp_replace(mantissa, "E-", "e-"), "E([0-9])", "e+$1")
+    plain_big = _strip_fraction_zeros(x.try_cast("decimal(38,17)").cast("string"))
+    plain_small = _strip_fraction_zeros(x.try_cast("decimal(38,24)").cast("string"))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))
@@ -95,8 +87,9 @@ def js_number_text(x: Column) -> Column:
         .when(x == float("-inf"), F.lit("-Infinity"))
         .when(x == 0, F.lit("0"))
         .when(exact, short)
-        .when(x < 0, F.concat(F.lit("-"), body))
-        .otherwise(body)
+        .when((size >= 1e21) | (size < 1e-6), exponent_form)
+        .when(size >= 1, plain_big)
+        .otherwise(plain_small)
     )
 
 
