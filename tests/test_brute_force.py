@@ -46,3 +46,40 @@ def test_daily_snapshot_brute_force(spark, tiny_dir):
         d += dt.timedelta(days=1)
     got = {(r["day"], r["status"]): r["items"] for r in custody.daily_status_snapshot(state.accepted_updates).collect()}
     assert got == want
+
+
+def test_activity_sessions_brute_force(spark, tiny_dir):
+    from custodian.streaming.ledger import activity_sessions
+
+    prepare(spark)
+    state = LedgerState(read_clean_calls(spark, tiny_dir))
+    ups = [r.asDict() for r in state.accepted_updates.select("ledger", "item_id", "seq", "status", "ts").collect()]
+    by_item = defaultdict(list)
+    for u in ups:
+        by_item[(u["ledger"], u["item_id"])].append(u)
+    want = set()
+    for (ledger, item), rs in by_item.items():
+        rs.sort(key=lambda u: (u["ts"], u["seq"]))
+        sessions = [[rs[0]]]
+        for prev, cur in zip(rs, rs[1:]):
+            if (cur["ts"] - prev["ts"]).total_seconds() > 6 * 3600:
+                sessions.append([])
+            sessions[-1].append(cur)
+        for s in sessions:
+            first = min(s, key=lambda u: u["seq"])
+            last = max(s, key=lambda u: u["seq"])
+            want.add((ledger, item, s[0]["ts"], s[-1]["ts"], len(s), first["status"], last["status"]))
+    got = {tuple(r) for r in activity_sessions(state.accepted_updates).collect()}
+    assert got == want
+
+
+def test_activity_sessions_gap_boundary(spark):
+    from custodian.streaming.ledger import activity_sessions
+
+    t0 = dt.datetime(2026, 1, 1)
+    six = dt.timedelta(hours=6)
+    # Made-up updates: exactly six hours apart stays one session, a second more splits.
+    rows = [("L", "A", 1, 1, t0), ("L", "A", 2, 2, t0 + six), ("L", "A", 3, 3, t0 + six + six + dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, "ledger string, item_id string, seq bigint, status int, ts timestamp")
+    got = sorted(tuple(r) for r in activity_sessions(df).collect())
+    assert got == [("L", "A", t0, t0 + six, 2, 1, 2), ("L", "A", t0 + 2 * six + dt.timedelta(seconds=1), t0 + 2 * six + dt.timedelta(seconds=1), 1, 3, 3)]
