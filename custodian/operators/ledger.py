@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -307,3 +308,29 @@ class LedgerState:
         )
         out = own.unionByName(regs, allowMissingColumns=True).unionByName(upds, allowMissingColumns=True)
         return out.select(*EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB): the replay as common table expressions, then one SELECT per table.
+LEDGER_REPLAY_SQL = (Path(__file__).with_name("ledger_replay.sql")).read_text()
+OUTCOMES_SQL = LEDGER_REPLAY_SQL + "SELECT ledger, seq, method, sender, error IS NULL AS accepted, error FROM outcomes"
+OWNERS_SQL = LEDGER_REPLAY_SQL + "SELECT ledger, owner, from_seq, to_seq FROM owners"
+GRANTS_SQL = LEDGER_REPLAY_SQL + (
+    "SELECT ledger, address, allowed, from_seq, to_seq, to_seq IS NULL AS current FROM grants"
+)
+AUTHORIZED_WRITES_SQL = LEDGER_REPLAY_SQL + "SELECT ledger, seq, sender, method, as_owner, granted, permitted FROM writes"
+REGISTRY_SQL = LEDGER_REPLAY_SQL + "SELECT ledger, item_id, item_hash, seq, ts FROM registry"
+UPDATES_SQL = LEDGER_REPLAY_SQL + (
+    "SELECT ledger, item_id, update_index, seq, actor, status, note, ts, item_hash FROM updates"
+)
+REJECTIONS_SQL = LEDGER_REPLAY_SQL + "SELECT ledger, seq, sender, method, error FROM outcomes WHERE error IS NOT NULL"
+EVENTS_SQL = LEDGER_REPLAY_SQL + """
+SELECT ledger, seq, 'OwnershipTransferred' AS event, NULL::VARCHAR AS item_id, NULL::VARCHAR AS item_hash,
+       NULL::VARCHAR AS actor, NULL::INTEGER AS status, NULL::TIMESTAMP AS ts, NULL::VARCHAR AS note,
+       CASE WHEN method = 'deploy' THEN '0x0000000000000000000000000000000000000000' ELSE previous END AS previous_owner,
+       owner AS new_owner
+FROM (SELECT *, lag(owner) OVER (PARTITION BY ledger ORDER BY seq) AS previous FROM chain)
+UNION ALL
+SELECT ledger, seq, 'ItemRegistered', item_id, item_hash, NULL, NULL, ts, NULL, NULL, NULL FROM registry
+UNION ALL
+SELECT ledger, seq, 'ItemUpdated', item_id, NULL, actor, status, ts, note, NULL, NULL FROM updates
+"""

@@ -296,3 +296,92 @@ def unregistered_item_updates(updates: DataFrame, registry: DataFrame) -> DataFr
         F.sum((c("zero") > 0).cast("bigint")).alias("items_with_zero_hash"),
         F.sum(c("held").isNull().cast("bigint")).alias("never_registered"),
     )
+
+
+def _replay() -> str:
+    from custodian.operators.ledger import LEDGER_REPLAY_SQL
+
+    return LEDGER_REPLAY_SQL
+
+
+# Reference SQL (DuckDB) for the custody analytics, on top of the reference replay.
+_PAIRS_SQL = """, pairs AS (
+  SELECT a.ledger, a.item_id, a.status AS prev_status, a.actor AS prev_actor, a.ts AS prev_ts,
+         b.seq, b.status, b.actor, b.ts
+  FROM updates a JOIN updates b ON b.ledger = a.ledger AND b.item_id = a.item_id AND b.update_index = a.update_index + 1
+)
+"""
+STATUS_DWELL_TIMES_SQL = _replay() + _PAIRS_SQL + """
+SELECT prev_status AS status, count(*) AS transitions, avg(epoch(ts) - epoch(prev_ts))::DOUBLE AS avg_seconds,
+       min(epoch(ts) - epoch(prev_ts))::BIGINT AS min_seconds, max(epoch(ts) - epoch(prev_ts))::BIGINT AS max_seconds
+FROM pairs GROUP BY prev_status
+"""
+BACKWARD_STATUS_MOVES_SQL = _replay() + _PAIRS_SQL + """
+SELECT ledger, item_id, seq, prev_status, status, actor, ts FROM pairs WHERE status < prev_status
+"""
+CUSTODY_HANDOFFS_SQL = _replay() + _PAIRS_SQL + """
+SELECT ledger, item_id, seq, prev_actor AS from_actor, actor AS to_actor, ts, status FROM pairs WHERE actor <> prev_actor
+"""
+ACTOR_HANDOFF_GRAPH_SQL = _replay() + _PAIRS_SQL + """
+SELECT prev_actor AS from_actor, actor AS to_actor, count(*) AS handoffs, count(DISTINCT (ledger, item_id)) AS items,
+       count(DISTINCT ledger) AS ledgers, min(ts) AS first_ts, max(ts) AS last_ts
+FROM pairs WHERE actor <> prev_actor GROUP BY prev_actor, actor
+"""
+UNREGISTERED_ITEM_UPDATES_SQL = _replay() + """
+, per AS (
+  SELECT u.ledger, u.item_id, count(*) AS n,
+         count(*) FILTER (WHERE u.item_hash = '0x0000000000000000000000000000000000000000000000000000000000000000') AS zero
+  FROM updates u GROUP BY u.ledger, u.item_id
+)
+SELECT p.ledger, sum(n)::BIGINT AS updates, sum(zero)::BIGINT AS zero_hash_updates, count(*) AS items,
+       count(*) FILTER (WHERE zero > 0) AS items_with_zero_hash,
+       count(*) FILTER (WHERE h.item_hash IS NULL) AS never_registered
+FROM per p LEFT JOIN current_hashes h ON h.ledger = p.ledger AND h.item_id = p.item_id
+GROUP BY p.ledger
+"""
+STALLED_ITEMS_SQL = _replay() + """
+, latest AS (
+  SELECT ledger, item_id, arg_max(status, seq) AS status, arg_max(actor, seq) AS actor, arg_max(ts, seq) AS ts
+  FROM updates GROUP BY ledger, item_id
+), as_of AS (SELECT max(ts) AS t FROM clean)
+SELECT ledger, item_id, status, actor, ts, (epoch(as_of.t) - epoch(ts))::BIGINT AS idle_seconds
+FROM latest, as_of WHERE status NOT IN (5, 6) AND epoch(as_of.t) - epoch(ts) > 604800
+"""
+CROSS_LEDGER_ITEMS_SQL = _replay() + """
+SELECT item_id, count(DISTINCT ledger) AS ledgers, count(*) AS updates,
+       arg_max(ledger, (ts, ledger, seq)) AS latest_ledger, arg_max(status, (ts, ledger, seq)) AS latest_status
+FROM updates GROUP BY item_id HAVING count(DISTINCT ledger) >= 2
+"""
+HASH_COLLISIONS_ACROSS_LEDGERS_SQL = _replay() + """
+SELECT item_hash, count(DISTINCT ledger) AS ledgers, count(DISTINCT item_id) AS item_ids, min(ts) AS first_ts
+FROM held GROUP BY item_hash HAVING count(DISTINCT ledger) >= 2
+"""
+STATUS_PATH_COUNTS_SQL = _replay() + """
+, paths AS (
+  SELECT ledger, item_id, string_agg(status::VARCHAR, '>' ORDER BY seq) AS path, arg_max(status, seq) AS last_status
+  FROM updates GROUP BY ledger, item_id
+)
+SELECT path, count(*) AS items, count(*) FILTER (WHERE last_status IN (5, 6)) AS ending_delivered FROM paths GROUP BY path
+"""
+ACTOR_DAILY_ACTIVITY_SQL = _replay() + """
+SELECT actor, CAST(ts AS DATE) AS day, count(*) AS updates, count(DISTINCT (ledger, item_id)) AS items,
+       count(DISTINCT ledger) AS ledgers, count(*) FILTER (WHERE status IN (5, 6)) AS delivered
+FROM updates GROUP BY actor, CAST(ts AS DATE)
+"""
+HEAVY_HITTER_ITEMS_SQL = _replay() + """
+SELECT row_number() OVER (ORDER BY n DESC, ledger, item_id) AS rank, ledger, item_id, n AS est_updates
+FROM (SELECT ledger, item_id, count(*) AS n FROM updates GROUP BY ledger, item_id)
+ORDER BY n DESC, ledger, item_id LIMIT 100
+"""
+DAILY_STATUS_SNAPSHOT_SQL = _replay() + """
+, days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM updates),
+       generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)
+), state AS (
+  SELECT d.day, u.ledger, u.item_id, arg_max(u.status, u.seq) AS status
+  FROM days d JOIN updates u ON u.ts < d.day + INTERVAL 1 DAY
+  GROUP BY d.day, u.ledger, u.item_id
+)
+SELECT day, status, count(*) AS items FROM state GROUP BY day, status
+"""

@@ -113,3 +113,49 @@ s AS (
 )
 SELECT ledger, seq, method, ingested_at, max_seen_seq FROM s WHERE max_seen_seq > seq
 """
+
+
+def _replay() -> str:
+    from custodian.operators.ledger import LEDGER_REPLAY_SQL
+
+    return LEDGER_REPLAY_SQL
+
+
+LEDGER_SUMMARY_SQL = _replay() + """
+, per AS (
+  SELECT o.ledger, count(*) AS calls, count(*) FILTER (WHERE error IS NULL) AS accepted,
+         count(*) FILTER (WHERE error IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE error IS NULL AND o.method = 'registerItem') AS registrations,
+         count(*) FILTER (WHERE error IS NULL AND o.method = 'updateItem') AS updates,
+         count(*) FILTER (WHERE error IS NULL AND o.method IN ('transferOwnership', 'renounceOwnership')) AS owner_changes,
+         min(c.ts) AS first_ts, max(c.ts) AS last_ts
+  FROM outcomes o JOIN clean c ON c.ledger = o.ledger AND c.seq = o.seq GROUP BY o.ledger
+)
+SELECT p.ledger, p.calls, p.accepted, p.rejected, p.registrations, p.updates,
+       coalesce((SELECT count(DISTINCT item_id) FROM updates u WHERE u.ledger = p.ledger), 0) AS items,
+       p.owner_changes, w.owner AS current_owner, p.first_ts, p.last_ts
+FROM per p LEFT JOIN owners w ON w.ledger = p.ledger AND w.to_seq IS NULL
+"""
+
+SENDER_REJECTION_PROFILE_SQL = _replay() + """
+SELECT sender, count(*) AS calls, count(*) FILTER (WHERE error IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE error = 'Not authorized') AS not_authorized,
+       count(*) FILTER (WHERE error = 'Invalid status') AS invalid_status,
+       count(*) FILTER (WHERE error = 'Item hash already registered') AS duplicate_hash,
+       count(*) FILTER (WHERE error = 'Item ID already registered') AS duplicate_id,
+       count(*) FILTER (WHERE error LIKE 'Ownable:%') AS not_owner,
+       count(DISTINCT ledger) AS ledgers
+FROM outcomes GROUP BY sender
+"""
+
+GRANT_CHURN_SQL = _replay() + """
+, flipped AS (
+  SELECT *, allowed <> coalesce(lag(allowed) OVER (PARTITION BY ledger, address ORDER BY from_seq), false) AS flip
+  FROM grants
+)
+SELECT f.ledger, f.address, count(*) AS grants, count(*) FILTER (WHERE flip) AS flips,
+       arg_max(f.allowed, f.from_seq) AS currently_allowed,
+       coalesce(bool_or(f.address = w.owner), false) AS is_owner
+FROM flipped f LEFT JOIN owners w ON w.ledger = f.ledger AND w.to_seq IS NULL
+GROUP BY f.ledger, f.address
+"""
