@@ -42,7 +42,8 @@ def status_updates_per_hour(spark: SparkSession, data_dir: str, out_dir: str | N
         batch.select(*LEDGER_CALLS.fieldNames()).write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
 
     drain(stream, f"{root}/_checkpoint", batch_fn=land)
-    return upkeep.hourly_status_traffic(clean_calls(upkeep.arrivals(spark, root)))
+    landed = spark.read.schema(LEDGER_CALLS).parquet(f"{root}/arrivals")
+    return upkeep.hourly_status_traffic(clean_calls(landed))
 
 
 def rejection_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,15 +27,25 @@ clean AS (
     AND regexp_full_match(sender, '0x[0-9a-f]{40}')
     AND (target IS NULL OR regexp_full_match(target, '0x[0-9a-f]{40}'))
 ),
+late AS (
+  SELECT ledger, seq, method, ingested_at, max_seen_seq
+  FROM (SELECT *, max(seq) OVER (PARTITION BY ledger ORDER BY ingested_at
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS max_seen_seq
+        FROM clean)
+  WHERE max_seen_seq > seq
+),
+replayed AS (
+  SELECT * FROM clean  -- replayed calls
+),
 effective AS (
   SELECT ledger, seq, sender, method,
          CASE WHEN method = 'renounceOwnership' THEN '0x0000000000000000000000000000000000000000' ELSE target END AS new_owner
-  FROM clean
+  FROM replayed
   WHERE seq > 0 AND (method = 'renounceOwnership'
                      OR (method = 'transferOwnership' AND target <> '0x0000000000000000000000000000000000000000'))
 ),
 chain(ledger, seq, owner, method) AS (
-  SELECT ledger, seq, sender, method FROM clean WHERE method = 'deploy' AND seq = 0
+  SELECT ledger, seq, sender, method FROM replayed WHERE method = 'deploy' AND seq = 0
   UNION ALL
   SELECT c.ledger, min(e.seq), arg_min(e.new_owner, e.seq), arg_min(e.method, e.seq)
   FROM chain c JOIN effective e ON e.ledger = c.ledger AND e.sender = c.owner AND e.seq > c.seq
@@ -48,7 +58,7 @@ owners AS (
 judged AS (
   SELECT c.*, o.owner AS owner_before,
          coalesce(o.owner IS NOT NULL AND o.owner <> '0x0000000000000000000000000000000000000000' AND c.sender = o.owner, false) AS is_owner
-  FROM clean c ASOF LEFT JOIN chain o ON c.ledger = o.ledger AND c.seq > o.seq
+  FROM replayed c ASOF LEFT JOIN chain o ON c.ledger = o.ledger AND c.seq > o.seq
 ),
 granted_calls AS (
   SELECT ledger, target AS address, allowed, seq FROM judged WHERE method = 'setAuthorized' AND is_owner

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodian import constants as K
 from custodian.functions.timetext import parse_iso
 from custodian.plans.labels import catalog_fingerprint
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custodian import constants as K
 from custodian.functions.status import is_delivered
-from custodian.plans.lookups import current_hashes, latest_per_item
+from custodian.plans.lookups import current_hashes
 from custodian.session import stage
 
 _ITEM = ["ledger", "item_id"]
