@@ -119,3 +119,60 @@ def history_from_logs(decoded: DataFrame, digests: DataFrame, width: int = 1 <<
         "ledger", "item_topic", "item_id", "update_index", "seq", "actor", "status", "ts", "note",
         F.coalesce(_c("item_hash"), F.lit(K.ZERO_HASH)).alias("item_hash"),
     )
+
+
+# Reference SQL (DuckDB) for decoding: the same layout rules, written with DuckDB's hex functions.
+DECODE_EVENT_LOGS_SQL = r"""
+WITH d AS (
+  SELECT lower(ledger) AS ledger, seq, arg_min({'topics': topics, 'data': data}, ingested_at) AS p
+  FROM event_logs GROUP BY 1, 2
+), f AS (
+  SELECT ledger, seq, p.topics AS topics, p.data AS data,
+         lower(p.topics[1]) AS t0, lower(p.topics[2]) AS t1, lower(p.topics[3]) AS t2,
+         regexp_full_match(p.data, '0x[0-9a-fA-F]*') AS hexdata, length(p.data) - 2 AS size
+  FROM d
+), u AS (
+  SELECT *,
+    coalesce(len(topics) >= 3 AND regexp_full_match(t1, '0x[0-9a-f]{64}') AND regexp_full_match(t2, '0x[0-9a-f]{64}'), false) AS two_topics,
+    CASE WHEN regexp_full_match(substr(data, 3, 48), '0*') THEN TRY_CAST('0x' || substr(data, 51, 16) AS UBIGINT) END AS w0,
+    CASE WHEN regexp_full_match(substr(data, 67, 48), '0*') THEN TRY_CAST('0x' || substr(data, 115, 16) AS UBIGINT) END AS w1,
+    CASE WHEN regexp_full_match(substr(data, 195, 48), '0*') THEN TRY_CAST('0x' || substr(data, 243, 16) AS UBIGINT) END AS w3
+  FROM f
+), v AS (
+  SELECT *,
+    CASE WHEN w0 <= 9223372036854775807 THEN w0::BIGINT END AS n0,
+    CASE WHEN w1 <= 9223372036854775807 THEN w1::BIGINT END AS n1,
+    CASE WHEN w3 <= 9223372036854775807 THEN w3::BIGINT END AS n3
+  FROM u
+), e AS (
+  SELECT *,
+    CASE t0 WHEN '0xd05004b4c23bdd3a6792531397228a5cc3875e85438fedef3874ab4e5fdd5733' THEN 'ItemUpdated'
+            WHEN '0xe30295af07f470261ec03ec5f0a3aa090f7282a6956025644244e339da669eaa' THEN 'ItemRegistered'
+            WHEN '0x8be0079c531659141344cd1fd0a4f28419497f9722a3daafe3b4186f6b6457e0' THEN 'OwnershipTransferred' END AS ev,
+    CASE WHEN hexdata AND n3 IS NOT NULL AND size >= 256 + ceil(n3 / 32) * 64
+         THEN try(decode(try(from_hex(substr(data, 259, (n3 * 2)::BIGINT))))) END AS note_text
+  FROM v
+), k AS (
+  SELECT *,
+    coalesce(CASE ev
+      WHEN 'ItemUpdated' THEN two_topics AND hexdata AND size >= 256 AND n3 IS NOT NULL AND size >= 256 + ceil(n3 / 32) * 64
+                              AND note_text IS NOT NULL AND n0 IS NOT NULL AND n1 IS NOT NULL
+      WHEN 'ItemRegistered' THEN two_topics AND hexdata AND size >= 64 AND n0 IS NOT NULL
+      WHEN 'OwnershipTransferred' THEN two_topics AND hexdata END, false) AS ok
+  FROM e
+)
+SELECT ledger, seq,
+       CASE WHEN ok THEN ev END AS event,
+       CASE WHEN ok AND ev IN ('ItemUpdated', 'ItemRegistered') THEN t1 END AS item_topic,
+       CASE WHEN ok AND ev = 'ItemRegistered' THEN t2 END AS item_hash,
+       CASE WHEN ok AND ev = 'ItemUpdated' THEN '0x' || right(t2, 40) END AS actor,
+       CASE WHEN ok AND ev = 'ItemUpdated' THEN TRY_CAST(n0 AS INTEGER) END AS status,
+       timezone('UTC', to_timestamp(CASE WHEN ok AND ev = 'ItemUpdated' THEN n1 WHEN ok AND ev = 'ItemRegistered' THEN n0 END)) AS ts,
+       CASE WHEN ok AND ev = 'ItemUpdated' THEN note_text END AS note,
+       CASE WHEN ok AND ev = 'OwnershipTransferred' THEN '0x' || right(t1, 40) END AS previous_owner,
+       CASE WHEN ok AND ev = 'OwnershipTransferred' THEN '0x' || right(t2, 40) END AS new_owner,
+       CASE WHEN topics IS NULL OR len(topics) < 1 OR NOT coalesce(regexp_full_match(t0, '0x[0-9a-f]{64}'), false) THEN 'malformed'
+            WHEN ev IS NULL THEN 'unknown event'
+            WHEN NOT ok THEN 'malformed' END AS error
+FROM k
+"""

@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from custodian.jobs import labels, ledger
-from custodian.plans import batches, catalog, deployments, ledger_reports
+from custodian.jobs import logs as log_jobs
+from custodian.plans import batches, catalog, deployments, ledger_reports, logs
 from custodian.sources import calls
 
-TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts", "catalog_items")
+TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts", "catalog_items", "event_logs")
 CASES = {
     "read_deployments": (labels.read_deployments, deployments.READ_DEPLOYMENTS_SQL),
     "latest_deployment": (labels.latest_deployment, deployments.LATEST_DEPLOYMENT_SQL),
@@ -27,6 +28,7 @@ CASES = {
     "batch_summary": (labels.batch_summary, batches.BATCH_SUMMARY_SQL),
     "write_batch_report": (labels.write_batch_report, batches.BATCH_REPORT_SQL),
     "bulk_label_run": (labels.bulk_label_run, batches.BATCH_TOTALS_SQL),
+    "decode_event_logs": (log_jobs.decode_event_logs, logs.DECODE_EVENT_LOGS_SQL),
 }
 
 
