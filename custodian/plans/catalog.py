@@ -90,3 +90,23 @@ r AS (
 SELECT item_id, item_hash, item_name, quantity, price_per_item, dispatch_time, dispatch_place, created_at, versions
 FROM r WHERE rn = 1
 """
+
+
+def _replay() -> str:
+    from custodian.operators.ledger import LEDGER_REPLAY_SQL
+
+    return LEDGER_REPLAY_SQL
+
+
+CATALOG_REGISTRY_RECONCILIATION_SQL = _replay() + f"""
+, cur AS ({CATALOG_CURRENT_RECORDS_SQL}),
+cat AS (SELECT item_id, count(*) AS n FROM catalog_items GROUP BY item_id),
+ids AS (SELECT item_id FROM catalog_items UNION SELECT item_id FROM registry)
+SELECT i.item_id, coalesce(c.n, 0) AS catalog_records,
+       (SELECT count(DISTINCT ledger) FROM registry r WHERE r.item_id = i.item_id) AS ledgers_registered,
+       (SELECT count(DISTINCT ledger) FROM updates u WHERE u.item_id = i.item_id) AS ledgers_updated,
+       CASE WHEN cur.item_hash IS NOT NULL
+            THEN EXISTS (SELECT 1 FROM registry r WHERE r.item_id = i.item_id AND r.item_hash = '0x' || lower(cur.item_hash)) END
+         AS catalog_hash_registered
+FROM ids i LEFT JOIN cat c ON c.item_id = i.item_id LEFT JOIN cur ON cur.item_id = i.item_id
+"""

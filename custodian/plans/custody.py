@@ -385,3 +385,17 @@ DAILY_STATUS_SNAPSHOT_SQL = _replay() + """
 )
 SELECT day, status, count(*) AS items FROM state GROUP BY day, status
 """
+
+CUSTODY_REACHABILITY_SQL = _replay() + _PAIRS_SQL + """
+, edges AS (SELECT DISTINCT prev_actor AS node, actor AS nxt FROM pairs WHERE actor <> prev_actor),
+actors AS (SELECT node AS actor FROM edges UNION SELECT nxt FROM edges),
+walks(source, target, dist) AS (
+  SELECT node, nxt, 1 FROM edges
+  UNION
+  SELECT w.source, e.nxt, w.dist + 1 FROM walks w JOIN edges e ON e.node = w.target
+  WHERE w.dist < (SELECT count(*) FROM actors)
+),
+shortest AS (SELECT source, target, min(dist) AS dist FROM walks WHERE source <> target GROUP BY source, target)
+SELECT a.actor, count(s.target) AS reachable, coalesce(max(s.dist), 0)::BIGINT AS depth
+FROM actors a LEFT JOIN shortest s ON s.source = a.actor GROUP BY a.actor
+"""
