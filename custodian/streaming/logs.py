@@ -96,3 +96,22 @@ def payload_json(payload: str) -> dict:
     """Parse a payload back, for receivers and tests."""
     return json.loads(payload)
 
+
+
+def _decoded_sql() -> str:
+    from custodian.plans.logs import DECODE_EVENT_LOGS_SQL
+
+    return DECODE_EVENT_LOGS_SQL
+
+
+# Reference SQL (DuckDB): what the log streams hold once the input is drained.
+WATCH_UPDATES_SQL = f"""
+SELECT ledger, seq, item_topic, actor, status, ts, note
+FROM ({_decoded_sql()}) WHERE event = 'ItemUpdated' AND error IS NULL
+"""
+
+STREAM_LATEST_STATUS_SQL = f"""
+SELECT ledger, item_topic, arg_max(status, seq) AS status, arg_max(actor, seq) AS actor, arg_max(note, seq) AS note,
+       arg_max(ts, seq) AS ts, count(*) AS updates
+FROM ({WATCH_UPDATES_SQL}) GROUP BY ledger, item_topic
+"""
