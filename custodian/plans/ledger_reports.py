@@ -77,13 +77,13 @@ def grant_churn(grants: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def late_calls(calls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Calls that arrived after a call of the same ledger with a higher ``seq``.
+def max_seen_before(calls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Each call with ``max_seen_seq``: the highest ``seq`` among the ledger's calls
+    with a strictly earlier ``ingested_at`` (null when there is none).
 
-    ``max_seen_seq`` is the highest ``seq`` among the ledger's calls with a
-    strictly earlier ``ingested_at``: a prefix maximum in arrival order, worked
-    out in two levels (inside time buckets, then across bucket maxima) so that
-    a busy ledger is not ordered on one task.
+    A prefix maximum in arrival order, worked out in two levels (inside time
+    buckets, then across bucket maxima) so that a busy ledger is not ordered
+    on one task.
     """
     us = F.unix_micros("ingested_at")
     rows = calls.select("ledger", "seq", "method", "ingested_at", us.alias("t"), F.floor(us / (bucket_seconds * 1_000_000)).alias("b"))
@@ -93,7 +93,12 @@ def late_calls(calls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     before = Window.partitionBy("ledger").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.withColumn("carry", F.max("top").over(before)).select("ledger", "b", "carry")
     seen = inside.join(carry, ["ledger", "b"]).withColumn("max_seen_seq", F.greatest("in_max", "carry"))
-    return seen.filter(_c("max_seen_seq") > _c("seq")).select("ledger", "seq", "method", "ingested_at", "max_seen_seq")
+    return seen.select("ledger", "seq", "method", "ingested_at", "max_seen_seq")
+
+
+def late_calls(calls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Calls that arrived after a call of the same ledger with a higher ``seq``."""
+    return max_seen_before(calls, bucket_seconds).filter(_c("max_seen_seq") > _c("seq"))
 
 
 def _clean_calls_sql() -> str:
