@@ -214,3 +214,123 @@ def bulk_label_payloads(lines: DataFrame) -> DataFrame:
         "batch_id", "idx", "item_id", F.concat(json_part, prose).alias("payload"),
         F.concat(F.lit("qr_"), _c("item_id"), F.lit(".png")).alias("file_name"),
     )
+
+
+# Reference SQL (DuckDB) for the single-label jobs.  It states the same rules
+# another way: Number() parsing with regular expressions and list folds, number
+# text laid out from DuckDB's shortest digits, string escapes as nested replaces.
+_JS_SPACE_SQL = r"[\t\n\x{000b}\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+
+
+def _fold_sql(t: str, base: int) -> str:
+    digits = "0123456789abcdef"[:base]
+    return (
+        f"list_reduce(list_transform(string_split(lower(substr({t}, 3)), ''), "
+        f"lambda c: (strpos('{digits}', c) - 1)::DOUBLE), lambda a, b: a * {base} + b, 0.0)"
+    )
+
+
+def _js_number_sql(t: str) -> str:
+    return f"""CASE WHEN {t} IS NULL THEN NULL
+      WHEN {t} = '' THEN 0.0::DOUBLE
+      WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE)
+      WHEN regexp_full_match({t}, '[+-]?Infinity') THEN CASE WHEN starts_with({t}, '-') THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END
+      WHEN regexp_full_match({t}, '0[xX][0-9a-fA-F]+') THEN {_fold_sql(t, 16)}
+      WHEN regexp_full_match({t}, '0[oO][0-7]+') THEN {_fold_sql(t, 8)}
+      WHEN regexp_full_match({t}, '0[bB][01]+') THEN {_fold_sql(t, 2)} END"""
+
+
+def _json_string_sql(s: str) -> str:
+    out = s
+    for ch, rep in (("\\\\", "\\\\\\\\"), ('"', '\\\\"')):
+        out = f"replace({out}, '{ch}', '{rep}')"
+    short = {8: "\\b", 12: "\\f", 10: "\\n", 13: "\\r", 9: "\\t"}
+    for code in range(32):
+        rep = short.get(code, "\\u%04x" % code)
+        out = f"replace({out}, chr({code}), '{rep}')"
+    return f"CASE WHEN {s} IS NULL THEN 'null' ELSE '\"' || {out} || '\"' END"
+
+
+def _json_number_sql(x: str) -> str:
+    s = f"CAST(abs({x}) AS VARCHAR)"
+    mant = f"split_part({s}, 'e', 1)"
+    e = f"coalesce(TRY_CAST(nullif(split_part({s}, 'e', 2), '') AS INTEGER), 0)"
+    whole = f"split_part({mant}, '.', 1)"
+    alld = f"({whole} || split_part({mant}, '.', 2))"
+    nolead = f"ltrim({alld}, '0')"
+    digits = f"rtrim({nolead}, '0')"
+    k = f"length({digits})"
+    n = f"(length({whole}) + {e} - (length({alld}) - length({nolead})))"
+    expo = f"('e' || CASE WHEN {n} - 1 >= 0 THEN '+' ELSE '-' END || abs({n} - 1)::VARCHAR)"
+    body = f"""CASE WHEN {k} <= {n} AND {n} <= 21 THEN {digits} || repeat('0', {n} - {k})
+        WHEN {n} > 0 AND {n} <= 21 THEN substr({digits}, 1, {n}) || '.' || substr({digits}, {n} + 1)
+        WHEN {n} > -6 AND {n} <= 0 THEN '0.' || repeat('0', -{n}) || {digits}
+        WHEN {k} = 1 THEN {digits} || {expo}
+        ELSE substr({digits}, 1, 1) || '.' || substr({digits}, 2) || {expo} END"""
+    return f"""CASE WHEN {x} IS NULL OR isnan({x}) OR isinf({x}) THEN 'null' WHEN {x} = 0 THEN '0'
+        WHEN {x} < 0 THEN '-' || ({body}) ELSE ({body}) END"""
+
+
+def _money_sql(x: str) -> str:
+    tie = f"(({x}) * 8 = floor(({x}) * 8) AND CAST(floor(({x}) * 8) AS HUGEINT) % 2 <> 0)"
+    return f"""CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 0 THEN '0.00'
+        WHEN {tie} THEN CAST(round(CAST({x} AS DECIMAL(30,3)), 2) AS VARCHAR)
+        ELSE printf('%.2f', {x}) END"""
+
+
+_ISO_SQL = "strftime(timezone('UTC', requested_at), '%Y-%m-%dT%H:%M:%S.%gZ')"
+_TRIM = f"'^{_JS_SPACE_SQL}+|{_JS_SPACE_SQL}+$'"
+
+NORMALIZED_ITEMS_SQL = f"""
+WITH r AS (
+  SELECT *, regexp_replace(quantity, {_TRIM}, '', 'g') AS qt, regexp_replace(price_per_item, {_TRIM}, '', 'g') AS pt
+  FROM label_requests WHERE item_id IS NOT NULL AND item_id <> ''
+), n AS (
+  SELECT *, {_js_number_sql('qt')} AS qn, {_js_number_sql('pt')} AS pn FROM r
+)
+SELECT request_id, item_id,
+       CASE WHEN item_name IS NULL OR item_name = '' THEN 'Item ' || item_id ELSE item_name END AS item_name,
+       CASE WHEN qn IS NULL OR qn = 0 THEN 1.0::DOUBLE ELSE qn END AS quantity,
+       coalesce(pn, 0.0)::DOUBLE AS price_per_item,
+       CASE WHEN dispatch_time IS NULL OR dispatch_time = '' THEN {_ISO_SQL} ELSE dispatch_time END AS dispatch_time,
+       CASE WHEN dispatch_place IS NULL OR dispatch_place = '' THEN 'Unknown Location' ELSE dispatch_place END AS dispatch_place,
+       {_ISO_SQL} AS created_at
+FROM n
+"""
+
+_PREIMAGE_SQL = (
+    "'{\"itemId\":' || " + _json_string_sql("item_id") + " || ',\"itemName\":' || " + _json_string_sql("item_name")
+    + " || ',\"quantity\":' || " + _json_number_sql("quantity") + " || ',\"pricePerItem\":' || "
+    + _json_number_sql("price_per_item") + " || ',\"dispatchTime\":' || " + _json_string_sql("dispatch_time")
+    + " || ',\"dispatchPlace\":' || " + _json_string_sql("dispatch_place") + " || '}'"
+)
+
+FINGERPRINTED_ITEMS_SQL = f"SELECT *, sha256({_PREIMAGE_SQL}) AS item_hash FROM ({NORMALIZED_ITEMS_SQL})"
+
+NORMALIZE_ITEMS_SQL = f"""
+SELECT request_id, item_id, item_name, quantity, price_per_item, dispatch_time, dispatch_place FROM ({NORMALIZED_ITEMS_SQL})
+"""
+FINGERPRINT_CATALOG_SQL = f"SELECT request_id, item_id, item_hash FROM ({FINGERPRINTED_ITEMS_SQL})"
+CATALOG_LABEL_PAYLOADS_SQL = f"""
+SELECT request_id, item_id,
+       '{{"itemId":' || {_json_string_sql('item_id')} || ',"itemHash":"' || item_hash || '","itemName":' || {_json_string_sql('item_name')}
+       || ',"quantity":' || {_json_number_sql('quantity')} || ',"pricePerItem":' || {_json_number_sql('price_per_item')}
+       || ',"dispatchTime":' || {_json_string_sql('dispatch_time')} || ',"dispatchPlace":' || {_json_string_sql('dispatch_place')}
+       || ',"createdAt":"' || created_at || '"}}' AS payload,
+       'qr_' || item_id || '.png' AS file_name
+FROM ({FINGERPRINTED_ITEMS_SQL})
+"""
+ITEM_VALUATION_SQL = f"""
+SELECT request_id, item_id, quantity, price_per_item, {_money_sql('price_per_item')} AS price_text,
+       {_money_sql('quantity * price_per_item')} AS total_text,
+       strftime(CASE WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(dispatch_time AS DATE)::TIMESTAMP
+                     WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z')
+                     THEN TRY_CAST(replace(replace(dispatch_time, 'T', ' '), 'Z', '') AS TIMESTAMP) END,
+                '%-m/%-d/%Y, %-I:%M:%S %p') AS dispatch_text,
+       dispatch_place
+FROM ({NORMALIZED_ITEMS_SQL})
+"""
+LABEL_SINGLE_ITEMS_SQL = f"""
+SELECT p.request_id, p.item_id, f.item_hash, p.file_name, p.payload, {_money_sql('f.quantity * f.price_per_item')} AS total_text
+FROM ({CATALOG_LABEL_PAYLOADS_SQL}) p JOIN ({FINGERPRINTED_ITEMS_SQL}) f ON f.request_id = p.request_id
+"""

@@ -9,10 +9,10 @@ import pytest
 
 from custodian.jobs import labels, ledger
 from custodian.jobs import logs as log_jobs
-from custodian.plans import batches, catalog, deployments, ledger_reports, logs
+from custodian.plans import batches, catalog, deployments, labels as label_plans, ledger_reports, logs
 from custodian.sources import calls
 
-TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts", "catalog_items", "event_logs")
+TABLES = ("ledger_calls", "deployment_log", "batch_lines", "upload_receipts", "catalog_items", "event_logs", "label_requests")
 CASES = {
     "read_deployments": (labels.read_deployments, deployments.READ_DEPLOYMENTS_SQL),
     "latest_deployment": (labels.latest_deployment, deployments.LATEST_DEPLOYMENT_SQL),
@@ -29,6 +29,11 @@ CASES = {
     "write_batch_report": (labels.write_batch_report, batches.BATCH_REPORT_SQL),
     "bulk_label_run": (labels.bulk_label_run, batches.BATCH_TOTALS_SQL),
     "decode_event_logs": (log_jobs.decode_event_logs, logs.DECODE_EVENT_LOGS_SQL),
+    "normalize_items": (labels.normalize_items, label_plans.NORMALIZE_ITEMS_SQL),
+    "fingerprint_catalog": (labels.fingerprint_catalog, label_plans.FINGERPRINT_CATALOG_SQL),
+    "catalog_label_payloads": (labels.catalog_label_payloads, label_plans.CATALOG_LABEL_PAYLOADS_SQL),
+    "item_valuation": (labels.item_valuation, label_plans.ITEM_VALUATION_SQL),
+    "label_single_items": (labels.label_single_items, label_plans.LABEL_SINGLE_ITEMS_SQL),
 }
 
 
