@@ -334,3 +334,15 @@ LABEL_SINGLE_ITEMS_SQL = f"""
 SELECT p.request_id, p.item_id, f.item_hash, p.file_name, p.payload, {_money_sql('f.quantity * f.price_per_item')} AS total_text
 FROM ({CATALOG_LABEL_PAYLOADS_SQL}) p JOIN ({FINGERPRINTED_ITEMS_SQL}) f ON f.request_id = p.request_id
 """
+
+CATALOG_FINGERPRINT_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT item_id, created_at, item_hash AS stored_hash, metadata.item_name AS item_name, metadata.quantity AS quantity,
+         metadata.price_per_item AS price_per_item, metadata.dispatch_time AS dispatch_time,
+         metadata.dispatch_place AS dispatch_place
+  FROM catalog_items
+), h AS (SELECT *, sha256({_PREIMAGE_SQL}) AS computed_hash FROM c)
+SELECT item_id, created_at, stored_hash, computed_hash,
+       CASE WHEN stored_hash IS NULL THEN 'missing' WHEN lower(stored_hash) = computed_hash THEN 'ok' ELSE 'stale' END AS verdict
+FROM h
+"""

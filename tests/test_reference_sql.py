@@ -34,6 +34,7 @@ CASES = {
     "catalog_label_payloads": (labels.catalog_label_payloads, label_plans.CATALOG_LABEL_PAYLOADS_SQL),
     "item_valuation": (labels.item_valuation, label_plans.ITEM_VALUATION_SQL),
     "label_single_items": (labels.label_single_items, label_plans.LABEL_SINGLE_ITEMS_SQL),
+    "catalog_fingerprint_audit": (labels.catalog_fingerprint_audit, label_plans.CATALOG_FINGERPRINT_AUDIT_SQL),
 }
 
 
