@@ -10,7 +10,7 @@ from custodian.jobs.common import output_root, write_table
 from custodian.jobs.ledger import ledger_state
 from custodian.plans import batches, catalog, deployments, labels, lookups, scans
 from custodian.session import prepare
-from custodian.sources.calls import read_clean_calls
+from custodian.sources.calls import clean_item_writes
 from custodian.sources.schemas import CATALOG_ITEMS
 from custodian.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids known to the catalog or named by a clean item write in any ledger."""
-    calls = read_clean_calls(spark, data_dir).filter(F.col("method").isin(*K.WRITE_METHODS)).select("item_id")
+    calls = clean_item_writes(read_table(spark, data_dir, "ledger_calls")).select("item_id")
     return read_table(spark, data_dir, "catalog_items").select("item_id").union(calls)
 
 

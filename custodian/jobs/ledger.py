@@ -176,8 +176,7 @@ def verify_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration fingerprint of every distinct item id named by a clean item write."""
     prepare(spark)
-    calls = call_source.read_clean_calls(spark, data_dir)
-    ids = calls.filter(F.col("method").isin(*K.WRITE_METHODS)).select("item_id").distinct()
+    ids = call_source.clean_item_writes(read_table(spark, data_dir, "ledger_calls")).select("item_id").distinct()
     return ids.select("item_id", keccak256(registration_preimage(F.col("item_id"))).alias("item_hash"))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from custodian import constants as K
 from custodian.functions.hexcodes import word_address
 from custodian.functions.keccak import keccak256
-from custodian.operators.asof import running_position, asof
+from custodian.operators.asof import asof, running_position
+from custodian.session import stage
 
 _c = F.col
 _WORD = 64
@@ -109,11 +110,14 @@ def resolve_event_items(decoded: DataFrame, digests: DataFrame) -> DataFrame:
 
 def history_from_logs(decoded: DataFrame, digests: DataFrame, width: int = 1 << 20) -> DataFrame:
     """Update histories rebuilt from logs alone, keyed by ``(ledger, item_topic)``."""
-    good = decoded.filter(_c("error").isNull())
+    # Written once: the decoded logs feed the positions, the hash lookup and the size check.
+    good = stage(decoded.filter(_c("error").isNull() & _c("event").isin(K.EV_UPDATED, K.EV_REGISTERED)), "decoded-logs")
+    top = good.agg(F.max("seq")).first()[0]
+    single = top is None or top < width
     upd = good.filter(_c("event") == K.EV_UPDATED).select("ledger", "item_topic", "seq", "actor", "status", "ts", "note")
     regs = good.filter(_c("event") == K.EV_REGISTERED).select("ledger", "item_topic", "seq", "item_hash")
-    ranked = running_position(upd, ["ledger", "item_topic"], out="update_index", width=width)
-    stamped = asof(ranked, regs, ["ledger", "item_topic"], ["item_hash"], width=width)
+    ranked = running_position(upd, ["ledger", "item_topic"], out="update_index", width=width, single_bucket=single)
+    stamped = asof(ranked, regs, ["ledger", "item_topic"], ["item_hash"], width=width, single_bucket=single)
     named = stamped.join(digests, "item_topic", "left")
     return named.select(
         "ledger", "item_topic", "item_id", "update_index", "seq", "actor", "status", "ts", "note",

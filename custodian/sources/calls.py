@@ -156,3 +156,14 @@ WITH d AS (
 SELECT d.ledger, d.seq, p.ts, p.sender, p.method, p.item_id, p.item_hash, p.status, p.note, p.target, p.allowed, d.ingested_at
 FROM d ANTI JOIN bad ON bad.ledger = d.ledger AND bad.seq = d.seq
 """
+
+
+def clean_item_writes(raw: DataFrame) -> DataFrame:
+    """``ledger, seq, method, item_id`` of the clean item writes.
+
+    Only whether a note is present matters for validity here, so notes (which
+    may be kilobytes long) are blanked before the de-duplication shuffle.
+    """
+    slim = raw.withColumn("note", F.when(F.col("note").isNotNull(), F.lit("")))
+    clean = clean_calls(slim)
+    return clean.filter(F.col("method").isin(*K.WRITE_METHODS)).select("ledger", "seq", "method", "item_id")
