@@ -136,19 +136,40 @@ class LedgerState:
             "ledger", "owner", F.col("seq").alias("from_seq"), F.col("next_seq").alias("to_seq")
         )
 
-    @cached_property
-    def judged_calls(self) -> DataFrame:
-        """Every clean call with ``owner_before``, the owner in force when it ran."""
+    def _owner_before(self, calls: DataFrame) -> DataFrame:
+        """``calls`` with ``owner_before``, the owner in force when each ran."""
         events = self.owner_changes.select("ledger", "seq", F.col("owner").alias("owner_before"))
         if self.seed is not None:
             events = events.unionByName(self.seed.owners.select("ledger", "seq", F.col("owner").alias("owner_before")))
-        judged = self._asof(self.calls, events, ["ledger"], ["owner_before"])
-        return stage(judged, "judged-calls") if self.share else judged
+        return self._asof(calls, events, ["ledger"], ["owner_before"])
+
+    @cached_property
+    def judged_ownership_calls(self) -> DataFrame:
+        return self._owner_before(self.calls.filter(F.col("method").isin(*K.OWNERSHIP_METHODS)))
+
+    @cached_property
+    def judged_calls(self) -> DataFrame:
+        """Every clean call with ``owner_before``, the owner in force when it ran.
+
+        The lookups run per method group, each over only the calls it judges,
+        so no pass covers the whole log twice.
+        """
+        c = F.col
+        grants = self.calls.filter(c("method") == K.SET_AUTHORIZED)
+        return (
+            self.judged_ownership_calls.unionByName(self._owner_before(grants))
+            .unionByName(self._judged_writes)
+        )
+
+    @cached_property
+    def _judged_writes(self) -> DataFrame:
+        judged = self._owner_before(self.calls.filter(F.col("method").isin(*K.WRITE_METHODS)))
+        return stage(judged, "judged-writes") if self.share else judged
 
     @cached_property
     def ownership_outcomes(self) -> DataFrame:
         c = F.col
-        calls = self.judged_calls.filter(c("method").isin(*K.OWNERSHIP_METHODS))
+        calls = self.judged_ownership_calls
         accepted = self.owner_changes.select("ledger", "seq", F.lit(True).alias("on_chain"))
         joined = calls.join(accepted, ["ledger", "seq"], "left")
         ok = c("on_chain").isNotNull()
@@ -165,7 +186,8 @@ class LedgerState:
 
     @cached_property
     def grant_calls(self) -> DataFrame:
-        return self.judged_calls.filter(F.col("method") == K.SET_AUTHORIZED).withColumn("accepted", _is_owner())
+        grants = self.calls.filter(F.col("method") == K.SET_AUTHORIZED)
+        return self._owner_before(grants).withColumn("accepted", _is_owner())
 
     @cached_property
     def grants(self) -> DataFrame:
@@ -188,9 +210,7 @@ class LedgerState:
     @cached_property
     def authorized_writes(self) -> DataFrame:
         """Item writes with ``as_owner``, ``granted`` and ``permitted`` at their point."""
-        writes = self.judged_calls.filter(F.col("method").isin(*K.WRITE_METHODS)).withColumn(
-            "address", F.col("sender")
-        )
+        writes = self._judged_writes.withColumn("address", F.col("sender"))
         history = self.grants.select("ledger", "address", F.col("from_seq").alias("seq"), F.col("allowed").alias("granted"))
         if self.seed is not None:
             history = history.unionByName(
@@ -294,7 +314,7 @@ class LedgerState:
     def events(self) -> DataFrame:
         """The event log the ledgers emit: ownership changes, registrations and updates."""
         c = F.col
-        judged = self.judged_calls.select("ledger", "seq", "owner_before")
+        judged = self.judged_ownership_calls.select("ledger", "seq", "owner_before")
         own = self.owner_changes.join(judged, ["ledger", "seq"]).select(
             "ledger",
             "seq",
