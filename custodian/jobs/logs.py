@@ -19,6 +19,7 @@ from custodian.streaming import logs as log_stream
 from custodian.streaming.runner import drain, table_stream
 
 _c = F.col
+BROADCAST_NETWORKS = 10_000
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +157,10 @@ def registration_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from_logs = decoded.filter(
         _c("error").isNull() & (_c("event") == K.EV_REGISTERED) & (_c("item_hash") != F.lit(K.ZERO_HASH))
     ).groupBy("ledger", "item_topic").agg(F.max_by("item_hash", "seq").alias("log_hash"))
-    # One row per (network, probe): networks are few, so the newest-deployment side is broadcast.
-    grid = probes.crossJoin(F.broadcast(latest))
+    # One row per (network, probe).  There is one newest deployment per network;
+    # that side is broadcast only when its size is checked to be small.
+    latest = latest.cache()
+    grid = probes.crossJoin(F.broadcast(latest) if latest.count() <= BROADCAST_NETWORKS else latest)
     joined = (
         grid.join(with_calls, "ledger", "left")
         .join(from_calls, ["ledger", "item_id"], "left")
