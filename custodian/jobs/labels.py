@@ -172,3 +172,8 @@ def latest_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployments_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployments.deployments_per_network(_read(spark, data_dir, "deployment_log"))
+
+
+def batch_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bulk batch lines checked against the fields the bulk tool derives from their numbers."""
+    return batches.batch_line_check(_read(spark, data_dir, "batch_lines"))

@@ -120,3 +120,88 @@ SELECT batch_id, idx, item_id AS itemId, item_name AS itemName, quantity, price_
        dispatched_at AS dispatchedAt, dispatch_place AS dispatchPlace, cid AS ipfsCid
 FROM ({BATCH_MANIFEST_SQL})
 """
+
+
+# Dispatch places the bulk tool rotates through, in its order.
+BULK_PLACES = ("New York", "San Francisco", "Chicago", "Miami", "Seattle")
+
+
+def batch_prefix(batch_id) -> F.Column:
+    """The id prefix in a report name ``batch_<prefix>_<ISO time, : and . as ->``."""
+    return F.regexp_extract(batch_id, r"^batch_(.*)_\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}-\d{3}Z$", 1)
+
+
+def line_fields(prefix, i) -> dict[str, F.Column]:
+    """The fields the bulk tool derives from a line's 1-based number ``i``."""
+    places = F.array(*[F.lit(p) for p in BULK_PLACES])
+    return {
+        "item_id": F.concat(prefix, F.format_string("%04d", i)),
+        "item_name": F.concat(F.lit("Product "), F.char(F.lit(65) + F.pmod(i, F.lit(26))), (F.floor(i / 26) + 1).cast("string")),
+        "dispatch_place": F.element_at(places, (F.pmod(i, F.lit(5)) + 1).cast("int")),
+    }
+
+
+def generate_batch(spark, prefix: str, count: int, now_ms: int, seed: int = 0) -> DataFrame:
+    """A bulk batch of ``count`` lines as the bulk tool makes them, from a seed.
+
+    Quantities (1-10) and prices (0-999.99, two decimals) come from a hash of
+    the seed and the line number, so they do not depend on partitioning.
+    """
+    from custodian.functions.timetext import iso_text
+
+    i = F.col("id")
+    f = line_fields(F.lit(prefix), i)
+    now_text = iso_text(F.timestamp_millis(F.lit(now_ms)))
+    return spark.range(1, count + 1).select(
+        F.concat(F.lit("batch_" + prefix + "_"), F.translate(now_text, ":.", "--")).alias("batch_id"),
+        i.alias("idx"),
+        f["item_id"].alias("item_id"),
+        f["item_name"].alias("item_name"),
+        (F.pmod(F.xxhash64(F.lit(seed), i, F.lit("quantity")), F.lit(10)) + 1).cast("int").alias("quantity"),
+        (F.pmod(F.xxhash64(F.lit(seed), i, F.lit("price")), F.lit(100000)) / 100.0).alias("price_per_item"),
+        iso_text(F.timestamp_millis(F.lit(now_ms) + i * 86_400_000)).alias("dispatched_at"),
+        f["dispatch_place"].alias("dispatch_place"),
+    )
+
+
+def batch_line_check(lines: DataFrame) -> DataFrame:
+    """Every stored batch line checked against what the bulk tool derives from its number.
+
+    The id, product name and place follow from the batch prefix and ``idx``;
+    quantity must lie in 1-10 and the price in 0-1000 with at most two decimals.
+    """
+    f = line_fields(batch_prefix(_c("batch_id")), _c("idx"))
+    cents_exact = (F.round(_c("price_per_item") * 100) / 100) == _c("price_per_item")
+    checks = {
+        "id_ok": _c("item_id") == f["item_id"],
+        "name_ok": _c("item_name") == f["item_name"],
+        "place_ok": _c("dispatch_place") == f["dispatch_place"],
+        "quantity_ok": _c("quantity").between(1, 10),
+        "price_ok": (_c("price_per_item") >= 0) & (_c("price_per_item") < 1000) & cents_exact,
+    }
+    out = lines.select("batch_id", "idx", "item_id", f["item_id"].alias("expected_item_id"), *[v.alias(k) for k, v in checks.items()])
+    ok = F.lit(True)
+    for k in checks:
+        ok = ok & F.coalesce(F.col(k), F.lit(False))
+    return out.withColumn("ok", ok)
+
+
+BATCH_LINE_CHECK_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_extract(batch_id, '^batch_(.*)_\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}-\d{3}Z$', 1) AS prefix FROM batch_lines
+), e AS (
+  SELECT *, prefix || printf('%04d', idx) AS expected_item_id,
+         'Product ' || chr((65 + idx % 26)::INTEGER) || (idx // 26 + 1)::VARCHAR AS expected_name,
+         ['New York', 'San Francisco', 'Chicago', 'Miami', 'Seattle'][(idx % 5 + 1)::INTEGER] AS expected_place
+  FROM f
+), c AS (
+  SELECT batch_id, idx, item_id, expected_item_id,
+         item_id = expected_item_id AS id_ok, item_name = expected_name AS name_ok,
+         dispatch_place = expected_place AS place_ok, quantity BETWEEN 1 AND 10 AS quantity_ok,
+         price_per_item >= 0 AND price_per_item < 1000 AND round(price_per_item * 100) / 100 = price_per_item AS price_ok
+  FROM e
+)
+SELECT *, coalesce(id_ok, false) AND coalesce(name_ok, false) AND coalesce(place_ok, false)
+          AND coalesce(quantity_ok, false) AND coalesce(price_ok, false) AS ok
+FROM c
+"""

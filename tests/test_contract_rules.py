@@ -150,3 +150,17 @@ def test_status_names(spark):
 
     got = [r[0] for r in df.select(status_name(F.col("s"))).collect()]
     assert got == ["None", "InTransit", "Received", None, None]
+
+
+def test_generated_batch_numbering(spark):
+    from custodian.plans.batches import batch_line_check, generate_batch
+
+    rows = {r["idx"]: r for r in generate_batch(spark, "ITEM", 12345, 1_767_225_600_000, seed=5).filter("idx IN (1, 5, 26, 12345)").collect()}
+    assert (rows[1]["item_id"], rows[1]["item_name"], rows[1]["dispatch_place"]) == ("ITEM0001", "Product B1", "San Francisco")
+    assert (rows[5]["item_id"], rows[5]["item_name"], rows[5]["dispatch_place"]) == ("ITEM0005", "Product F1", "New York")
+    assert (rows[26]["item_id"], rows[26]["item_name"], rows[26]["dispatch_place"]) == ("ITEM0026", "Product A2", "San Francisco")
+    assert rows[12345]["item_id"] == "ITEM12345"
+    assert rows[1]["batch_id"] == "batch_ITEM_2026-01-01T00-00-00-000Z"
+    assert rows[1]["dispatched_at"] == "2026-01-02T00:00:00.000Z"
+    checked = batch_line_check(generate_batch(spark, "ITEM", 300, 1_767_225_600_000, seed=5))
+    assert checked.filter("NOT ok").count() == 0

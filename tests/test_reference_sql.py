@@ -35,6 +35,7 @@ CASES = {
     "item_valuation": (labels.item_valuation, label_plans.ITEM_VALUATION_SQL),
     "label_single_items": (labels.label_single_items, label_plans.LABEL_SINGLE_ITEMS_SQL),
     "catalog_fingerprint_audit": (labels.catalog_fingerprint_audit, label_plans.CATALOG_FINGERPRINT_AUDIT_SQL),
+    "batch_line_check": (labels.batch_line_check, batches.BATCH_LINE_CHECK_SQL),
 }
 
 
