@@ -83,3 +83,28 @@ def test_activity_sessions_gap_boundary(spark):
     df = spark.createDataFrame(rows, "ledger string, item_id string, seq bigint, status int, ts timestamp")
     got = sorted(tuple(r) for r in activity_sessions(df).collect())
     assert got == [("L", "A", t0, t0 + six, 2, 1, 2), ("L", "A", t0 + 2 * six + dt.timedelta(seconds=1), t0 + 2 * six + dt.timedelta(seconds=1), 1, 3, 3)]
+
+
+def test_history_from_logs_brute_force(spark, tiny_dir):
+    from custodian.jobs import logs as log_jobs
+
+    decoded = [r.asDict() for r in log_jobs.decode_event_logs(spark, tiny_dir).filter("error IS NULL").collect()]
+    by_item = defaultdict(list)
+    for r in decoded:
+        if r["event"] in ("ItemUpdated", "ItemRegistered"):
+            by_item[(r["ledger"], r["item_topic"])].append(r)
+    want = {}
+    for key, rs in by_item.items():
+        rs.sort(key=lambda r: r["seq"])
+        index, last_hash = 0, "0x" + "0" * 64
+        for r in rs:
+            if r["event"] == "ItemRegistered":
+                last_hash = r["item_hash"]
+            else:
+                want[(r["ledger"], r["seq"])] = (r["item_topic"], index, r["actor"], r["status"], r["note"], last_hash)
+                index += 1
+    got = {
+        (r["ledger"], r["seq"]): (r["item_topic"], r["update_index"], r["actor"], r["status"], r["note"], r["item_hash"])
+        for r in log_jobs.history_from_logs(spark, tiny_dir).collect()
+    }
+    assert got == want
