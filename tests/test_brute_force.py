@@ -108,3 +108,16 @@ def test_history_from_logs_brute_force(spark, tiny_dir):
         for r in log_jobs.history_from_logs(spark, tiny_dir).collect()
     }
     assert got == want
+
+
+def test_resolve_event_items_brute_force(spark, tiny_dir):
+    from custodian.functions.keccak import keccak256_many
+    from custodian.jobs import labels, logs as log_jobs
+
+    ids = sorted({r[0] for r in labels.known_item_ids(spark, tiny_dir).collect() if r[0] is not None})
+    digest = {"0x" + d.hex(): i for i, d in zip(ids, keccak256_many([i.encode("utf-8") for i in ids]))}
+    decoded = log_jobs.decode_event_logs(spark, tiny_dir).filter("error IS NULL AND event IN ('ItemUpdated', 'ItemRegistered')")
+    want = {(r["ledger"], r["seq"]): (r["event"], r["item_topic"], digest.get(r["item_topic"])) for r in decoded.collect()}
+    got = {(r["ledger"], r["seq"]): (r["event"], r["item_topic"], r["item_id"]) for r in log_jobs.resolve_event_items(spark, tiny_dir).collect()}
+    assert got == want
+    assert any(v[2] is not None for v in want.values())
