@@ -121,3 +121,41 @@ def test_resolve_event_items_brute_force(spark, tiny_dir):
     got = {(r["ledger"], r["seq"]): (r["event"], r["item_topic"], r["item_id"]) for r in log_jobs.resolve_event_items(spark, tiny_dir).collect()}
     assert got == want
     assert any(v[2] is not None for v in want.values())
+
+
+def _python_scan(text):
+    import json
+
+    from tests.jsref import js_number_text
+
+    def reject(_):
+        raise ValueError("not RFC 8259")
+
+    try:
+        value = json.loads(text, parse_constant=reject)
+    except (ValueError, RecursionError):
+        return ("raw", text, None)
+    if value is None:
+        return ("raw", text, None)
+    item_id = item_hash = None
+    if isinstance(value, dict):
+        v = value.get("itemId")
+        if isinstance(v, str):
+            item_id = v
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            item_id = js_number_text(float(v))
+        h = value.get("itemHash")
+        if isinstance(h, str) and h != "":
+            item_hash = h
+    return ("json", item_id, item_hash)
+
+
+def test_resolve_scans_matches_python_json(spark, small_dir, odd_dir):
+    from custodian.jobs import labels
+
+    for folder in (small_dir, odd_dir):
+        scans = {r["scan_id"]: r["decoded_text"] for r in spark.read.parquet(f"{folder}/label_scans.parquet").collect()}
+        got = {r["scan_id"]: (r["scan_kind"], r["item_id"], r["item_hash"]) for r in labels.resolve_scans(spark, folder).collect()}
+        want = {k: _python_scan(t) for k, t in scans.items()}
+        bad = {k: (scans[k], got[k], want[k]) for k in scans if got[k] != want[k]}
+        assert bad == {}
