@@ -159,3 +159,23 @@ def test_resolve_scans_matches_python_json(spark, small_dir, odd_dir):
         want = {k: _python_scan(t) for k, t in scans.items()}
         bad = {k: (scans[k], got[k], want[k]) for k in scans if got[k] != want[k]}
         assert bad == {}
+
+
+def test_web_label_payloads_match_python_json(spark, small_dir):
+    import json
+
+    from custodian.functions.keccak import keccak256_many
+    from custodian.jobs import labels
+
+    reqs = spark.read.parquet(f"{small_dir}/label_requests.parquet").collect()
+    want = {}
+    for r in reqs:
+        if r["item_id"] is None or r["item_id"] == "":
+            continue
+        created = r["requested_at"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.") + "%03dZ" % (r["requested_at"].microsecond // 1000)
+        pre = json.dumps({"itemId": r["item_id"], "createdAt": created}, separators=(",", ":"), ensure_ascii=False)
+        h = "0x" + keccak256_many([pre.encode("utf-8")])[0].hex()
+        payload = json.dumps({"itemId": r["item_id"], "itemHash": h, "createdAt": created}, separators=(",", ":"), ensure_ascii=False)
+        want[r["request_id"]] = (r["item_id"], created, h, payload)
+    got = {r["request_id"]: (r["item_id"], r["created_at"], r["item_hash"], r["payload"]) for r in labels.web_label_payloads(spark, small_dir).collect()}
+    assert got == want
