@@ -179,3 +179,18 @@ def test_web_label_payloads_match_python_json(spark, small_dir):
         want[r["request_id"]] = (r["item_id"], created, h, payload)
     got = {r["request_id"]: (r["item_id"], r["created_at"], r["item_hash"], r["payload"]) for r in labels.web_label_payloads(spark, small_dir).collect()}
     assert got == want
+
+
+def test_appends_keep_earlier_rows(spark, tiny_dir, tmp_path):
+    from custodian.jobs import labels
+
+    out = str(tmp_path / "appends")
+    first = labels.append_deployments(spark, tiny_dir, out).count()
+    again = labels.append_deployments(spark, tiny_dir, out).count()
+    log_rows = spark.read.parquet(f"{tiny_dir}/deployment_log.parquet").count()
+    assert (first, again) == (log_rows, 2 * log_rows)
+
+    catalog = labels.append_catalog(spark, tiny_dir, str(tmp_path / "catalog"))
+    existing = spark.read.parquet(f"{tiny_dir}/catalog_items.parquet").count()
+    kept = labels.normalize_items(spark, tiny_dir).count()
+    assert catalog.count() == existing + kept
