@@ -194,3 +194,16 @@ def test_appends_keep_earlier_rows(spark, tiny_dir, tmp_path):
     existing = spark.read.parquet(f"{tiny_dir}/catalog_items.parquet").count()
     kept = labels.normalize_items(spark, tiny_dir).count()
     assert catalog.count() == existing + kept
+
+
+def test_batch_reports_are_replaced_not_doubled(spark, tiny_dir, tmp_path):
+    from custodian.jobs import labels
+
+    out = str(tmp_path / "reports")
+    first = sorted(tuple(r) for r in labels.write_batch_report(spark, tiny_dir, out).collect())
+    again = sorted(tuple(r) for r in labels.write_batch_report(spark, tiny_dir, out).collect())
+    assert first == again
+    manifest = labels.batch_manifest(spark, tiny_dir)
+    assert len(first) == manifest.count()
+    folders = {p.name for p in (tmp_path / "reports").iterdir() if p.name.startswith("batch_id=")}
+    assert folders == {"batch_id=" + r[0] for r in manifest.select("batch_id").distinct().collect()}
