@@ -207,3 +207,33 @@ def test_batch_reports_are_replaced_not_doubled(spark, tiny_dir, tmp_path):
     assert len(first) == manifest.count()
     folders = {p.name for p in (tmp_path / "reports").iterdir() if p.name.startswith("batch_id=")}
     assert folders == {"batch_id=" + r[0] for r in manifest.select("batch_id").distinct().collect()}
+
+
+def test_registration_check_run_brute_force(spark, small_dir):
+    from custodian.functions.keccak import keccak256_many
+    from custodian.jobs import labels, ledger as ledger_jobs, logs as log_jobs
+
+    zero = "0x" + "0" * 64
+    latest = {r["network"]: r["ledger"] for r in labels.latest_deployment(spark, small_dir).collect()}
+    probes = sorted({r["item_id"] for r in labels.resolve_scans(spark, small_dir).collect() if r["item_id"] is not None})
+    topic = {p: "0x" + d.hex() for p, d in zip(probes, keccak256_many([p.encode("utf-8") for p in probes]))}
+    state = ledger_jobs.ledger_state(spark, small_dir)
+    replayed = {r[0] for r in state.calls.select("ledger").distinct().collect()}
+    call_hash = {(r["ledger"], r["item_id"]): r["item_hash"] for r in state.registry.collect() if r["item_hash"] != zero}
+    logs_reg = {}
+    for r in log_jobs.decode_event_logs(spark, small_dir).filter("error IS NULL AND event = 'ItemRegistered'").collect():
+        if r["item_hash"] != zero:
+            key = (r["ledger"], r["item_topic"])
+            if key not in logs_reg or r["seq"] > logs_reg[key][0]:
+                logs_reg[key] = (r["seq"], r["item_hash"])
+    want = set()
+    for network, ledger in latest.items():
+        for p in probes:
+            if ledger in replayed:
+                found = call_hash.get((ledger, p))
+            else:
+                found = logs_reg.get((ledger, topic[p]), (None, None))[1]
+            h = found or zero
+            want.add((network, ledger, p, h, None if h == zero else found is not None))
+    got = {tuple(r) for r in log_jobs.registration_check_run(spark, small_dir).collect()}
+    assert got == want
