@@ -237,3 +237,38 @@ def test_registration_check_run_brute_force(spark, small_dir):
             want.add((network, ledger, p, h, None if h == zero else found is not None))
     got = {tuple(r) for r in log_jobs.registration_check_run(spark, small_dir).collect()}
     assert got == want
+
+
+def test_scan_lookup_and_stats_brute_force(spark, small_dir):
+    from custodian.jobs import labels, ledger as ledger_jobs
+
+    resolved = {r["scan_id"]: (r["scan_kind"], r["item_id"]) for r in labels.resolve_scans(spark, small_dir).collect()}
+    board = defaultdict(list)
+    for r in ledger_jobs.item_status_board(spark, small_dir).collect():
+        board[r["item_id"]].append((r["ledger"], r["status"], r["actor"], r["update_count"]))
+    want = set()
+    for sid, (kind, item) in resolved.items():
+        hits = board.get(item, []) if item is not None else []
+        if not hits:
+            want.add((sid, kind, item, None, None, None, None, "No updates"))
+        for ledger, status, actor, n in hits:
+            want.add((sid, kind, item, ledger, status, actor, n, None))
+    got = {
+        (r["scan_id"], r["scan_kind"], r["item_id"], r["ledger"], r["status"], r["actor"], r["update_count"], r["error"])
+        for r in labels.scan_lookup(spark, small_dir).collect()
+    }
+    assert got == want
+
+    known = {r[0] for r in labels.known_item_ids(spark, small_dir).collect()}
+    scans = spark.read.parquet(f"{small_dir}/label_scans.parquet").collect()
+    stats = defaultdict(lambda: [0, set(), 0, 0])
+    for s in scans:
+        kind, item = resolved[s["scan_id"]]
+        key = (s["scanned_at"].date(), kind)
+        stats[key][0] += 1
+        stats[key][1].add(s["device_id"])
+        stats[key][2] += item is None
+        stats[key][3] += item in known
+    want_stats = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in stats.items()}
+    got_stats = {(r["day"], r["scan_kind"]): (r["scans"], r["devices"], r["unresolved"], r["known"]) for r in labels.scan_resolution_stats(spark, small_dir).collect()}
+    assert got_stats == want_stats
