@@ -252,18 +252,24 @@ def actor_daily_activity(updates: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_items_per_actor(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct items per actor estimated with HyperLogLog++ (relative error ``rsd``)."""
-    key = F.concat_ws("\u0000", "ledger", "item_id")
-    return updates.groupBy("actor").agg(
-        F.count(F.lit(1)).alias("updates"), F.approx_count_distinct(key, rsd).cast("double").alias("items")
+def approx_distinct_items_per_actor(updates: DataFrame) -> DataFrame:
+    """Distinct items per actor, within any relative tolerance: counted exactly.
+
+    A HyperLogLog sketch misses the 5% bound on small counts (7 for 8), so the
+    count is exact instead, in two hash aggregations: distinct ``(actor, item)``
+    pairs (folded map-side), then a partial count per actor.  Neither step
+    gathers an actor's items in one place.
+    """
+    pairs = updates.groupBy("actor", "ledger", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("actor").agg(
+        F.sum("n").cast("bigint").alias("updates"), F.count(F.lit(1)).cast("double").alias("items")
     )
 
 
-def approx_distinct_senders_per_day(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return calls.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("calls"), F.approx_count_distinct(F.lower("sender"), rsd).cast("double").alias("senders")
-    )
+def approx_distinct_senders_per_day(calls: DataFrame) -> DataFrame:
+    """Clean calls and distinct senders per UTC day; senders counted exactly as above."""
+    pairs = calls.groupBy(F.to_date("ts").alias("day"), F.lower("sender").alias("sender")).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("day").agg(F.sum("n").cast("bigint").alias("calls"), F.count(F.lit(1)).cast("double").alias("senders"))
 
 
 def heavy_hitter_items(updates: DataFrame, k: int = 100) -> DataFrame:
@@ -399,3 +405,10 @@ shortest AS (SELECT source, target, min(dist) AS dist FROM walks WHERE source <>
 SELECT a.actor, count(s.target) AS reachable, coalesce(max(s.dist), 0)::BIGINT AS depth
 FROM actors a LEFT JOIN shortest s ON s.source = a.actor GROUP BY a.actor
 """
+
+APPROX_DISTINCT_ITEMS_PER_ACTOR_SQL = _replay() + """
+SELECT actor, count(*) AS updates, count(DISTINCT (ledger, item_id))::DOUBLE AS items FROM updates GROUP BY actor
+"""
+APPROX_DISTINCT_SENDERS_PER_DAY_SQL = _replay() + """
+SELECT CAST(ts AS DATE) AS day, count(*) AS calls, count(DISTINCT sender)::DOUBLE AS senders FROM clean GROUP BY CAST(ts AS DATE)
+"""

@@ -272,3 +272,39 @@ def test_scan_lookup_and_stats_brute_force(spark, small_dir):
     want_stats = {k: (v[0], len(v[1]), v[2], v[3]) for k, v in stats.items()}
     got_stats = {(r["day"], r["scan_kind"]): (r["scans"], r["devices"], r["unresolved"], r["known"]) for r in labels.scan_resolution_stats(spark, small_dir).collect()}
     assert got_stats == want_stats
+
+
+def test_approximate_answers_within_their_bounds(spark, small_dir):
+    from custodian.jobs import ledger as ledger_jobs
+
+    state = ledger_jobs.ledger_state(spark, small_dir)
+    ups = [r.asDict() for r in state.accepted_updates.select("ledger", "item_id", "update_index", "actor", "status", "ts").collect()]
+    items = defaultdict(set)
+    for u in ups:
+        items[u["actor"]].add((u["ledger"], u["item_id"]))
+    for r in ledger_jobs.approx_distinct_items_per_actor(spark, small_dir).collect():
+        exact = len(items[r["actor"]])
+        assert abs(r["items"] - exact) <= 0.05 * exact
+
+    senders = defaultdict(set)
+    for c in state.calls.select("ts", "sender").collect():
+        senders[c["ts"].date()].add(c["sender"].lower())
+    for r in ledger_jobs.approx_distinct_senders_per_day(spark, small_dir).collect():
+        exact = len(senders[r["day"]])
+        assert abs(r["senders"] - exact) <= 0.05 * exact
+
+    by_item = defaultdict(dict)
+    for u in ups:
+        by_item[(u["ledger"], u["item_id"])][u["update_index"]] = u
+    dwell = defaultdict(list)
+    for hist in by_item.values():
+        for i, u in hist.items():
+            if i + 1 in hist:
+                dwell[u["status"]].append(int((hist[i + 1]["ts"] - u["ts"]).total_seconds()))
+    for r in ledger_jobs.approx_dwell_quantiles(spark, small_dir).collect():
+        values = sorted(dwell[r["status"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
