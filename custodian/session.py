@@ -35,15 +35,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate tables and checkpoints (``spark.checkpoint.dir``).
+
+    Where none is set, Hadoop's temporary folder on the default file system is
+    used.  On a cluster whose default file system is each machine's own disk there
+    is no shared folder to fall back on, so the setting is required.
+    """
+    context = spark.sparkContext
+    path = context.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative ledger jobs write their "
-            "intermediate rounds there. Set it to a folder every executor can reach."
-        )
+        if not path:
+            hadoop = context._jsc.hadoopConfiguration()
+            folder = context._jvm.org.apache.hadoop.fs.Path(hadoop.get("hadoop.tmp.dir"), "custodian")
+            system = context._jvm.org.apache.hadoop.fs.FileSystem.get(hadoop)
+            path = system.makeQualified(folder).toString()
+            if path.startswith("file:") and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        context.setCheckpointDir(path)
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
