@@ -31,7 +31,7 @@ def prose(seed, words, vocabulary=400):
     """Invented prose over a small vocabulary, with odd blanks and letters."""
     rng = random.Random(seed)
     pick = [f"{rng.choice(['ka', 'Lo', 'mé', 'ñu', 'ß', 'tion'])}{rng.randrange(vocabulary)}" for _ in range(words)]
-    return "".join(w + rng.choice([" ", " ", " ", "  ", "\n", "\t", " x "]) for w in pick)
+    return "".join(w + rng.choice([" ", " ", " ", "  ", "\n", "\t", "\xa0x "]) for w in pick)
 
 
 def by_id(df):

@@ -28,14 +28,14 @@ def test_whole_edited_and_partial_copies_are_found(spark, monkeypatch):
     items = [prose(1000 + k, 20 + k, vocabulary=3000) for k in range(20)]
 
     def edit(text):
-        words = "".join(c if c == "ß" else c.upper() for c in text).split()
+        words = "".join(c if c == "ß" else c.upper() for c in text).split(" ")
         for k in range(4, len(words), 8):
             words[k] = rng.choice(["", "new", "two words", words[k] + " ,"])
         return " ".join(words)
 
     texts, want = [None, "", prose(9, 50)], set()
     for k, item in enumerate(items):
-        for copy in (item, edit(item), " ".join(item.split()[: len(item.split()) * 3 // 4])):
+        for copy in (item, edit(item), " ".join(item.split(" ")[: len(item.split(" ")) * 3 // 4])):
             want.add((len(texts), k))
             texts.append(f"{prose(k, 200)} {copy} {prose(k + 50, rng.randrange(90))}")
         texts.append(prose(k + 200, 300))
