@@ -3,8 +3,10 @@
 A line within ``MAX_EDITS`` edits of another has at least one of that line's
 ``MAX_EDITS + 1`` segments unchanged, shifted by no more than the edits allow.
 So each line is indexed by its segments and looks up its own substrings of the
-same lengths at the places where such a segment can stand.  Candidates are then
-compared by banded edit distance.  Everything is DataFrame expressions.
+same lengths at the places where such a segment can stand.  Lines that meet there
+but differ in how often they hold a few common letters cannot be that close, which
+rules out most variants of a common line; the others are compared by banded edit
+distance.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm.common import documents, keyed_text, settle
+from custodian.llm.common import documents, keyed_text
 
 MAX_EDITS = 2
 
 #: Shorter lines only count as repeated when they are equal; a few edits would make them another line.
 MIN_LENGTH = 30
 
+#: Letters whose counts are compared before two lines are.
+LETTERS = "eantiosrhl"
+
 
 def _segment(length: Column, number: int) -> tuple[Column, Column]:
     """Start (from 1) and length of one of the even segments of a line; the last ones take what is left over."""
@@ -47,22 +52,42 @@ def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
     return own, probes
 
 
+def _letter_counts(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, modulo 8, three bits each."""
+    counts = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS)
+    return sum(((c % 8) * (1 << 3 * k) for k, c in enumerate(counts)), F.lit(0))
+
+
+def _can_be_close(one: Column, two: Column) -> Column:
+    """Whether letter counts allow ``MAX_EDITS`` edits; each edit changes two counts by one at most."""
+    gaps = (F.shiftright(one, 3 * k) - F.shiftright(two, 3 * k) for k in range(len(LETTERS)))
+    return sum((F.least(g.bitwiseAND(7), (-g).bitwiseAND(7)) for g in gaps), F.lit(0)) <= 2 * MAX_EDITS
+
+
 def line_table(docs: DataFrame) -> DataFrame:
     """Non-blank lines: ``doc_id``, ``line_no`` (from 0), ``line`` without outer blanks, and its hash ``h``."""
     lines = keyed_text(docs).where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.select("doc_id", "line_no", F.trim("line").alias("line")).where("line <> ''").withColumn("h", F.xxhash64("line"))
 
 
-def close_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``h``, ``other`` of different lines within ``MAX_EDITS`` edits."""
-    distinct = lines.where(F.length("line") >= MIN_LENGTH).groupBy("h").agg(F.first("line").alias("line"))
+def near_repeats(lines: DataFrame) -> DataFrame:
+    """Hashes ``h`` of lines that are within ``MAX_EDITS`` edits of another line which occurs earlier."""
+    # One value holds all that is needed of a line's first occurrence, so its text is shuffled once.
+    first = F.min(F.struct("doc_id", "line_no", "letters", "line")).alias("first")
+    distinct = (
+        lines.where(F.length("line") >= MIN_LENGTH).withColumn("letters", _letter_counts(F.col("line")))
+        .groupBy("h").agg(first)
+        .select("h", "first.line", "first.letters", F.struct("first.doc_id", "first.line_no").alias("place"))
+    )
     own, probes = _keys(F.col("line"), F.length("line"))
-    index = distinct.select("h", F.explode(F.array(*own)).alias("key"))
-    asked = distinct.select(F.col("h").alias("other"), F.explode(F.array(*probes)).alias("key"))
-    pairs = index.join(asked, "key").where("h <> other").select(F.least("h", "other").alias("h"), F.greatest("h", "other").alias("other"))
-    texts = distinct.select(F.col("h").alias("other"), F.col("line").alias("other_line"))
-    near = pairs.distinct().join(distinct, "h").join(texts, "other")
-    return near.where(F.levenshtein("line", "other_line", MAX_EDITS) >= 0).select("h", "other")
+    index = distinct.select("h", "letters", F.explode(F.array(*own)).alias("key"))
+    asked = distinct.select(F.col("h").alias("other"), F.col("letters").alias("other_letters"), F.explode(F.array(*probes)).alias("key"))
+    met = index.join(asked, "key").where((F.col("h") != F.col("other")) & _can_be_close(F.col("letters"), F.col("other_letters")))
+    pairs = met.select(F.least("h", "other").alias("h"), F.greatest("h", "other").alias("other")).distinct()
+    one = distinct.select("h", "line", "place")
+    two = distinct.select(F.col("h").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
+    near = pairs.join(one, "h").join(two, "other").where(F.levenshtein("line", "other_line", MAX_EDITS) >= 0)
+    return near.select(F.when(F.col("place") > F.col("other_place"), F.col("h")).otherwise(F.col("other")).alias("h")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -71,21 +96,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or higher up in the same one.
     """
     lines = line_table(docs)
-    places = settle(lines.select("doc_id", "line_no", "h").distinct())
-    # Of each document only the first of equal lines takes part in finding a line's first place.
-    inside = places.groupBy("h", "doc_id").agg(F.min("line_no").alias("line_no"))
-    firsts = settle(inside.groupBy("h").agg(F.min("doc_id").alias("first_doc"), F.min_by("line_no", "doc_id").alias("first_line")))
-    where = F.struct("first_doc", "first_line")
-    one = firsts.select("h", where.alias("place"))
-    two = one.select(F.col("h").alias("other"), F.col("place").alias("other_place"))
-    later = (
-        close_lines(lines).join(one, "h").join(two, "other")
-        .select(F.when(F.col("place") > F.col("other_place"), F.col("h")).otherwise(F.col("other")).alias("h"))
-        .distinct().withColumn("near", F.lit(True))
-    )
-    judged = places.join(firsts.join(later, "h", "left"), "h")
-    exact = (F.col("doc_id") != F.col("first_doc")) | (F.col("line_no") != F.col("first_line"))
-    return judged.withColumn("exact", exact).where("exact OR near").select("doc_id", "line_no", "exact")
+    firsts = lines.groupBy("h").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
+    near = near_repeats(lines).withColumn("near", F.lit(True))
+    judged = lines.select("doc_id", "line_no", "h").join(firsts.join(near, "h", "left"), "h")
+    exact = F.struct("doc_id", "line_no") != F.col("place")
+    found = judged.withColumn("exact", exact).where("exact OR near")
+    return found.select("doc_id", "line_no", "exact").distinct()
 
 
 def line_report(docs: DataFrame) -> DataFrame:
