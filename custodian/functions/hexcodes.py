@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
-HASH_PATTERN = r"^0x[0-9a-f]{64}$"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
+HASH_PATTERN = r"^0x[0-9a-f]{64}\z"
 
 
 def is_address(col: Column) -> Column:

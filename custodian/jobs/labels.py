@@ -12,7 +12,7 @@ from custodian.plans import batches, catalog, deployments, labels, lookups, scan
 from custodian.session import prepare
 from custodian.sources.calls import clean_item_writes
 from custodian.sources.schemas import CATALOG_ITEMS
-from custodian.sources.tables import read_table
+from custodian.sources.tables import read_optional, read_table, table_exists, table_path
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,12 +45,17 @@ def item_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.item_valuation(labels.normalize_items(_read(spark, data_dir, "label_requests")))
 
 
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog records; a catalog that does not exist yet is empty."""
+    return read_optional(spark, table_path(data_dir, "catalog_items"), CATALOG_ITEMS)
+
+
 def _append_catalog(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     items = labels.fingerprint_catalog(labels.normalize_items(_read(spark, data_dir, "label_requests")))
     path = output_root(spark, out_dir, "catalog") + "/catalog"
-    existing = read_table(spark, data_dir, "catalog_items")
-    # The catalog table starts as a copy of the existing records; new labels are appended.
-    existing.write.mode("append").parquet(path)
+    if not table_exists(spark, path):
+        # The catalog table starts as a copy of the existing records; new labels are appended.
+        _catalog(spark, data_dir).write.parquet(path)
     labels.catalog_records(items).write.mode("append").parquet(path)
     return items, spark.read.schema(CATALOG_ITEMS).parquet(path)
 
@@ -69,7 +74,7 @@ def label_single_items(spark: SparkSession, data_dir: str, out_dir: str | None =
 # -- catalog ------------------------------------------------------------------
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.read_catalog(_read(spark, data_dir, "catalog_items"))
+    return catalog.read_catalog(_catalog(prepare(spark), data_dir))
 
 
 def catalog_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +116,7 @@ def _write_reports(manifest: DataFrame, path: str) -> DataFrame:
     spark = manifest.sparkSession
     rows = batches.report_rows(manifest)
     # Dynamic overwrite: writing a batch again replaces only that batch's report.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("batch_id").json(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(path)
     return spark.read.schema(rows.schema).json(path).select(*rows.columns)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from custodian import constants as K
 from custodian.jobs.common import output_root
-from custodian.jobs.labels import known_item_ids
 from custodian.plans import logs, lookups, deployments, scans
 from custodian.jobs.ledger import ledger_state
 from custodian.session import prepare
@@ -28,7 +27,9 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.known_id_digests(known_item_ids(spark, data_dir))
+    """Digests of all ids in the catalog or in any ledger call, also a malformed or rejected one."""
+    calls = read_table(spark, data_dir, "ledger_calls").where("item_id IS NOT NULL").select("item_id")
+    return logs.known_id_digests(read_table(spark, data_dir, "catalog_items").select("item_id").union(calls))
 
 
 def decode_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def _notify(
     """
     prepare(spark)
     root = output_root(spark, out_dir, "notify")
-    digests = logs.known_id_digests(known_item_ids(spark, data_dir)).cache()
+    digests = _digests(spark, data_dir).cache()
     updates = log_stream.item_updates(log_stream.decoded_stream(table_stream(spark, data_dir, "event_logs")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

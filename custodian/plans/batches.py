@@ -19,8 +19,13 @@ MONEY = "decimal(20,2)"
 
 
 def line_value(quantity, price) -> F.Column:
-    """Exact ``quantity * price`` with the price read as its shortest decimal text."""
-    return quantity.cast("decimal(12,0)") * js_number_text(price).try_cast("decimal(24,8)")
+    """Exact ``quantity * price`` with the price read as its shortest decimal text.
+
+    Prices below 1e18 with up to 12 decimals fit; a larger one stops the query
+    rather than drop out of a total.  NaN and infinite prices have no value.
+    """
+    finite = ~F.isnan(price) & (F.abs(price) < float("inf"))
+    return quantity.cast("decimal(7,0)") * F.when(finite, js_number_text(price)).cast("decimal(30,12)")
 
 
 def cents(total) -> F.Column:

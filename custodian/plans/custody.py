@@ -127,7 +127,7 @@ def custody_reachability(graph: DataFrame) -> DataFrame:
 
 
 def actor_influence_rank(
-    graph: DataFrame, damping: float = 0.85, tol: float = 1e-9, block: int = 8, max_blocks: int = 60
+    graph: DataFrame, damping: float = 0.85, tol: float = 1e-6, block: int = 8, max_blocks: int = 60
 ) -> DataFrame:
     """Weighted PageRank, dangling rank spread evenly over all nodes.
 
@@ -136,7 +136,8 @@ def actor_influence_rank(
     is the PageRank vector with uniform teleport and uniform dangling
     redistribution.  No iteration needs a global sum, so ``block`` iterations
     are chained in one plan and written out together; between blocks one
-    number (the largest change) comes back to the driver.
+    number (the largest change, relative to the rank it changes) comes back to
+    the driver.  Ranks that still move after ``max_blocks`` raise an error.
     """
     edges = graph.select(F.col("from_actor").alias("src"), F.col("to_actor").alias("dst"), F.col("handoffs").cast("double").alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -162,10 +163,12 @@ def actor_influence_rank(
                 "actor", (F.lit(base) + F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
             )
         nxt = stage(nxt, "rank")
-        change = nxt.join(x.withColumnRenamed("x", "old"), "actor").agg(F.max(F.abs(F.col("x") - F.col("old")))).first()[0]
+        change = nxt.join(x.withColumnRenamed("x", "old"), "actor").agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         x = nxt
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"Ranks still changed by {change} after {max_blocks * block} iterations.")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("actor", (F.col("x") / F.lit(total)).alias("rank"))
 

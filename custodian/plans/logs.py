@@ -18,7 +18,7 @@ from custodian.session import stage
 
 _c = F.col
 _WORD = 64
-_TOPIC = r"^0x[0-9a-fA-F]{64}$"
+_TOPIC = r"^0x[0-9a-fA-F]{64}\z"
 
 
 def _word(data, i: int):
@@ -33,11 +33,15 @@ def _uint(word):
     return F.when(high.rlike("^0*$") & (low <= F.lit(2**63 - 1)), low.cast("bigint"))
 
 
+#: 9999-12-31 23:59:59 UTC in epoch seconds.
+_LAST_SECOND = 253_402_300_799
+
+
 def distinct_logs(logs: DataFrame) -> DataFrame:
     """One row per ``(ledger, seq)``, the earliest arrival of its copies."""
     payload = F.struct("topics", "data")
-    return logs.groupBy("ledger", "seq").agg(F.min("ingested_at").alias("ingested_at"), F.min_by(payload, "ingested_at").alias("p")).select(
-        F.lower("ledger").alias("ledger"), "seq", "ingested_at", _c("p.topics").alias("topics"), _c("p.data").alias("data")
+    return logs.groupBy(F.lower("ledger").alias("ledger"), "seq").agg(F.min("ingested_at").alias("ingested_at"), F.min_by(payload, "ingested_at").alias("p")).select(
+        "ledger", "seq", "ingested_at", _c("p.topics").alias("topics"), _c("p.data").alias("data")
     )
 
 
@@ -46,16 +50,18 @@ def decode(logs: DataFrame) -> DataFrame:
     topics, data = _c("topics"), _c("data")
     t0 = F.lower(F.get(topics, 0))
     t1, t2 = F.lower(F.get(topics, 1)), F.lower(F.get(topics, 2))
-    hexdata = data.rlike("^0x[0-9a-fA-F]*$")
+    hexdata = data.rlike(r"^0x[0-9a-fA-F]*\z")
     size = F.length(data) - 2
     two_topics = (F.size(topics) >= 3) & t1.rlike(_TOPIC) & t2.rlike(_TOPIC)
 
-    n = _uint(_word(data, 3))
+    # A length beyond the data, or a time beyond the year 9999, makes the log malformed.
+    n = F.when(_uint(_word(data, 3)) <= size / 2, _uint(_word(data, 3)))
+    updated_at, registered_at = (F.when(_uint(_word(data, k)) <= _LAST_SECOND, _uint(_word(data, k))) for k in (1, 0))
     note_bytes = F.try_to_binary(F.substr(data, F.lit(3 + 4 * _WORD), n * 2), F.lit("hex"))
     note = note_bytes.cast("string")
     padded = 4 * _WORD + F.ceil(n / 32) * _WORD
-    upd_ok = two_topics & hexdata & (size >= 4 * _WORD) & n.isNotNull() & (size >= padded) & F.is_valid_utf8(note) & _uint(_word(data, 0)).isNotNull() & _uint(_word(data, 1)).isNotNull()
-    reg_ok = two_topics & hexdata & (size >= _WORD) & _uint(_word(data, 0)).isNotNull()
+    upd_ok = two_topics & hexdata & (size >= 4 * _WORD) & n.isNotNull() & (size >= padded) & F.is_valid_utf8(note) & _uint(_word(data, 0)).isNotNull() & updated_at.isNotNull()
+    reg_ok = two_topics & hexdata & (size >= _WORD) & registered_at.isNotNull()
     own_ok = two_topics & hexdata
 
     event = (
@@ -66,14 +72,14 @@ def decode(logs: DataFrame) -> DataFrame:
     ok = F.when(event == K.EV_UPDATED, upd_ok).when(event == K.EV_REGISTERED, reg_ok).when(event == K.EV_OWNERSHIP, own_ok)
     ok = F.coalesce(ok, F.lit(False))
     error = (
-        F.when(topics.isNull() | (F.size(topics) < 1) | ~F.coalesce(t0.rlike(_TOPIC), F.lit(False)), F.lit("malformed"))
+        F.when(t0.isNull(), F.lit("malformed"))
         .when(event.isNull(), F.lit("unknown event"))
         .when(~ok, F.lit("malformed"))
     )
     is_upd = (event == K.EV_UPDATED) & ok
     is_reg = (event == K.EV_REGISTERED) & ok
     is_own = (event == K.EV_OWNERSHIP) & ok
-    ts_word = F.when(is_upd, _uint(_word(data, 1))).when(is_reg, _uint(_word(data, 0)))
+    ts_word = F.when(is_upd, updated_at).when(is_reg, registered_at)
     return logs.select(
         "ledger", "seq",
         F.when(ok, event).alias("event"),

@@ -21,12 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a parquet table that may not exist yet; a missing table is empty."""
-    if _exists(spark, path):
+    if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, on any file system that Spark reads."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
