@@ -48,8 +48,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         .withColumn("left", TOTAL_SHARE * F.sum("source_size").over(every) - F.coalesce(F.sum("cap").over(filling), F.lit(0.0)))
         .withColumn("open", F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(filling), F.lit(0)))
         .withColumn("rate", F.col("left") / F.col("open"))
-        # The first source whose limit is out of reach sets the rate for all after it.
-        .withColumn("rate", F.min(F.when(F.col("cap") >= F.col("rate") * F.col("weight"), F.col("rate"))).over(every))
+        # The first source whose limit is out of reach sets the rate; those after it would give a lower one.
+        .withColumn("rate", F.max(F.when(F.col("cap") >= F.col("rate") * F.col("weight"), F.col("rate"))).over(every))
         .select("source", "source_size", F.least("cap", F.coalesce(F.col("rate") * F.col("weight"), F.col("cap"))).alias("target"))
     )
 

@@ -51,3 +51,12 @@ def test_empty_tables_and_texts(spark):
     assert mixing.plan_mix(empty(spark)).count() == 0
     assert mixing.mix(empty(spark)).count() == 0
     assert [r["taken"] for r in mixing.plan_mix(frame(spark, [None, ""])).collect()] == [0, 0]
+
+
+def test_targets_of_many_sources(spark):
+    for sizes in ({f"s{k:02}": 1000 + 37 * k for k in range(20)}, {f"s{k:02}": 3**k for k in range(12)} | {None: 7}):
+        table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        got = {r["source"]: r["target"] for r in mixing.source_targets(table).collect()}
+        want = plain_targets(sizes)
+        assert all(abs(got[s] - want[s]) < 1e-6 * want[s] for s in sizes)
+        assert abs(sum(got.values()) - 1.5 * sum(sizes.values())) < 1
