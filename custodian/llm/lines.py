@@ -52,15 +52,18 @@ def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
     return own, probes
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs, modulo 8, three bits each."""
-    counts = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS)
-    return sum(((c % 8) * (1 << 3 * k) for k, c in enumerate(counts)), F.lit(0))
+def _profile(line: Column) -> Column:
+    """The length modulo 4 in the lowest two bits, then how often each of ``LETTERS`` occurs, modulo 8, in three bits each."""
+    packed = F.length(line) % 4
+    for k, letter in enumerate(LETTERS):
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(count % 8, 2 + 3 * k))
+    return packed
 
 
 def _can_be_close(one: Column, two: Column) -> Column:
     """Whether letter counts allow ``MAX_EDITS`` edits; each edit changes two counts by one at most."""
-    gaps = (F.shiftright(one, 3 * k) - F.shiftright(two, 3 * k) for k in range(len(LETTERS)))
+    gaps = (F.shiftright(one, 2 + 3 * k) - F.shiftright(two, 2 + 3 * k) for k in range(len(LETTERS)))
     return sum((F.least(g.bitwiseAND(7), (-g).bitwiseAND(7)) for g in gaps), F.lit(0)) <= 2 * MAX_EDITS
 
 
@@ -73,16 +76,18 @@ def line_table(docs: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame) -> DataFrame:
     """Hashes ``h`` of lines that are within ``MAX_EDITS`` edits of another line which occurs earlier."""
     # One value holds all that is needed of a line's first occurrence, so its text is shuffled once.
-    first = F.min(F.struct("doc_id", "line_no", "letters", "line")).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "profile", "line")).alias("first")
     distinct = (
-        lines.where(F.length("line") >= MIN_LENGTH).withColumn("letters", _letter_counts(F.col("line")))
+        lines.where(F.length("line") >= MIN_LENGTH).withColumn("profile", _profile(F.col("line")))
         .groupBy("h").agg(first)
-        .select("h", "first.line", "first.letters", F.struct("first.doc_id", "first.line_no").alias("place"))
+        .select("h", "first.line", "first.profile", F.struct("first.doc_id", "first.line_no").alias("place"))
     )
     own, probes = _keys(F.col("line"), F.length("line"))
-    index = distinct.select("h", "letters", F.explode(F.array(*own)).alias("key"))
-    asked = distinct.select(F.col("h").alias("other"), F.col("letters").alias("other_letters"), F.explode(F.array(*probes)).alias("key"))
-    met = index.join(asked, "key").where((F.col("h") != F.col("other")) & _can_be_close(F.col("letters"), F.col("other_letters")))
+    index = distinct.select("h", "profile", F.explode(F.array(*own)).alias("key"))
+    asked = distinct.select(F.col("h").alias("other"), F.col("profile").alias("other_profile"), F.explode(F.array(*probes)).alias("key"))
+    # The longer of two lines finds the shorter one; equally long lines find each other, and one way is enough.
+    one_way = (F.col("profile").bitwiseXOR(F.col("other_profile")).bitwiseAND(3) != 0) | (F.col("h") < F.col("other"))
+    met = index.join(asked, "key").where(one_way & _can_be_close(F.col("profile"), F.col("other_profile")))
     pairs = met.select(F.least("h", "other").alias("h"), F.greatest("h", "other").alias("other")).distinct()
     one = distinct.select("h", "line", "place")
     two = distinct.select(F.col("h").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
