@@ -35,7 +35,8 @@ _SIGN = re.compile(r"(?<![=!<>:+*/-])(?::=|=>|=(?!=)|:(?![:/]))")
 #: Read backwards from the sign: blanks, closing quotes or brackets, then the name.
 _NAME_BACK = re.compile(r"""[ \t]*["'\]]{0,2}([\w$.-]{1,80})""")
 _QUOTED = re.compile(r"""[ \t]*[rbuf]?("(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`]*`)""")
-_BARE = re.compile(r"""[ \t]*(?:\$\{?)?([^\s"'`,;(){}\[\]+]+)\}?""")
+#: One character more than the longest value tells that a word is too long without reading all of it.
+_BARE = re.compile(r"""[ \t]*(?:\$\{?)?([^\s"'`,;(){}\[\]+]{1,4097})\}?""")
 _PLUS = re.compile(r"[ \t]*\+")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -75,14 +76,16 @@ def literal_score(text: str) -> float:
 def _value(text: str, at: int, known: dict[str, Literal]) -> Literal | None:
     """The literals joined by plus signs from ``at`` on, looking up names that were given one before."""
     pieces: list[Literal] = []
-    while True:
+    length = 0
+    while length <= MAX_LENGTH:
         if found := _QUOTED.match(text, at):
             pieces.append(Literal(found[1][1:-1], ((found.start(1) + 1, found.end(1) - 1),)))
         elif found := _BARE.match(text, at):
-            word = found[1].rstrip(".:")
+            word = found[1].rstrip(".:") if len(found[1]) <= MAX_LENGTH else found[1]
             pieces.append(known.get(word) or Literal(word, ((found.start(1), found.start(1) + len(word)),)))
         else:
             break
+        length += len(pieces[-1].text)
         more = _PLUS.match(text, found.end())
         if not more:
             break
