@@ -61,25 +61,36 @@ def _strip_fraction_zeros(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
+def _shortest(x: Column) -> Column:
+    """The fewest digits that read back as ``x``, such as ``1.5e-07``.
+
+    Java's own text of a double can have more digits than it needs.  Rounding it
+    again may go the wrong way at a half, so each text is also tried cut by a digit.
+    From 1e17 on, where two texts of this length read back as ``x``, it can be the
+    one that lies a little further from it.
+    """
+    formats = F.array(*(F.lit(f"%.{places}e") for places in range(17)))
+    texts = F.transform(formats, lambda pattern: F.call_function("format_string", pattern, x))
+    tried = F.flatten(F.transform(texts, lambda text: F.array(F.regexp_replace(text, r"\.?[0-9]e", "e"), text)))
+    return F.get(F.filter(tried, lambda text: text.try_cast("double") == x), 0)
+
+
 def js_number_text(x: Column) -> Column:
     """``String(x)`` for a double: shortest round-trip digits in JavaScript's layout.
 
     Values with at most 6 decimals below 1e15 (prices, quantities) take an
-    exact decimal path.  Others take their digits from Java's representation
-    of the double (which for a few rare doubles carries one digit more than
-    the shortest), laid out as ECMAScript Number::toString does: plain digits
-    from 1e-6 up to 1e21, exponent form (``1e+21``, ``1.5e-7``) beyond.  Casting
-    a double to a decimal keeps exactly those digits, so the plain layout is a
-    decimal cast with the trailing zeros stripped.  NaN and the infinities give
-    ``NaN``, ``Infinity`` and ``-Infinity``.
+    exact decimal path.  Others are printed with more and more digits until the
+    text reads back as the same double, and laid out as ECMAScript
+    Number::toString does: plain digits from 1e-6 up to 1e21, exponent form
+    (``1e+21``, ``1.5e-7``) beyond.  NaN and the infinities give ``NaN``,
+    ``Infinity`` and ``-Infinity``.
     """
     short, exact = _decimal_text(x)
     size = F.abs(x)
-    java = x.cast("string")
-    mantissa = F.regexp_replace(F.regexp_replace(java, r"\.0+E", "E"), r"(\.[0-9]*?)0+E", "$1E")
-    exponent_form = F.regexp_replace(F.regexp_replace(mantissa, "E-", "e-"), "E([0-9])", "e+$1")
-    plain_big = _strip_fraction_zeros(x.try_cast("decimal(38,17)").cast("string"))
-    plain_small = _strip_fraction_zeros(x.try_cast("decimal(38,24)").cast("string"))
+    digits = _shortest(x)
+    exponent_form = F.regexp_replace(digits, "e([+-])0+", "e$1")
+    plain_big = _strip_fraction_zeros(digits.try_cast("decimal(38,17)").cast("string"))
+    plain_small = _strip_fraction_zeros(digits.try_cast("decimal(38,24)").cast("string"))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))

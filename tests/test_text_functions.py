@@ -13,15 +13,17 @@ from tests.jsref import to_fixed2
 def _values():
     rng = random.Random(3)
     vals = [0.0, -0.0, 1.0, 900.0, 12345678.5, 0.1, 0.30000000000000004, 1e21, 1e-7, 1.5e-7, 1e-6, 123456789012345680000.0,
-            2.5, -2.0, 1.005, 2.675, 0.125, -0.125, 1234.5, 99.99, 5e-324, 1.7976931348623157e308, 1e20, 0.000001234]
-    for _ in range(3000):
-        kind = rng.randrange(4)
+            2.5, -2.0, 1.005, 2.675, 0.125, -0.125, 1234.5, 99.99, 5e-324, 1.7976931348623157e308, 1e20, 0.000001234, 2e23]
+    for _ in range(8000):
+        kind = rng.randrange(5)
         if kind == 0:
             vals.append(round(rng.uniform(-1000, 1000), rng.randrange(0, 7)))
         elif kind == 1:
             vals.append(rng.uniform(-1e6, 1e6))
         elif kind == 2:
             vals.append(rng.randrange(-10**6, 10**6) / 8)
+        elif kind == 3:
+            vals.append(10 ** rng.uniform(-307, 308))
         else:
             vals.append(10 ** rng.uniform(-12, 25) * rng.choice((1, -1)))
     return vals
@@ -32,16 +34,12 @@ def test_number_text_matches_javascript_layout(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(js_number_text(F.col("x"))).collect()]
     bad = [(v, g, ref_text(v)) for v, g in zip(vals, got) if g != ref_text(v)]
-    exact_domain = [b for b in bad if 1e-6 <= abs(b[0]) < 1e15 and round(b[0], 6) == b[0]]
-    assert exact_domain == []
-    # Outside that domain, Java's digit printing is one digit long for a few rare doubles.
-    assert len(bad) <= len(vals) // 50, bad[:10]
-    assert all(float(g) == v for v, g, _ in bad)
+    assert [b for b in bad if abs(b[0]) < 1e17] == []
+    assert all(float(g) == v and len(g) == len(want) for v, g, want in bad) and len(bad) <= len(vals) // 1000, bad
 
 
 def test_money_text_rounds_exact_binary_half_away(spark):
-    # Money amounts: below 1e12, where a double still carries cent digits exactly enough.
-    vals = [v for v in _values() if abs(v) < 1e12]
+    vals = [v for v in _values() if abs(v) < 1e21] + [1234567890123456.75, -4398046511104.995, 2.0**40, 999999999999999.9]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(money_text(F.col("x"))).collect()]
     assert [(v, g) for v, g in zip(vals, got) if g != to_fixed2(v)] == []
