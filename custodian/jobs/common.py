@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.session import scratch_path
 
+#: Length of the stretch of a ledger's ``seq`` values that one task writes.
+SEQS_PER_FILE = 2_000_000
+
 
 def output_root(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` when given, else a fresh folder under the checkpoint root."""
@@ -13,9 +17,15 @@ def output_root(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "ledger", mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as parquet (partitioned by ``partition_by``) and return it read back."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as parquet (partitioned by ``partition_by``) and return it read back.
+
+    Rows of a partition are brought together first, so it has few files; a large
+    ledger is split by ``seq`` and still written by many tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        stretch = [F.floor(F.col("seq") / SEQS_PER_FILE)] if "seq" in df.columns else []
+        writer = df.repartition(partition_by, *stretch).write.mode(mode).partitionBy(partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
