@@ -116,7 +116,7 @@ def _write_reports(manifest: DataFrame, path: str) -> DataFrame:
     spark = manifest.sparkSession
     rows = batches.report_rows(manifest)
     # Dynamic overwrite: writing a batch again replaces only that batch's report.
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(path)
+    rows.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(path)
     return spark.read.schema(rows.schema).json(path).select(*rows.columns)
 
 
@@ -146,6 +146,12 @@ def scan_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.scan_lookup(resolved, board)
 
 
+def scanned_hash_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copied, stale and forged labels: each scanned hash against its label, the catalog and the ledgers."""
+    registry = ledger_state(spark, data_dir).registry
+    return scans.scanned_hash_check(_read(spark, data_dir, "label_scans"), _catalog(spark, data_dir), registry)
+
+
 def known_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids known to the catalog or named by a clean item write in any ledger."""
     calls = clean_item_writes(read_table(spark, data_dir, "ledger_calls")).select("item_id")
