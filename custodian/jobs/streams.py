@@ -2,57 +2,48 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custodian.jobs.common import output_root
 from custodian.session import prepare
-from custodian.sources.calls import clean_calls
-from custodian.sources.schemas import LEDGER_CALLS
 from custodian.streaming import ledger as upkeep
-from custodian.streaming.runner import drain, table_stream
+from custodian.streaming.batchlogs import keep_up, read_log
+from custodian.streaming.runner import table_stream
 
 
 def _run_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     prepare(spark)
     root = output_root(spark, out_dir, "ledger-stream")
-    raw = table_stream(spark, data_dir, "ledger_calls")
-    distinct = raw.withColumn("ledger", F.lower("ledger")).dropDuplicates(["ledger", "seq"])
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        upkeep.process_batch(spark, root, batch, batch_id)
-
-    drain(distinct, f"{root}/_checkpoint", batch_fn=judge)
+    keep_up(spark, root, table_stream(spark, data_dir, "ledger_calls"), partial(upkeep.process_batch, spark, root))
     return root
 
 
 def maintain_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Outcome of every distinct clean call after the stream is drained: accepted, rejected or late."""
     root = _run_upkeep(spark, data_dir, out_dir)
-    return upkeep.read_log(spark, root, "outcomes").select("ledger", "seq", "outcome", "error")
+    return read_log(spark, root, "outcomes").select("ledger", "seq", "outcome", "error")
 
 
 def status_updates_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly status-update traffic from the call stream, too-late calls dropped."""
+    """Hourly status-update traffic from the call stream, too-late calls dropped.
+
+    An hour is written as soon as the watermark has passed it, the last ones when the input is drained.
+    """
     prepare(spark)
     root = output_root(spark, out_dir, "hourly")
-    stream = table_stream(spark, data_dir, "ledger_calls")
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*LEDGER_CALLS.fieldNames()).write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
-
-    drain(stream, f"{root}/_checkpoint", batch_fn=land)
-    landed = spark.read.schema(LEDGER_CALLS).parquet(f"{root}/arrivals")
-    return upkeep.hourly_status_traffic(clean_calls(landed))
+    keep_up(spark, root, table_stream(spark, data_dir, "ledger_calls"), partial(upkeep.count_hours, spark, root))
+    return read_log(spark, root, "closed_hours").select("window_start", "status", "calls", "items")
 
 
 def rejection_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Senders rejected at least ten times within a sliding hour of the call stream."""
     root = _run_upkeep(spark, data_dir, out_dir)
-    return upkeep.rejection_bursts(upkeep.read_log(spark, root, "timed_outcomes"))
+    return upkeep.rejection_bursts(read_log(spark, root, "timed_outcomes"))
 
 
 def item_activity_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Activity sessions of every item's accepted updates from the call stream."""
     root = _run_upkeep(spark, data_dir, out_dir)
-    return upkeep.activity_sessions(upkeep.read_log(spark, root, "updates"))
+    return upkeep.activity_sessions(read_log(spark, root, "updates"))

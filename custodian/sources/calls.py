@@ -85,12 +85,6 @@ def classified_calls(raw: DataFrame) -> DataFrame:
     return calls.withColumn("reason", problem(calls))
 
 
-def classified_calls_of_distinct(rows: DataFrame) -> DataFrame:
-    """Like ``classified_calls`` for rows already distinct on ``(ledger, seq)``."""
-    calls = normalized(rows)
-    return calls.withColumn("reason", problem(calls))
-
-
 def clean_calls(raw: DataFrame) -> DataFrame:
     """The clean call table: one row per well-formed ``(ledger, seq)``."""
     return classified_calls(raw).filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)

@@ -1,11 +1,18 @@
 """Streams end with the same result as the batch jobs, and restarts add nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from custodian.jobs import ledger, logs, streams
+from custodian.sources.schemas import LEDGER_CALLS
+from custodian.streaming import ledger as upkeep
+from custodian.streaming.batchlogs import read_log
 
 
 def _rows(df, cols):
@@ -43,8 +50,6 @@ def test_watch_updates_matches_decoded_logs(spark, tiny_dir):
 
 
 def test_ledger_stream_in_many_micro_batches_equals_one(spark, tmp_path_factory):
-    import pyarrow.parquet as pq
-
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "ledger_calls.parquet")
     table = pq.read_table(src)
     split = str(tmp_path_factory.mktemp("split"))
@@ -76,3 +81,60 @@ def test_ledger_stream_outcomes_equal_batch_replay(spark, tiny_dir):
     )
     cols = ["ledger", "seq", "outcome", "error"]
     assert _rows(streamed.filter("outcome != 'late'"), cols) == _rows(want, cols)
+
+
+OWNER, WORKER = "0x" + "a1" * 20, "0x" + "b2" * 20
+START = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def _call(seq, minute, arrived, method="updateItem", **values):
+    """A made-up call of one ledger, ``minute`` and ``arrived`` counted from ``START``."""
+    row = dict.fromkeys(LEDGER_CALLS.fieldNames())
+    row |= {"ledger": "0x" + "c3" * 20, "seq": seq, "method": method, "sender": OWNER}
+    row |= {"ts": START + dt.timedelta(minutes=minute), "ingested_at": START + dt.timedelta(minutes=arrived)}
+    if method == "updateItem":
+        row |= {"item_id": "crate", "status": 1, "note": f"note {seq}"}
+    return row | values
+
+
+def _land(folder, number, calls):
+    """Add one file to the made-up call log; every file is a micro-batch."""
+    os.makedirs(f"{folder}/ledger_calls.parquet", exist_ok=True)
+    path = f"{folder}/ledger_calls.parquet/part-{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(calls, to_arrow_schema(LEDGER_CALLS)), path)
+    os.utime(path, (1_700_000_000 + number,) * 2)
+
+
+def test_calls_that_arrive_together_may_fall_into_different_batches(spark, tmp_path):
+    calls = [
+        _call(0, 0, 0, "deploy"),
+        _call(1, 1, 1, "setAuthorized", target=WORKER, allowed=True),
+        _call(3, 3, 5, sender=WORKER, status=3),
+        _call(2, 2, 5, sender=WORKER, status=2),
+        _call(3, 3, 6, sender=WORKER, status=3),
+        _call(5, 5, 7, "transferOwnership", target=WORKER),
+        _call(4, 4, 8),
+    ]
+    want = [(0, "accepted"), (1, "accepted"), (2, "accepted"), (3, "accepted"), (4, "late"), (5, "accepted")]
+    data, out = str(tmp_path / "calls"), str(tmp_path / "out")
+    for number, part in enumerate((calls[:3], calls[3:])):
+        _land(data, number, part)
+        found = streams.maintain_ledger_stream(spark, data, out)
+    assert _rows(found, ["seq", "outcome"]) == want
+    assert _rows(upkeep.latest_status_table(spark, out), ["item_id", "status", "note"]) == [("crate", 3, "note 3")]
+    owners = _rows(upkeep.owner_intervals(spark, out), ["from_seq", "to_seq", "owner"])
+    assert owners == [(0, 5, OWNER), (5, None, WORKER)]
+
+
+def test_hours_are_written_as_soon_as_they_close(spark, tmp_path):
+    data, out = str(tmp_path / "calls"), str(tmp_path / "out")
+    _land(data, 0, [_call(1, 10, 10), _call(2, 20, 20), _call(3, 185, 185), _call(4, 190, 190)])
+    _land(data, 1, [_call(2, 20, 191), _call(5, 30, 192), _call(6, 100, 193), _call(7, 200, 194)])
+    first = streams.status_updates_per_hour(spark, data, out)
+    hours = [(START + dt.timedelta(hours=h)).replace(tzinfo=None) for h in (0, 1, 3)]
+    assert _rows(first, ["window_start", "calls", "items"]) == [(hours[0], 2, 1), (hours[1], 1, 1), (hours[2], 3, 1)]
+    early = read_log(spark, out, "closed_hours").filter("batch = 0")
+    assert _rows(early, ["window_start", "calls"]) == [(hours[0], 2)]
+    _land(data, 2, [_call(8, 210, 210)])
+    more = streams.status_updates_per_hour(spark, data, out)
+    assert _rows(more, ["window_start", "calls", "items"]) == [(hours[0], 2, 1), (hours[1], 1, 1), (hours[2], 4, 1)]
