@@ -1,10 +1,9 @@
 """Documents that contain test items of a benchmark, also edited or paraphrased ones.
 
-Short word n-grams of the test items that are rare in the corpus are the seeds:
-of any few neighbouring n-grams of an item the rarest is one, so every stretch of
-an item can be found.  Where a document holds a seed, the passage around it is
-aligned with the item by Smith-Waterman, and the share of the item that the best
-alignment recovers is its score.
+Every short word n-gram of a test item is a seed, so a copy is found wherever its
+edits leave a few neighbouring words unchanged.  Where a document holds a seed, the
+passage around it is aligned with the item by Smith-Waterman, and the share of the
+item that the best alignment recovers is its score.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from custodian.llm.common import documents, keyed_text
 from custodian.sources.tables import table_path
 
 SEED_WORDS = 3
-SEED_SPAN = 3
 MIN_SCORE = 0.5
 
 #: Points for an equal word, and what another word or a gap costs.
@@ -48,9 +46,6 @@ class Items(NamedTuple):
     gram_item: np.ndarray
     gram_at: np.ndarray
 
-    def only(self, kept: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.grams[kept], self.gram_item[kept], self.gram_at[kept])
-
 
 def _words(block: ta.Block) -> ta.Words:
     return ta.words(block, ta.NOT_ALPHANUMERIC)
@@ -83,36 +78,6 @@ def _hits(found: ta.Words, table: np.ndarray, grams: np.ndarray) -> tuple[np.nda
     return at[there], low[there], high[there]
 
 
-def pick_seeds(texts: DataFrame, items: Items) -> Items:
-    """Keep of any ``SEED_SPAN`` neighbouring n-grams of an item the one that is rarest in all documents."""
-    distinct = np.unique(items.grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _lookup(distinct), np.zeros(len(distinct), np.int64)
-        for batch in batches:
-            for block in ta.blocks(batch.column(1)):
-                total += np.bincount(_hits(_words(block), table, distinct)[1], minlength=len(distinct))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    # One row for each n-gram of these items at most.
-    counted = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(len(distinct), np.int64)
-    total[counted.column("gram").to_numpy()] = counted.column("n").to_numpy()
-    rank = np.empty(len(distinct), np.int64)
-    rank[np.lexsort((distinct, total))] = np.arange(len(distinct))
-    order = np.lexsort((items.gram_at, items.gram_item))
-    ranks, item = rank[np.searchsorted(distinct, items.grams[order])], items.gram_item[order]
-    kept = np.zeros(len(order), bool)
-    sizes = np.bincount(item, minlength=len(items.ids)) if len(item) else np.zeros(0, np.int64)
-    for start, size in zip(np.cumsum(sizes) - sizes, sizes):
-        span = min(SEED_SPAN, size)
-        if span:
-            near = np.lib.stride_tricks.sliding_window_view(ranks[start : start + size], span)
-            kept[start + np.arange(len(near)) + near.argmin(axis=1)] = True
-    return items.only(np.sort(order[kept]))
-
-
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Best local alignment score of each passage with its item; rows are padded with 1 and 0."""
     steps = np.arange(passages.shape[1] + 1, dtype=np.int32) * GAP
@@ -168,8 +133,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` where at least ``MIN_SCORE`` of a test item is found in a document.
 
     ``benchmark`` has ``item_id`` and ``text``.  Words are compared without case and
-    punctuation.  Rows without an id and items of fewer than ``SEED_WORDS`` words
-    are never reported.
+    punctuation.  Rows without an id, items of fewer than ``SEED_WORDS`` words and
+    copies without as many unchanged words in a row are never reported.
     """
     texts = keyed_text(docs).where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
     tests = benchmark.select(F.col("item_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text")).where("item_id IS NOT NULL AND text IS NOT NULL")
@@ -180,7 +145,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not part.num_rows:
             return None
         part = part.sort_by([("item_id", "ascending"), ("text", "ascending")]).combine_chunks()
-        seeds = pick_seeds(texts, index_items(part.column("item_id").to_numpy(), part.column("text").chunk(0)))
+        seeds = index_items(part.column("item_id").to_numpy(), part.column("text").chunk(0))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = _lookup(seeds.grams)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from custodian.llm import contamination
-from tests.llm.rows import empty, frame, prose, without_id
+from tests.llm.rows import WORDS, empty, frame, prose, without_id
 
 
 def plain_alignment(a, b):
@@ -49,6 +49,21 @@ def test_whole_edited_and_partial_copies_are_found(spark, monkeypatch):
         assert all(0.5 <= r["score"] <= 1 for r in found)
 
 
+def test_copies_with_every_fourth_or_fifth_word_replaced_are_found(spark):
+    items = [prose(2000 + k, 30 + k, vocabulary=3000) for k in range(12)]
+    texts = []
+    for k, item in enumerate(items):
+        for step in (4, 5):
+            words = WORDS.findall(item)
+            words[step - 1 :: step] = [f"other{k}n{i}" for i in range(len(words[step - 1 :: step]))]
+            texts.append(f"{prose(k, 80)} {' '.join(words)} {prose(k + 50, 40)}")
+    # Exact copies elsewhere must not hide the edited ones.
+    texts += items
+    found = contamination.contaminated(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    want = {(2 * k + i, k) for k in range(12) for i in range(2)} | {(24 + k, k) for k in range(12)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "some words of an item")], "item_id long, text string")
     assert contamination.contaminated(empty(spark), items).count() == 0
