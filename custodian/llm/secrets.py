@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,8 +35,13 @@ _SIGN = re.compile(r"(?<![=!<>:+*/-])(?::=|=>|=(?!=)|:(?![:/]))")
 #: Read backwards from the sign: blanks, closing quotes or brackets, then the name.
 _NAME_BACK = re.compile(r"""[ \t]*["'\]]{0,2}([\w$.-]{1,80})""")
 _QUOTED = re.compile(r"""[ \t]*[rbuf]?("(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`]*`)""")
-#: One character more than the longest value tells that a word is too long without reading all of it.
-_BARE = re.compile(r"""[ \t]*(?:\$\{?)?([^\s"'`,;(){}\[\]+]{1,4097})\}?""")
+_BARE_OPENS = re.compile(r"""[ \t]*(?:\$\{?)?(?=[^\s"'`,;(){}\[\]+])""")
+_BARE = re.compile(r"""[^\s"'`,;(){}\[\]+]+""")
+#: A private key in PEM form, also over several lines, in quotes or as a YAML block.
+_PEM_OPENS = re.compile("-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY")
+_PEM = re.compile(
+    r"""\s*[rbuf]?["'`]{0,3}(?:[|>][+-]?)?\s*(-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:(?!-----)[\s\S])*-----END [A-Z0-9 ]{1,60}-----)(?:\\n|\s)*["'`]{0,3}"""
+)
 _PLUS = re.compile(r"[ \t]*\+")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -45,18 +50,25 @@ NAME_WEIGHT = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 1.0, "credentials": 1.0,
     "token": 0.9, "apikey": 0.9, "bearer": 0.9, "auth": 0.8, "key": 0.7, "signature": 0.6, "private": 0.5, "access": 0.3,
 }
-MIN_LENGTH, MAX_LENGTH = 8, 4096
+MIN_LENGTH = 8
 MIN_SCORE = 0.5
 
-#: Values that stand in for a secret.
-_STAND_IN = re.compile(r"(?i)example|change.?me|placeholder|your.|dummy|^(.)\1*$|^x+|\*\*|^<|true|false|null|none")
+#: Values are as long as they are; their score comes from this many characters at their beginning.
+JUDGED = 4096
+
+#: Values that as a whole stand in for a secret.
+_STAND_IN = re.compile(
+    r"(?i)(.)\1*|[x\W_]+|<[^<>]*>|[^*]{0,4}\*{2,}[^*]{0,4}"
+    r"|(?:(?:change|me|please|placeholder|your|my|the|an?|example|sample|dummy|fake|test|insert|enter|here|value|string"
+    r"|api|auth|access|private|key|token|secret|password|passphrase|true|false|null|none|undefined)(?:[\W\d_]+|(?=[a-z])|$))+"
+)
 
 
 class Literal(NamedTuple):
-    """Text of a value and where its pieces were written."""
+    """The beginning of a value, and its place or the sources that it was joined from."""
 
     text: str
-    places: tuple[tuple[int, int], ...]
+    source: tuple
 
 
 def name_score(name: str) -> float:
@@ -64,53 +76,96 @@ def name_score(name: str) -> float:
     return max((NAME_WEIGHT.get(p.lower(), 0.0) for p in _PART.findall(name)), default=0.0)
 
 
+@lru_cache(1 << 10)
 def literal_score(text: str) -> float:
-    """Near 1 for long mixed values without blanks, 0 for short, plain or stand-in ones."""
-    if not MIN_LENGTH <= len(text) <= MAX_LENGTH or _STAND_IN.search(text) or re.search(r"\s", text):
+    """Near 1 for private keys and long mixed values without blanks, 0 for short, plain or stand-in ones."""
+    if _PEM_OPENS.search(text):
+        return 1.0
+    letters = "".join(set(text))
+    if len(text) < MIN_LENGTH or re.search(r"\s", letters) or _STAND_IN.fullmatch(text):
         return 0.0
-    entropy = -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
-    kinds = sum(bool(re.search(k, text)) for k in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
+    shares = [text.count(c) / len(text) for c in sorted(letters)]
+    entropy = -sum(p * math.log2(p) for p in shares)
+    kinds = sum(bool(re.search(k, letters)) for k in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
     return min(1.0, entropy / 3.5) * (0.4 if kinds < 2 else 1.0)
 
 
-def _value(text: str, at: int, known: dict[str, Literal]) -> Literal | None:
-    """The literals joined by plus signs from ``at`` on, looking up names that were given one before."""
-    pieces: list[Literal] = []
-    length = 0
-    while length <= MAX_LENGTH:
-        if found := _QUOTED.match(text, at):
-            pieces.append(Literal(found[1][1:-1], ((found.start(1) + 1, found.end(1) - 1),)))
-        elif found := _BARE.match(text, at):
-            word = found[1].rstrip(".:") if len(found[1]) <= MAX_LENGTH else found[1]
-            pieces.append(known.get(word) or Literal(word, ((found.start(1), found.start(1) + len(word)),)))
-        else:
-            break
-        length += len(pieces[-1].text)
-        more = _PLUS.match(text, found.end())
-        if not more:
-            break
-        at = more.end()
-    joined = "".join(p.text for p in pieces)
-    if not joined or len(joined) > MAX_LENGTH:
-        return None
-    return Literal(joined, tuple(dict.fromkeys(place for p in pieces for place in p.places if place[0] < place[1])))
+class _Values:
+    """Reads the values of one text and remembers the names that were given one."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.known: dict[str, Literal] = {}
+        self.run = (0, 0)
+        self.read_to = 0
+
+    def _piece(self, at: int) -> tuple[Literal, int] | None:
+        """A literal or a known name, and where it ends."""
+        if found := _PEM.match(self.text, at):
+            return self._literal(*found.span(1)), found.end()
+        if found := _QUOTED.match(self.text, at):
+            return self._literal(found.start(1) + 1, found.end(1) - 1), found.end()
+        if not (found := _BARE_OPENS.match(self.text, at)):
+            return None
+        start = found.end()
+        # All signs within one long word share its end, so it is looked for once.
+        if not self.run[0] <= start < self.run[1]:
+            self.run = _BARE.match(self.text, start).span()
+        end = after = self.run[1]
+        while end > start and self.text[end - 1] in ".:":
+            end -= 1
+        value = self.known.get(self.text[start:end]) if end - start <= 80 else None
+        return value or self._literal(start, end), after + self.text.startswith("}", after)
+
+    def _literal(self, start: int, end: int) -> Literal:
+        return Literal(self.text[start : min(end, start + JUDGED)], (start, end))
+
+    def value(self, at: int) -> Literal | None:
+        """The literals joined by plus signs from ``at`` on."""
+        # A sign inside a value that was read before does not read all of its rest again.
+        inside = at < self.read_to
+        text, sources = "", []
+        while not (inside and len(text) >= JUDGED) and (piece := self._piece(at)):
+            literal, at = piece
+            if literal.text:
+                text = text if len(text) >= JUDGED else (text + literal.text)[:JUDGED]
+                sources.append(literal.source)
+            more = _PLUS.match(self.text, at)
+            if not more:
+                break
+            at = more.end()
+        self.read_to = max(self.read_to, at)
+        return Literal(text, sources[0] if len(sources) == 1 else tuple(sources)) if text else None
 
 
 def named_literals(text: str) -> list[tuple[int, int, float]]:
     """Place and score of literals that reach a secret-sounding name."""
-    known: dict[str, Literal] = {}
-    best: dict[tuple[int, int], float] = {}
+    values = _Values(text)
+    reached: list[tuple[float, tuple]] = []
     for sign in _SIGN.finditer(text):
         name = _NAME_BACK.match(text[max(0, sign.start() - 90) : sign.start()][::-1])
-        value = _value(text, sign.end(), known) if name else None
+        value = values.value(sign.end()) if name else None
         if not value:
             continue
         target = name[1][::-1]
-        known[target] = value
+        values.known[target] = value
         weight = name_score(target)
         if weight and (score := weight * literal_score(value.text)) >= MIN_SCORE:
-            for place in value.places:
-                best[place] = max(score, best.get(place, 0.0))
+            reached.append((score, value.source))
+    # From the highest score down, so each source is followed once however often it was passed on.
+    best: dict[tuple[int, int], float] = {}
+    followed: set[int] = set()
+    for score, source in sorted(reached, key=lambda r: -r[0]):
+        rest = [source]
+        while rest:
+            source = rest.pop()
+            if id(source) in followed:
+                continue
+            followed.add(id(source))
+            if isinstance(source[0], int):
+                best.setdefault(source, score)
+            else:
+                rest.extend(source)
     return [(a, b, s) for (a, b), s in best.items()]
 
 
