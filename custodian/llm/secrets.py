@@ -50,6 +50,11 @@ NAME_WEIGHT = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 1.0, "credentials": 1.0,
     "token": 0.9, "apikey": 0.9, "bearer": 0.9, "auth": 0.8, "key": 0.7, "signature": 0.6, "private": 0.5, "access": 0.3,
 }
+#: Everyday words that begin or end like one of these.
+ORDINARY_WORDS = frozenset(
+    "author authors authored authority authorities authentic monkey monkeys donkey turkey hockey jockey whiskey keyboard keyboards keyword keywords"
+    " keynote keyframe keyframes keystroke secretary secretaries accessory accessories accessible tokenizer tokenizers tokenize tokenized".split()
+)
 MIN_LENGTH = 8
 MIN_SCORE = 0.5
 
@@ -72,8 +77,15 @@ class Literal(NamedTuple):
 
 
 def name_score(name: str) -> float:
-    """Strongest hint among the parts of a name such as ``dbPassword`` or ``AUTH_TOKEN``."""
-    return max((NAME_WEIGHT.get(p.lower(), 0.0) for p in _PART.findall(name)), default=0.0)
+    """Strongest hint among the parts of a name such as ``dbPassword``, ``AUTH_TOKEN`` or ``secretkeys``."""
+    return max((_part_score(p.lower()) for p in _PART.findall(name)), default=0.0)
+
+
+@lru_cache(1 << 16)
+def _part_score(part: str) -> float:
+    if part in ORDINARY_WORDS:
+        return 0.0
+    return max((w for word, w in NAME_WEIGHT.items() if part.startswith(word) or part.endswith((word, word + "s"))), default=0.0)
 
 
 @lru_cache(1 << 10)
