@@ -3,10 +3,11 @@
 Every letter has a random vector of ones and minus ones.  A letter trigram is
 bound by multiplying its letters' vectors, each rotated by its place; a text is
 the sum of its trigrams' vectors, and a language the sum of its texts.  The
-language with the largest cosine wins.  Sums and products are linear, so the
-cosine of every trigram with every language is worked out once and documents
-add these up; their own length is taken from their trigram counts, as bound
-random vectors are nearly orthogonal.
+language with the largest cosine wins.  Letters of all scripts get their vectors
+from a hash of their code point.  Sums and products are linear, so each task works
+out the cosine of a trigram with every language once and documents add these up;
+their own length is taken from their trigram counts, as bound random vectors are
+nearly orthogonal.
 """
 
 from __future__ import annotations
@@ -25,25 +26,27 @@ from custodian.llm.common import documents
 UNKNOWN = "und"
 DIMENSIONS = 4096
 
-#: Symbol 0 stands between words, 1 to 26 for a to z, the rest are shared by all other letters.
-SYMBOLS = 32
-TRIGRAMS = SYMBOLS**3
+#: A trigram is one number of three code points; 0 stands between words.
+POINT_BITS = 21
+_POINT = (1 << POINT_BITS) - 1
+
+#: Trigrams whose vectors are made at once, and whose cosines a task remembers.
+_AT_ONCE, _REMEMBERED = 1024, 1 << 20
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 
 
 @cache
 def _symbols() -> np.ndarray:
-    """The symbol of every code point."""
-    table = np.zeros(0x110000, np.uint8)
+    """The small letter of every code point, 0 for all that are not letters."""
+    table = np.zeros(0x110000, np.uint32)
     for point in range(0x110000):
         if (letter := chr(point)).isalpha():
-            low = ord(letter.lower()[0])
-            table[point] = low - 96 if 97 <= low <= 122 else 27 + low % (SYMBOLS - 27)
+            table[point] = ord(letter.lower()[0])
     return table
 
 
-def trigram_counts(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, trigram and count of all trigrams of a block, and which rows hold a letter."""
+def trigram_counts(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different trigrams of a block; row, place among these and count of each row's; which rows hold a letter."""
     points = np.frombuffer(block.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     ends = np.concatenate([[0], np.cumsum(~_CONTINUES[block.data])])[block.bounds]
     symbols = _symbols()[points]
@@ -57,76 +60,102 @@ def trigram_counts(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     stays = np.ones(len(symbols), bool)
     stays[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0) | (rows[1:] != rows[:-1])
     symbols, rows = symbols[stays].astype(np.int64), rows[stays]
-    grams = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-    keys, counts = np.unique((rows[:-2] * TRIGRAMS + grams)[rows[:-2] == rows[2:]], return_counts=True)
-    return keys // TRIGRAMS, keys % TRIGRAMS, counts, lettered
+    grams = (symbols[:-2] << 2 * POINT_BITS) | (symbols[1:-1] << POINT_BITS) | symbols[2:]
+    whole = rows[:-2] == rows[2:]
+    distinct, places = np.unique(grams[whole], return_inverse=True)
+    size = max(len(distinct), 1)
+    keys, counts = np.unique(rows[:-2][whole] * size + places, return_counts=True)
+    return distinct, keys // size, keys % size, counts, lettered
+
 
+def letter_vectors(points: np.ndarray) -> np.ndarray:
+    """Ones and minus ones for each code point, the same in every run."""
+    words = points.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS // 64) + np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64)
+    bits = np.unpackbits(ta.mix(ta.mix(words)).astype("<u8").view(np.uint8), axis=1)
+    return bits.astype(np.int8) * 2 - 1
 
-def _letters() -> np.ndarray:
-    return np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
 
+def trigram_vectors(grams: np.ndarray) -> np.ndarray:
+    """The bound vector of each trigram."""
+    parts = np.stack([grams >> 2 * POINT_BITS, (grams >> POINT_BITS) & _POINT, grams & _POINT])
+    points, at = np.unique(parts, return_inverse=True)
+    letters, at = letter_vectors(points), at.reshape(parts.shape)
+    bound = np.roll(letters, 2, axis=1)[at[0]]
+    bound *= np.roll(letters, 1, axis=1)[at[1]]
+    bound *= letters[at[2]]
+    return bound.astype(np.float32)
 
-def trigram_cosines(counts: np.ndarray) -> np.ndarray:
-    """Cosine of each trigram's vector with each language's; ``counts`` is languages by trigrams."""
-    letters = _letters()
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    shares = shares.reshape(len(counts), SYMBOLS, SYMBOLS, SYMBOLS)
-    languages = np.zeros((len(counts), DIMENSIONS), np.float32)
-    for a in range(SYMBOLS):
-        for b in range(SYMBOLS):
-            languages += (shares[:, a, b] @ letters) * (first[a] * second[b])
-    languages /= np.maximum(np.linalg.norm(languages, axis=1, keepdims=True), 1e-30) * np.sqrt(DIMENSIONS)
-    out = np.empty((SYMBOLS, SYMBOLS, SYMBOLS, len(counts)), np.float32)
-    for a in range(SYMBOLS):
-        for b in range(SYMBOLS):
-            out[a, b] = letters @ (languages * (first[a] * second[b])).T
-    return out.reshape(TRIGRAMS, len(counts))
+
+def trigram_cosines(grams: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Cosine of each trigram's vector (rows) with each language's (columns)."""
+    lengths = np.maximum(np.linalg.norm(languages, axis=1), 1e-30) * np.sqrt(DIMENSIONS)
+    scaled = (languages / lengths[:, None]).astype(np.float32).T
+    parts = [trigram_vectors(grams[k : k + _AT_ONCE]) @ scaled for k in range(0, len(grams), _AT_ONCE)]
+    return np.concatenate(parts) if parts else np.zeros((0, len(languages)), np.float32)
 
 
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages found in ``lang`` and their trigram cosines, from all rows of ``text`` and ``lang``."""
+    """Languages found in ``lang`` and their vectors, from all rows of ``text`` and ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = batch.column(1).dictionary_encode()
             codes = coded.indices.to_numpy()
-            total = np.zeros((len(coded.dictionary), TRIGRAMS), np.int64)
             for block in ta.blocks(batch.column(0)):
-                rows, grams, counts, _ = trigram_counts(block)
-                np.add.at(total, (codes[block.first_row + rows], grams), counts)
-            langs, grams = np.nonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [coded.dictionary.take(pa.array(langs)), pa.array(grams.astype(np.int32)), pa.array(total[langs, grams])],
-                ["lang", "gram", "n"],
-            )
+                distinct, rows, places, counts, _ = trigram_counts(block)
+                keys, at = np.unique(codes[block.first_row + rows].astype(np.int64) * max(len(distinct), 1) + places, return_inverse=True)
+                total = np.bincount(at, counts, len(keys)).astype(np.int64)
+                langs, grams = np.divmod(keys, max(len(distinct), 1))
+                yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(langs)), pa.array(distinct[grams]), pa.array(total)], ["lang", "gram", "n"])
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            coded = batch.column(0).dictionary_encode()
+            codes, grams, n = coded.indices.to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            for k in range(0, len(grams), _AT_ONCE):
+                part = slice(k, k + _AT_ONCE)
+                shares = np.where(codes[part] == np.arange(len(coded.dictionary))[:, None], n[part], 0).astype(np.float32)
+                for lang, vector in zip(coded.dictionary.to_pylist(), shares @ trigram_vectors(grams[part])):
+                    sums[lang] = sums.get(lang, 0.0) + vector.astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["lang", "vector"])
 
     counted = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
         .select(F.col("text").cast("string"), F.col("lang").cast("string"))
-        .mapInArrow(count, "lang string, gram int, n long")
+        .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .toPandas()
     )
-    names = sorted(counted["lang"].unique())
-    counts = np.zeros((len(names), TRIGRAMS))
-    counts[np.searchsorted(names, counted["lang"].to_numpy(dtype=object)) if names else [], counted["gram"]] = counted["n"]
-    return names, trigram_cosines(counts)
+    # One vector for each language and task.
+    found = counted.mapInArrow(bundle, "lang string, vector binary").collect()
+    names = sorted({r["lang"] for r in found})
+    languages = np.zeros((len(names), DIMENSIONS))
+    for r in found:
+        languages[names.index(r["lang"])] += np.frombuffer(r["vector"])
+    return names, languages
 
 
-def predictor(names: list[str], cosines: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def predictor(names: list[str], languages: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function from ``doc_id``, ``text`` to ``doc_id``, ``lang_pred``, ``score``."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = pa.array([*names, UNKNOWN])
+        known, table = np.zeros(0, np.int64), np.zeros((0, len(names)), np.float32)
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                rows, grams, counts, lettered = trigram_counts(block)
+                distinct, rows, places, counts, lettered = trigram_counts(block)
                 best = np.full(block.rows, len(names))
                 score = np.zeros(block.rows)
                 if names:
+                    if len(known) > _REMEMBERED:
+                        known, table = known[:0], table[:0]
+                    fresh = np.setdiff1d(distinct, known, assume_unique=True)
+                    if len(fresh):
+                        at = np.searchsorted(known, fresh)
+                        known, table = np.insert(known, at, fresh), np.insert(table, at, trigram_cosines(fresh, languages), axis=0)
+                    cosines = table[np.searchsorted(known, distinct)]
                     length = np.sqrt(np.bincount(rows, counts.astype(float) ** 2, block.rows))
-                    dots = np.stack([np.bincount(rows, counts * cosines[grams, k], block.rows) for k in range(len(names))], 1)
+                    dots = np.stack([np.bincount(rows, counts * cosines[places, k], block.rows) for k in range(len(names))], 1)
                     best = np.where(lettered, dots.argmax(axis=1), best)
                     score = np.where(lettered, np.clip(dots.max(axis=1) / np.maximum(length, 1), 0, 1), 0.0)
                 ids = batch.column(0).slice(block.first_row, block.rows)

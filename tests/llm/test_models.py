@@ -31,22 +31,29 @@ def test_language_without_labels_or_rows(spark):
     assert language.identify(frame(spark, ["ab"] * 9, ["xx"] * 9).union(without_id(spark, "ab"))).count() == 10
 
 
+def test_languages_in_scripts_of_their_own(spark):
+    # Invented languages; the letters of the first two are equal modulo 5, one by one.
+    letters = {"el": "αβγδεζηθικ", "xx": "".join(chr(ord(c) + 155) for c in "αβγδεζηθικ"), "han": "".join(map(chr, range(0x4E00, 0x4E0A)))}
+    rng = random.Random(4)
+    langs = [rng.choice(list(letters)) for _ in range(300)]
+    texts = [" ".join("".join(rng.choices(letters[lang], k=4)) for _ in range(4)) for lang in langs]
+    got = by_id(language.identify(frame(spark, texts, langs)))
+    assert [got[i]["lang_pred"] for i in range(300)] == langs
+
+
 def test_cosines_from_counts_match_explicit_vectors():
-    letters = language._letters()
     rng = np.random.default_rng(0)
-    counts = np.zeros((2, language.TRIGRAMS))
-    counts[:, rng.integers(0, language.TRIGRAMS, 200)] = rng.integers(1, 9, (2, 200))
+    points = rng.choice([0, *range(97, 123), 0x3B1, 0x436, 0x4E00], (200, 3))
+    counts = rng.integers(1, 9, (2, 200))
+    letters = {p: language.letter_vectors(np.array([p]))[0].astype(float) for p in np.unique(points)}
 
     def bundle(row):
-        total = np.zeros(language.DIMENSIONS)
-        for g in np.flatnonzero(row):
-            a, b, c = g // 1024, g // 32 % 32, g % 32
-            total += row[g] * np.roll(letters[a], 2) * np.roll(letters[b], 1) * letters[c]
-        return total
+        return sum(n * np.roll(letters[a], 2) * np.roll(letters[b], 1) * letters[c] for n, (a, b, c) in zip(row, points))
 
     one, other = map(bundle, counts)
     exact = one @ other / np.linalg.norm(one) / np.linalg.norm(other)
-    got = counts[0] @ language.trigram_cosines(counts)[:, 1] / np.sqrt((counts[0] ** 2).sum())
+    grams = (points[:, 0] << 42) | (points[:, 1] << 21) | points[:, 2]
+    got = counts[0] @ language.trigram_cosines(grams, other[None])[:, 0] / np.sqrt((counts[0] ** 2).sum())
     assert abs(exact - got) < 0.05
 
 
