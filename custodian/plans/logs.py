@@ -28,9 +28,7 @@ def _word(data, i: int):
 
 def _uint(word):
     """An ABI word as a number, when its value fits 63 bits (else null)."""
-    high = F.substring(word, 1, 48)
-    low = F.conv(F.substring(word, 49, 16), 16, 10).try_cast("decimal(20,0)")
-    return F.when(high.rlike("^0*$") & (low <= F.lit(2**63 - 1)), low.cast("bigint"))
+    return F.when(word.rlike("^0{48}[0-7]"), F.conv(F.substring(word, 49, 16), 16, 10).cast("bigint"))
 
 
 #: 9999-12-31 23:59:59 UTC in epoch seconds.
@@ -47,6 +45,8 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 
 def decode(logs: DataFrame) -> DataFrame:
     """Typed rows of already de-duplicated logs; ``error`` flags unknown or malformed ones."""
+    # Each word is read once here; every rule below compares the number.
+    logs = logs.select("*", *[_uint(_word(_c("data"), k)).alias(f"word_{k}") for k in (0, 1, 3)])
     topics, data = _c("topics"), _c("data")
     t0 = F.lower(F.get(topics, 0))
     t1, t2 = F.lower(F.get(topics, 1)), F.lower(F.get(topics, 2))
@@ -55,12 +55,12 @@ def decode(logs: DataFrame) -> DataFrame:
     two_topics = (F.size(topics) >= 3) & t1.rlike(_TOPIC) & t2.rlike(_TOPIC)
 
     # A length beyond the data, or a time beyond the year 9999, makes the log malformed.
-    n = F.when(_uint(_word(data, 3)) <= size / 2, _uint(_word(data, 3)))
-    updated_at, registered_at = (F.when(_uint(_word(data, k)) <= _LAST_SECOND, _uint(_word(data, k))) for k in (1, 0))
+    n = F.when(_c("word_3") <= size / 2, _c("word_3"))
+    updated_at, registered_at = (F.when(_c(f"word_{k}") <= _LAST_SECOND, _c(f"word_{k}")) for k in (1, 0))
     note_bytes = F.try_to_binary(F.substr(data, F.lit(3 + 4 * _WORD), n * 2), F.lit("hex"))
     note = note_bytes.cast("string")
     padded = 4 * _WORD + F.ceil(n / 32) * _WORD
-    upd_ok = two_topics & hexdata & (size >= 4 * _WORD) & n.isNotNull() & (size >= padded) & F.is_valid_utf8(note) & _uint(_word(data, 0)).isNotNull() & updated_at.isNotNull()
+    upd_ok = two_topics & hexdata & (size >= 4 * _WORD) & n.isNotNull() & (size >= padded) & F.is_valid_utf8(note) & _c("word_0").isNotNull() & updated_at.isNotNull()
     reg_ok = two_topics & hexdata & (size >= _WORD) & registered_at.isNotNull()
     own_ok = two_topics & hexdata
 
@@ -86,7 +86,7 @@ def decode(logs: DataFrame) -> DataFrame:
         F.when(is_upd | is_reg, t1).alias("item_topic"),
         F.when(is_reg, t2).alias("item_hash"),
         F.when(is_upd, word_address(t2)).alias("actor"),
-        F.when(is_upd, _uint(_word(data, 0)).try_cast("int")).alias("status"),
+        F.when(is_upd, _c("word_0").try_cast("int")).alias("status"),
         F.timestamp_seconds(ts_word).alias("ts"),
         F.when(is_upd, note).alias("note"),
         F.when(is_own, word_address(t1)).alias("previous_owner"),
