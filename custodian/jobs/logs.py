@@ -13,9 +13,10 @@ from custodian.plans import logs, lookups, deployments, scans
 from custodian.jobs.ledger import ledger_state
 from custodian.session import prepare
 
-from custodian.sources.tables import read_table
+from custodian.sources.tables import read_optional, read_table
 from custodian.streaming import logs as log_stream
-from custodian.streaming.runner import drain, table_stream
+from custodian.streaming import webhook
+from custodian.streaming.runner import table_stream
 
 _c = F.col
 BROADCAST_NETWORKS = 10_000
@@ -56,86 +57,92 @@ def update_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What all micro-batches wrote to a table, without their ids."""
+    return read_optional(spark, path, schema + ", batch bigint").drop("batch")
+
+
 def watch_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, ledgers: list[str] | None = None) -> DataFrame:
     """Follow ItemUpdated logs from the raw log stream (all ledgers unless named)."""
     prepare(spark)
     root = output_root(spark, out_dir, "watch")
-    stream = log_stream.item_updates(log_stream.decoded_stream(table_stream(spark, data_dir, "event_logs")), ledgers)
-    drain(stream, f"{root}/_checkpoint", sink=f"{root}/updates")
-    return spark.read.schema(stream.schema).parquet(f"{root}/updates")
 
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
 
-def notify_item_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Callable[[str], bool] | None = None
-) -> DataFrame:
-    """Notification payload of every ItemUpdated log, delivered by the stream below."""
-    return _notify(spark, data_dir, out_dir, sender).select("ledger", "seq", "payload")
+    log_stream.follow_updates(spark, root, table_stream(spark, data_dir, "event_logs"), write, ledgers)
+    return _read_batches(spark, f"{root}/updates", log_stream.WATCH_SCHEMA)
 
 
-def _notify(
+def deliver_notifications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Callable[[str], bool] | None = None
 ) -> DataFrame:
-    """Stream ItemUpdated logs into notifications: log each payload, post it when a
-    sender is configured, record every outcome keyed by ``(ledger, seq)``.
+    """Follow ItemUpdated logs, log the notification of each and post it once to the webhook.
 
-    Each micro-batch writes its rows under its own batch id with overwrite, so
-    a retried batch replaces its earlier attempt instead of adding to it.
+    The outcome is 'sent' or 'failed' as the receiver answers, and 'logged' without a
+    ``sender``.  A repeated task or batch, or a restart, posts nothing again
+    (see ``custodian.streaming.webhook``).
     """
     prepare(spark)
     root = output_root(spark, out_dir, "notify")
     digests = _digests(spark, data_dir).cache()
-    updates = log_stream.item_updates(log_stream.decoded_stream(table_stream(spark, data_dir, "event_logs")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        notes = log_stream.notification_payload(batch.join(digests, "item_topic", "left"))
-        notes.select("ledger", "seq", "payload").write.mode("overwrite").parquet(f"{root}/payload_log/batch={batch_id}")
-        outcomes = log_stream.deliver(notes, sender)
+    def notify(updates: DataFrame, batch_id: int) -> None:
+        notes = log_stream.notification_payload(updates.join(digests, "item_topic", "left")).select("ledger", "seq", "payload")
+        logged = f"{root}/payload_log/batch={batch_id}"
+        notes.write.mode("overwrite").parquet(logged)
+        notes = spark.read.schema(notes.schema).parquet(logged)
+        if sender is None:
+            outcomes = notes.withColumn("outcome", F.lit("logged"))
+        else:
+            outcomes = webhook.post_once(notes, sender, f"{root}/journal/{batch_id}")
         outcomes.write.mode("overwrite").parquet(f"{root}/deliveries/batch={batch_id}")
 
-    drain(updates, f"{root}/_checkpoint", batch_fn=handle)
-    return _deliveries(spark, f"{root}/deliveries")
+    log_stream.follow_updates(spark, root, table_stream(spark, data_dir, "event_logs"), notify)
+    digests.unpersist()
+    return _read_batches(spark, f"{root}/deliveries", "ledger string, seq bigint, payload string, outcome string")
 
 
-def _deliveries(spark: SparkSession, path: str) -> DataFrame:
-    schema = "ledger string, seq bigint, payload string, outcome string, batch bigint"
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema).drop("batch")
-    return rows.drop("batch")
+def notify_item_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """Notification payload of every ItemUpdated log, delivered as by ``deliver_notifications``."""
+    return deliver_notifications(spark, data_dir, out_dir, sender).select("ledger", "seq", "payload")
+
 
+def webhook_delivery_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, receiver: Callable[[str], bool] | None = None
+) -> DataFrame:
+    """Post every update notification once and tell which the receiver took, with the size of each body.
 
-def deliver_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          sender: Callable[[str], bool] | None = None) -> DataFrame:
-    """Every notification with its delivery outcome ('logged' without a webhook)."""
-    return _notify(spark, data_dir, out_dir, sender)
+    Without a ``receiver`` a stand-in answers, which refuses bodies of more than 1,024 bytes.
+    """
+    sender = receiver or webhook.size_limited_receiver()
+    return deliver_notifications(spark, data_dir, out_dir, sender).select(
+        "ledger", "seq", F.octet_length("payload").cast("long").alias("body_bytes"), "outcome"
+    )
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An upserted latest-status table per ``(ledger, item_topic)`` kept from the log stream.
+    """A latest-status table per ``(ledger, item_topic)`` kept from the log stream.
 
-    A streaming aggregation keeps, per item, the highest-``seq`` update and the
-    count; in update mode each micro-batch emits only the changed items, which
-    are written under the batch id.  The table's current row per item is the
-    one from the newest batch, so a late log never replaces a newer update.
+    Every micro-batch adds one row for each item it touches: the item's update with the
+    highest ``seq`` and the number of its updates.  The table merges these rows by
+    ``seq``, so a late log never replaces a newer update.
     """
     prepare(spark)
     root = output_root(spark, out_dir, "latest-status")
-    updates = log_stream.item_updates(log_stream.decoded_stream(table_stream(spark, data_dir, "event_logs")))
-    latest = updates.groupBy("ledger", "item_topic").agg(
-        F.max_by(F.struct("status", "actor", "note", "ts"), "seq").alias("last"), F.count(F.lit(1)).alias("updates")
-    )
+    newest = F.max_by(F.struct("status", "actor", "note", "ts", "seq"), "seq").alias("last")
+    keys = ("ledger", "item_topic")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "ledger", "item_topic", "last.status", "last.actor", "last.note", "last.ts", "updates"
-        ).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        changed = updates.groupBy(*keys).agg(newest, F.count(F.lit(1)).alias("updates"))
+        changed.select(*keys, "last.*", "updates").write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
 
-    drain(latest, f"{root}/_checkpoint", batch_fn=upsert, output_mode="update")
-    changes = spark.read.parquet(f"{root}/changes")
-    cols = ("status", "actor", "note", "ts", "updates")
-    newest = changes.groupBy("ledger", "item_topic").agg(F.max_by(F.struct(*cols), "batch").alias("r"))
-    return newest.select("ledger", "item_topic", *[_c("r." + c).alias(c) for c in cols])
+    log_stream.follow_updates(spark, root, table_stream(spark, data_dir, "event_logs"), merge)
+    schema = "ledger string, item_topic string, status int, actor string, note string, ts timestamp, seq bigint, updates bigint"
+    merged = _read_batches(spark, f"{root}/changes", schema).groupBy(*keys).agg(newest, F.sum("updates").alias("updates"))
+    return merged.select(*keys, "last.status", "last.actor", "last.note", "last.ts", "updates")
 
 
 # -- registration check across networks -----------------------------------------

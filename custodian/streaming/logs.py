@@ -1,40 +1,43 @@
 """Streams over the event log: watching updates, notifying, keeping latest status.
 
-Copies of a log (same ``(ledger, seq)``) are dropped with a streaming
-de-duplication; its state lives in the checkpoint's state store, so a restart
-still recognises logs seen before the stop.
+Every micro-batch writes its rows under its own id, so a repeated batch replaces them.
+Copies of a log (same ``(ledger, seq)``) that an earlier batch has seen are dropped;
+what was seen is kept as spans of numbers (``custodian.operators.spans``), so it stays
+small however long the stream runs.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-import urllib.request
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian import constants as K
 from custodian.functions.jsontext import js_string, json_object
-from custodian.plans.logs import decode
-
-try:
-    from pyspark import cloudpickle
-
-    # Ship this module's code with the delivery function so Python workers need no installed package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except ImportError:
-    pass
+from custodian.operators.spans import SPAN_SCHEMA, extended, outside
+from custodian.plans.logs import decode, distinct_logs
+from custodian.sources.tables import read_optional
+from custodian.streaming.runner import drain
 
 _c = F.col
 WATCH_COLUMNS = ("ledger", "seq", "item_topic", "actor", "status", "ts", "note")
+WATCH_SCHEMA = "ledger string, seq bigint, item_topic string, actor string, status int, ts timestamp, note string"
+
+
+def follow_updates(
+    spark: SparkSession, root: str, raw_logs: DataFrame, handle: Callable[[DataFrame, int], None], ledgers: list[str] | None = None
+) -> None:
+    """Run ``handle`` on the item updates of every micro-batch that no earlier batch held, until the input is drained."""
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        every = read_optional(spark, f"{root}/seen", SPAN_SCHEMA + ", batch bigint")
+        seen = every.filter(_c("batch") == batch_id - 1).drop("batch")
+        handle(item_updates(decode(outside(distinct_logs(batch), seen)), ledgers), batch_id)
+        keys = batch.select(F.lower("ledger").alias("ledger"), "seq")
+        extended(seen, keys).write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
 
-def decoded_stream(raw_logs: DataFrame) -> DataFrame:
-    """Streamed logs, first copy of each ``(ledger, seq)`` only, decoded."""
-    first = raw_logs.withColumn("ledger", F.lower("ledger")).dropDuplicates(["ledger", "seq"])
-    return decode(first)
+    drain(raw_logs, f"{root}/_checkpoint", batch_fn=take)
 
 
 def item_updates(decoded: DataFrame, ledgers: list[str] | None = None) -> DataFrame:
@@ -60,44 +63,6 @@ def notification_payload(updates: DataFrame) -> DataFrame:
     return updates.withColumn("payload", payload)
 
 
-def webhook_sender(url: str, timeout: float = 10.0) -> Callable[[str], bool]:
-    """A sender that POSTs a JSON payload to ``url``; True when the receiver accepts it."""
-
-    def send(payload: str) -> bool:
-        req = urllib.request.Request(url, data=payload.encode("utf-8"), headers={"Content-Type": "application/json"}, method="POST")
-        try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return 200 <= resp.status < 300
-        except Exception:
-            return False
-
-    return send
-
-
-def deliver(notes: DataFrame, sender: Callable[[str], bool] | None) -> DataFrame:
-    """Outcome per notification: 'logged' without a sender, else 'sent' or 'failed'.
-
-    Each payload is posted once from the executor that holds it; a failure is
-    recorded and delivery goes on.  ``(ledger, seq)`` stays on every outcome
-    row as the receiver's idempotency key.
-    """
-    if sender is None:
-        return notes.select("ledger", "seq", "payload", F.lit("logged").alias("outcome"))
-
-    def post(batches):
-        for pdf in batches:
-            outcomes = ["sent" if sender(p) else "failed" for p in pdf["payload"]]
-            yield pdf.assign(outcome=outcomes)
-
-    return notes.select("ledger", "seq", "payload").mapInPandas(post, "ledger string, seq bigint, payload string, outcome string")
-
-
-def payload_json(payload: str) -> dict:
-    """Parse a payload back, for receivers and tests."""
-    return json.loads(payload)
-
-
-
 def _decoded_sql() -> str:
     from custodian.plans.logs import DECODE_EVENT_LOGS_SQL
 
