@@ -20,10 +20,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "ledger", m
     """Write ``df`` as parquet (partitioned by ``partition_by``) and return it read back.
 
     Rows of a partition are brought together first, so it has few files; a large
-    ledger is split by ``seq`` and still written by many tasks.
+    ledger is split by its numbering and still written by many tasks.
     """
     if partition_by:
-        stretch = [F.floor(F.col("seq") / SEQS_PER_FILE)] if "seq" in df.columns else []
+        stretch = [F.floor(F.col(c) / SEQS_PER_FILE) for c in ("seq", "from_seq", "new_seq") if c in df.columns][:1]
         writer = df.repartition(partition_by, *stretch).write.mode(mode).partitionBy(partition_by)
     else:
         writer = df.write.mode(mode)

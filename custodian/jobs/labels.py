@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from custodian import constants as K
 from custodian.jobs.common import output_root, write_table
 from custodian.jobs.ledger import ledger_state
-from custodian.plans import batches, catalog, deployments, labels, lookups, scans
+from custodian.plans import batches, catalog, deployments, identities, labels, lookups, scans
 from custodian.session import prepare
 from custodian.sources.calls import clean_item_writes
 from custodian.sources.schemas import CATALOG_ITEMS
@@ -85,6 +85,16 @@ def catalog_fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_fingerprint_audit(_read(spark, data_dir, "catalog_items"))
 
 
+def item_passports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything known about each item id, written as JSON with one record per item."""
+    state = ledger_state(spark, data_dir, share=True)
+    current = catalog.catalog_current_records(_read(spark, data_dir, "catalog_items"))
+    passports = identities.item_passports(current, state.registry, state.accepted_updates)
+    path, times = output_root(spark, out_dir, "passports"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    passports.write.mode("overwrite").option("timestampFormat", times).option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(passports.schema).option("timestampFormat", times).json(path)
+
+
 def catalog_registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     state = ledger_state(spark, data_dir)
     return catalog.catalog_registry_reconciliation(_read(spark, data_dir, "catalog_items"), state.registry, state.accepted_updates)

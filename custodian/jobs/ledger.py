@@ -17,7 +17,7 @@ from custodian.functions.keccak import keccak256
 from custodian.functions.jsontext import json_object, js_string
 from custodian.jobs.common import output_root, write_table
 from custodian.operators.ledger import LedgerState
-from custodian.plans import custody, ledger_reports, lookups
+from custodian.plans import custody, identities, ledger_reports, lookups, migration, trust
 from custodian.session import prepare
 from custodian.sources import calls as call_source
 from custodian.sources.tables import read_table
@@ -118,6 +118,12 @@ def rejected_calls(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_table(ledger_state(spark, data_dir, share=True).rejections, output_root(spark, out_dir, "rejections"))
 
 
+def ledger_migration_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The calls that recreate each ledger's present state in a new, empty ledger."""
+    state = ledger_state(spark, data_dir, share=True)
+    return write_table(migration.migration_calls(state), output_root(spark, out_dir, "migration"))
+
+
 # -- item questions ---------------------------------------------------------
 
 def item_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +202,17 @@ def grant_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_reports.grant_churn(s.grants, s.owners)
 
 
+def key_compromise_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a stolen key would put in doubt: the accepted item writes that rest on each address."""
+    return trust.key_compromise_impact(ledger_state(spark, data_dir, share=True))
+
+
+def split_item_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose history is split because their id was typed in different ways."""
+    s = ledger_state(spark, data_dir, share=True)
+    return identities.split_item_identities(s.registry, s.accepted_updates)
+
+
 # -- custody analytics --------------------------------------------------------
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,28 @@ LABEL_SCANS = T.StructType(
     ]
 )
 
+SHIPMENTS = T.StructType(
+    [
+        T.StructField("shipment_id", T.LongType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("dispatch_place", T.StringType()),
+        T.StructField("delivery_place", T.StringType()),
+        T.StructField("distance_km", T.IntegerType()),
+        T.StructField("quantity", T.IntegerType()),
+    ]
+)
+
+SHIPMENT_UPDATES = T.StructType(
+    [
+        T.StructField("shipment_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("actor", T.StringType()),
+        T.StructField("place", T.StringType()),
+    ]
+)
+
 TABLES = {
     "ledger_calls": LEDGER_CALLS,
     "event_logs": EVENT_LOGS,
@@ -118,6 +140,8 @@ TABLES = {
     "batch_lines": BATCH_LINES,
     "upload_receipts": UPLOAD_RECEIPTS,
     "label_scans": LABEL_SCANS,
+    "shipments": SHIPMENTS,
+    "shipment_updates": SHIPMENT_UPDATES,
 }
 
 # Columns of the clean call table that the ledger operators consume.
