@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TYPED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z"
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
@@ -26,3 +27,12 @@ def parse_iso(text: Column) -> Column:
         F.when(text.rlike(_DATE_ONLY), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
         .when(text.rlike(_DATE_TIME), F.try_to_timestamp(trimmed_z, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]")))
     )
+
+
+def typed_time(text: Column) -> Column:
+    """A time as people type it to a timestamp: a date alone (UTC midnight), or date and time
+    parted by ``T`` or a blank, with optional seconds, fraction, and ``Z`` or an offset.
+    Anything else, impossible dates included, is null."""
+    seconds = F.regexp_replace(text, r"^(.{16})(?=[Z+-]|$)", "$1:00")
+    full = F.regexp_replace(seconds, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.coalesce(parse_iso(text), F.when(text.rlike(_TYPED), F.try_to_timestamp(full)))

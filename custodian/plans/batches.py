@@ -2,8 +2,9 @@
 
 Money totals are exact decimal sums: each price is read as its shortest
 decimal text (what the tool printed), multiplied by the quantity, summed in
-decimal and rounded once, half away from zero, to cents.  Decimal addition is
-associative, so the total never depends on partitioning.
+decimal and rounded once, half away from zero, to cents.  Whole units and
+fractions are summed apart, so neither crowds out the other's digits.  Decimal
+addition is associative, so the total never depends on partitioning.
 """
 
 from __future__ import annotations
@@ -18,18 +19,25 @@ _c = F.col
 MONEY = "decimal(20,2)"
 
 
-def line_value(quantity, price) -> F.Column:
-    """Exact ``quantity * price`` with the price read as its shortest decimal text.
+def exact_total(quantity, price) -> F.Column:
+    """Aggregate: the exact sum of ``quantity * price`` over any quantities, prices with up to 18 decimals.
 
-    Prices below 1e18 with up to 12 decimals fit; a larger one stops the query
-    rather than drop out of a total.  NaN and infinite prices have no value.
+    NaN and infinite prices have no value.  A total of 1e18 or more, or a price of that
+    size, is beyond what the money columns hold and gives null.
     """
     finite = ~F.isnan(price) & (F.abs(price) < float("inf"))
-    return quantity.cast("decimal(7,0)") * F.when(finite, js_number_text(price)).cast("decimal(30,12)")
+    fits = F.abs(price) < 1e18
+    exact = F.when(finite & fits, js_number_text(price)).cast("decimal(36,18)")
+    number = quantity.cast("decimal(10,0)")
+    units = F.sum(number * F.call_function("div", exact, F.lit(1)).cast("decimal(20,0)"))
+    parts = F.sum(number * (exact % F.lit(1)))
+    total = units.try_cast("decimal(18,0)") + parts.try_cast("decimal(36,18)")
+    return F.when(~F.coalesce(F.bool_or(finite & ~fits), F.lit(False)), total)
 
 
-def cents(total) -> F.Column:
-    return F.round(total, 2).cast(MONEY)
+def total_value(quantity, price) -> F.Column:
+    """Aggregate: the exact total in cents."""
+    return F.round(exact_total(quantity, price), 2).try_cast(MONEY)
 
 
 def batch_manifest(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -53,7 +61,7 @@ def batch_manifest(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 def batch_totals(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        cents(F.sum(line_value(_c("quantity"), _c("price_per_item")))).alias("total_value"),
+        total_value(_c("quantity"), _c("price_per_item")).alias("total_value"),
     )
 
 
@@ -73,7 +81,7 @@ def batch_value_by_place(manifest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("batch_id").alias("batches"),
         F.sum("quantity").cast("bigint").alias("quantity"),
-        cents(F.sum(line_value(_c("quantity"), _c("price_per_item")))).alias("total_value"),
+        total_value(_c("quantity"), _c("price_per_item")).alias("total_value"),
     )
 
 

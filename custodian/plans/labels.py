@@ -17,7 +17,7 @@ from custodian.functions.jsnumber import js_number
 from custodian.functions.jsontext import indented_json_object, js_number as json_num, js_string, json_object
 from custodian.functions.keccak import keccak256
 from custodian.functions.money import money_text
-from custodian.functions.timetext import iso_text, locale_datetime_text, parse_iso
+from custodian.functions.timetext import iso_text, locale_datetime_text, parse_iso, typed_time
 
 _c = F.col
 
@@ -108,7 +108,7 @@ def item_valuation(items: DataFrame) -> DataFrame:
         "request_id", "item_id", "quantity", "price_per_item",
         money_text(_c("price_per_item")).alias("price_text"),
         money_text(total).alias("total_text"),
-        locale_datetime_text(parse_iso(_c("dispatch_time"))).alias("dispatch_text"),
+        locale_datetime_text(typed_time(_c("dispatch_time"))).alias("dispatch_text"),
         "dispatch_place",
     )
 
@@ -304,9 +304,12 @@ FROM ({FINGERPRINTED_ITEMS_SQL})
 ITEM_VALUATION_SQL = f"""
 SELECT request_id, item_id, quantity, price_per_item, {_money_sql('price_per_item')} AS price_text,
        {_money_sql('quantity * price_per_item')} AS total_text,
-       strftime(CASE WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(dispatch_time AS DATE)::TIMESTAMP
-                     WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z')
-                     THEN TRY_CAST(replace(replace(dispatch_time, 'T', ' '), 'Z', '') AS TIMESTAMP) END,
+       strftime(timezone('UTC', CASE
+         WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(dispatch_time || ' 00:00Z' AS TIMESTAMPTZ)
+         WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]([01]\\d|2[0-3]):\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?')
+         THEN TRY_CAST(dispatch_time || 'Z' AS TIMESTAMPTZ)
+         WHEN regexp_full_match(dispatch_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]([01]\\d|2[0-3]):\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}:?\\d{{2}})')
+         THEN TRY_CAST(dispatch_time AS TIMESTAMPTZ) END),
                 '%-m/%-d/%Y, %-I:%M:%S %p') AS dispatch_text,
        dispatch_place
 FROM ({NORMALIZED_ITEMS_SQL})

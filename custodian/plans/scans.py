@@ -99,7 +99,7 @@ def scanned_hash_check(scans: DataFrame, catalog: DataFrame, registry: DataFrame
     differs = _c("item_id").isNull() | (_c("first_item") != _c("item_id")) | (_c("last_item") != _c("item_id"))
     return labels.join(own, ["item_id", "hash"], "left").join(items, "hash", "left").select(
         "scan_id", "item_id", "item_hash",
-        F.coalesce(_c("own") == _c("hash"), F.lit(False)).alias("own_fields"),
+        F.coalesce(_c("item_id").isNotNull() & (_c("own") == _c("hash")), F.lit(False)).alias("own_fields"),
         F.when(_c("current"), "current").when(_c("older"), "older").otherwise("none").alias("catalog_match"),
         F.coalesce("ledger", F.lit(False)).alias("registered"),
         (_c("first_item").isNotNull() & differs).alias("other_item"),

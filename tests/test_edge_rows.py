@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -40,8 +41,24 @@ def test_bad_logs_do_not_stop_the_query(spark):
 
 def test_large_and_fine_prices_stay_in_the_total(spark):
     table = spark.createDataFrame([(1, 1e17), (3, 0.000000000001), (2, 0.125), (1, None)], "q int, p double")
-    total = table.agg(F.sum(batches.line_value(F.col("q"), F.col("p")))).first()[0]
-    assert str(total) == "100000000000000000.250000000003"
+    total = table.agg(batches.exact_total(F.col("q"), F.col("p"))).first()[0]
+    assert total == Decimal("100000000000000000.250000000003")
+
+
+def test_totals_take_every_quantity_and_price(spark):
+    def total(*lines):
+        table = spark.createDataFrame(list(lines), "q int, p double")
+        return table.agg(batches.total_value(F.col("q"), F.col("p"))).first()[0]
+
+    most = 2**31 - 1
+    assert total((10_000_000, 999.99), (most, 0.01), (-most - 1, 0.01)) == Decimal("9999899999.99")
+    assert total((most, 1e8)) == Decimal("214748364700000000.00")
+    assert total((most, 1e-13), (1, 0.0047852516353)) == Decimal("0.01")
+    assert total((1, 0.995), (-1, 1.0), (-1, 1.0)) == Decimal("-1.01")
+    assert total((1, 1.005)) == Decimal("1.01") and total((1, -1.005)) == Decimal("-1.01")
+    assert total((1, 1e18)) is None and total((most, 1e17)) is None
+    assert total((1, float("nan")), (2, float("inf")), (1, 2.5)) == Decimal("2.50")
+    assert total((1, None)) is None and total((None, 1.0)) is None
 
 
 def test_address_followed_by_a_line_break_is_no_address(spark):

@@ -10,10 +10,13 @@ from custodian.sources.schemas import CATALOG_ITEMS
 ZERO = "0x" + "0" * 64
 
 
+def _hash_of(item_id, fields):
+    return hashlib.sha256(json.dumps({"itemId": item_id, **fields}, separators=(",", ":")).encode()).hexdigest()
+
+
 def _record(item_id, price):
     fields = {"itemName": "Crate", "quantity": 2, "pricePerItem": price, "dispatchTime": "2026-01-02", "dispatchPlace": "Pune"}
-    text = json.dumps({"itemId": item_id, **fields}, separators=(",", ":"))
-    return fields, hashlib.sha256(text.encode()).hexdigest()
+    return fields, _hash_of(item_id, fields)
 
 
 def test_copied_stale_and_forged_labels_are_told_apart(spark):
@@ -30,6 +33,7 @@ def test_copied_stale_and_forged_labels_are_told_apart(spark):
         5: {"itemId": "A", "itemHash": ZERO, **new},
         6: {"itemId": "C", "itemHash": "f" * 64},
         7: {"itemHash": new_hash},
+        10: {"itemId": None, "itemHash": _hash_of(None, new), **new},
     }
     scans = spark.createDataFrame([(k, json.dumps(v)) for k, v in labels.items()] + [(8, "A"), (9, None)], "scan_id long, decoded_text string")
 
@@ -47,4 +51,5 @@ def test_copied_stale_and_forged_labels_are_told_apart(spark):
         5: (False, "none", False, False),
         6: (False, "none", False, False),
         7: (False, "none", False, True),
+        10: (False, "none", False, False),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from custodian.functions.jsnumber import js_number
 from custodian.functions.jsontext import js_number_text, js_string
 from custodian.functions.money import money_text
+from custodian.functions.timetext import locale_datetime_text, typed_time
 from tests.jsref import js_number_text as ref_text
 from tests.jsref import to_fixed2
 
@@ -65,3 +66,25 @@ def test_js_string_escapes(spark):
     want = ['"a\\"b"', '"back\\\\slash"', '"line\\nbreak"', '"tab\\t"', '"\\u0001\\u001f"', '"ünï"', '" "', "null"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(js_string(F.col("t"))).collect()] == want
+
+
+def test_typed_times(spark):
+    times = {
+        "2026-03-07": "3/7/2026, 12:00:00 AM",
+        "2026-03-07 14:30": "3/7/2026, 2:30:00 PM",
+        "2026-03-07T14:30Z": "3/7/2026, 2:30:00 PM",
+        "2026-03-07T14:30:05": "3/7/2026, 2:30:05 PM",
+        "2026-03-07 14:30:05.123456789Z": "3/7/2026, 2:30:05 PM",
+        "2026-03-07 23:30-02:15": "3/8/2026, 1:45:00 AM",
+        "2026-03-07T14:30+0530": "3/7/2026, 9:00:00 AM",
+        "2026-02-30 10:00": None,
+        "2026-03-07  14:30": None,
+        "2026-03-07 24:00": None,
+        "2026-03-07 2:30": None,
+        "2026-03-07 14:30\n": None,
+        "2026-03-07T": None,
+        "tomorrow": None,
+        "": None,
+    }
+    table = spark.createDataFrame([(t,) for t in times] + [(None,)], "t string")
+    assert [r[0] for r in table.select(locale_datetime_text(typed_time(F.col("t")))).collect()] == [*times.values(), None]
