@@ -35,7 +35,7 @@ def _segment(length: Column, number: int) -> tuple[Column, Column]:
 
 
 def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
-    """Hashes of a line's segments, and of the substrings where an equally long or shorter line's segments can stand."""
+    """Hashes of a line's segments, and of the other substrings where an equally long or shorter line's segments can stand."""
 
     def key(size: Column, number: int, start: Column, width: Column) -> Column:
         return F.xxhash64(size, F.lit(number), F.substring(line, start, width))
@@ -48,7 +48,8 @@ def _keys(line: Column, length: Column) -> tuple[list[Column], list[Column]]:
             size = length - gap
             start, width = _segment(size, number)
             for shift in range(max(-number, gap - after), min(number, gap + after) + 1):
-                probes.append(key(size, number, start + shift, width))
+                if gap or shift:
+                    probes.append(key(size, number, start + shift, width))
     return own, probes
 
 
@@ -87,7 +88,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     asked = distinct.select(F.col("h").alias("other"), F.col("profile").alias("other_profile"), F.explode(F.array(*probes)).alias("key"))
     # The longer of two lines finds the shorter one; equally long lines find each other, and one way is enough.
     one_way = (F.col("profile").bitwiseXOR(F.col("other_profile")).bitwiseAND(3) != 0) | (F.col("h") < F.col("other"))
-    met = index.join(asked, "key").where(one_way & _can_be_close(F.col("profile"), F.col("other_profile")))
+    # Equally long lines with the same segment in the same place meet in the index itself.
+    same_place = index.select(F.col("h").alias("other"), F.col("profile").alias("other_profile"), "key")
+    met = index.join(asked, "key").union(index.join(same_place, "key")).where(one_way & _can_be_close(F.col("profile"), F.col("other_profile")))
     pairs = met.select(F.least("h", "other").alias("h"), F.greatest("h", "other").alias("other")).distinct()
     one = distinct.select("h", "line", "place")
     two = distinct.select(F.col("h").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
