@@ -88,9 +88,12 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     asked = distinct.select(F.col("h").alias("other"), F.col("profile").alias("other_profile"), F.explode(F.array(*probes)).alias("key"))
     # The longer of two lines finds the shorter one; equally long lines find each other, and one way is enough.
     one_way = (F.col("profile").bitwiseXOR(F.col("other_profile")).bitwiseAND(3) != 0) | (F.col("h") < F.col("other"))
-    # Equally long lines with the same segment in the same place meet in the index itself.
-    same_place = index.select(F.col("h").alias("other"), F.col("profile").alias("other_profile"), "key")
-    met = index.join(asked, "key").union(index.join(same_place, "key")).where(one_way & _can_be_close(F.col("profile"), F.col("other_profile")))
+    # Equally long lines with the same segment in the same place meet in the index itself, which is dealt only once.
+    one, two = index.alias("one"), index.alias("two")
+    same_place = one.join(two, "key").select(
+        "key", "one.h", "one.profile", F.col("two.h").alias("other"), F.col("two.profile").alias("other_profile")
+    )
+    met = index.join(asked, "key").union(same_place).where(one_way & _can_be_close(F.col("profile"), F.col("other_profile")))
     pairs = met.select(F.least("h", "other").alias("h"), F.greatest("h", "other").alias("other")).distinct()
     one = distinct.select("h", "line", "place")
     two = distinct.select(F.col("h").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
