@@ -1,11 +1,12 @@
-"""Shipment jobs: stock by place."""
+"""Shipment jobs: stock by place and expected arrivals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.jobs.common import output_root, write_table
-from custodian.plans import stock
+from custodian.plans import arrivals, stock
 from custodian.session import prepare, stage
 from custodian.sources.tables import read_table
 
@@ -21,3 +22,18 @@ def stock_by_place(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     dispatched = stage(stock.dispatched_shipments(shipments, updates), "dispatched-shipments")
     write_table(stock.stock_moves(dispatched), f"{root}/moves", partition_by=None)
     return write_table(stock.stock_by_place(dispatched), f"{root}/stock", partition_by=None)
+
+
+def delivery_eta_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When every shipment under way is expected to arrive, as of the newest shipment update.
+
+    The table ``evaluation`` tells how far forecasts for later shipments were off, next
+    to always naming the median duration.
+    """
+    prepare(spark)
+    root = output_root(spark, out_dir, "arrivals")
+    shipments, updates = (read_table(spark, data_dir, name) for name in ("shipments", "shipment_updates"))
+    dispatched = stage(stock.dispatched_shipments(shipments, updates), "dispatched-shipments")
+    now = updates.agg(F.max("ts")).first()[0]
+    write_table(arrivals.forecast_errors(dispatched, now), f"{root}/evaluation", partition_by=None)
+    return write_table(arrivals.expected_arrivals(dispatched, now), f"{root}/expected", partition_by=None)

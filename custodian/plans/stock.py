@@ -28,6 +28,7 @@ def dispatched_shipments(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     return gone.select(
         "shipment_id", "item_id", _c("quantity").cast("bigint").alias("quantity"), "left_at", "arrived_at",
         _place("dispatch_place").alias("dispatch_place"), _place("delivery_place").alias("delivery_place"),
+        *[c for c in ("carrier", "distance_km") if c in shipments.columns],
     )
 
 
