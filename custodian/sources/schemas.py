@@ -131,6 +131,25 @@ SHIPMENT_UPDATES = T.StructType(
     ]
 )
 
+RELAY_CALLS = T.StructType(
+    [
+        T.StructField("call_id", T.LongType()),
+        T.StructField("called_at", T.TimestampType()),
+        T.StructField("sender", T.StringType()),
+        T.StructField("ledger", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("reverted", T.BooleanType()),
+    ]
+)
+
+SENDER_REVIEWS = T.StructType(
+    [
+        T.StructField("sender", T.StringType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+        T.StructField("suspicious", T.BooleanType()),
+    ]
+)
+
 TABLES = {
     "ledger_calls": LEDGER_CALLS,
     "event_logs": EVENT_LOGS,
@@ -142,6 +161,8 @@ TABLES = {
     "label_scans": LABEL_SCANS,
     "shipments": SHIPMENTS,
     "shipment_updates": SHIPMENT_UPDATES,
+    "relay_calls": RELAY_CALLS,
+    "sender_reviews": SENDER_REVIEWS,
 }
 
 # Columns of the clean call table that the ledger operators consume.
