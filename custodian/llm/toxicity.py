@@ -26,7 +26,8 @@ THRESHOLD = 0.7
 #: Most labelled documents that training looks at, chosen by a hash of their ids.
 MAX_TRAINING = 12_000
 PASSES = 6
-RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 5.0, 0.01
+#: Of several settings, those with the most right verdicts in cross-validation within the learnable documents.
+RATE, SMOOTHING, L1, L2 = 4.0, 1.0, 10.0, 0.01
 
 #: Bytes of a word's beginning that stand for its stem.
 STEMS = (4, 6)
