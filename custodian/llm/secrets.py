@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -58,8 +59,9 @@ ORDINARY_WORDS = frozenset(
 MIN_LENGTH = 8
 MIN_SCORE = 0.5
 
-#: Values are as long as they are; their score comes from this many characters at their beginning.
-JUDGED = 4096
+#: A value is judged whole.  Only what is read again, as a part of a longer value or by its name, counts
+#: with this many characters at its beginning, so that a text of nothing but signs takes no longer than others.
+READ_AGAIN = 4096
 
 #: Values that as a whole stand in for a secret.
 _STAND_IN = re.compile(
@@ -70,7 +72,7 @@ _STAND_IN = re.compile(
 
 
 class Literal(NamedTuple):
-    """The beginning of a value, and its place or the sources that it was joined from."""
+    """A value, and its place or the sources that it was joined from."""
 
     text: str
     source: tuple
@@ -88,20 +90,27 @@ def _part_score(part: str) -> float:
     return max((w for word, w in NAME_WEIGHT.items() if part.startswith(word) or part.endswith((word, word + "s"))), default=0.0)
 
 
-@lru_cache(1 << 10)
 def literal_score(text: str) -> float:
     """Near 1 for private keys and long mixed values without blanks, 0 for short, plain or stand-in ones."""
+    return _score_short(text) if len(text) <= READ_AGAIN else _score(text)
+
+
+def _score(text: str) -> float:
     if _PEM_OPENS.search(text):
         return 1.0
-    letters = "".join(set(text))
+    counts = Counter(text)
+    letters = "".join(counts)
     if len(text) < MIN_LENGTH or re.search(r"\s", letters) or _STAND_IN.fullmatch(text):
         return 0.0
-    shares = [text.count(c) / len(text) for c in sorted(letters)]
+    shares = [counts[c] / len(text) for c in sorted(letters)]
     entropy = -sum(p * math.log2(p) for p in shares)
     kinds = sum(bool(re.search(k, letters)) for k in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
     return min(1.0, entropy / 3.5) * (0.4 if kinds < 2 else 1.0)
 
 
+_score_short = lru_cache(1 << 10)(_score)
+
+
 class _Values:
     """Reads the values of one text and remembers the names that were given one."""
 
@@ -130,24 +139,30 @@ class _Values:
         return value or self._literal(start, end), after + self.text.startswith("}", after)
 
     def _literal(self, start: int, end: int) -> Literal:
-        return Literal(self.text[start : min(end, start + JUDGED)], (start, end))
+        if start < self.read_to:
+            return Literal(self.text[start : min(end, start + READ_AGAIN)], (start, end))
+        return Literal(self.text[start:end], (start, end))
 
     def value(self, at: int) -> Literal | None:
         """The literals joined by plus signs from ``at`` on."""
         # A sign inside a value that was read before does not read all of its rest again.
         inside = at < self.read_to
-        text, sources = "", []
-        while not (inside and len(text) >= JUDGED) and (piece := self._piece(at)):
-            literal, at = piece
-            if literal.text:
-                text = text if len(text) >= JUDGED else (text + literal.text)[:JUDGED]
-                sources.append(literal.source)
+        parts, size, sources = [], 0, []
+        while not (inside and size >= READ_AGAIN) and (piece := self._piece(at)):
+            (written, source), end = piece
+            if written:
+                # A name can stand for a value from anywhere, also for one that holds itself several times over.
+                here = isinstance(source[0], int) and at <= source[0] < end
+                parts.append(written if here else written[: max(0, READ_AGAIN - size)])
+                size += len(parts[-1])
+                sources.append(source)
+            at = end
             more = _PLUS.match(self.text, at)
             if not more:
                 break
             at = more.end()
         self.read_to = max(self.read_to, at)
-        return Literal(text, sources[0] if len(sources) == 1 else tuple(sources)) if text else None
+        return Literal("".join(parts), sources[0] if len(sources) == 1 else tuple(sources)) if parts else None
 
 
 def named_literals(text: str) -> list[tuple[int, int, float]]:
@@ -223,7 +238,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"cast(size(filter(found, f -> f.kind = '{kind}')) AS long)").alias(f"n_{kind}")
 
     return find_secrets(documents(spark, data_dir)).select(
-        "doc_id", *(count(k) for k in KINDS),
+        "doc_id", *(count(k) for k in KINDS[:3]),
         F.sha2(listed("filter(found, f -> f.kind <> 'literal')"), 256).alias("base_sha256"),
         listed("found").alias("spans"),
+        count("literal"),
     )
