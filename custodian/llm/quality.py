@@ -102,5 +102,7 @@ def judge(measured: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's repetition measures and whether it is kept."""
-    return judge(repetition(documents(spark, data_dir)))
+    """Every document's counts, whether it is kept, and the shares that decided it."""
+    judged = judge(repetition(documents(spark, data_dir)))
+    shares = ["line_share", *(f"share_{n}" for n in MAX_NGRAM_SHARE)]
+    return judged.select(*(c for c in judged.columns if c not in shares), *shares)
