@@ -24,6 +24,7 @@ from custodian.llm import textarrays as ta
 from custodian.llm.common import documents
 
 UNKNOWN = "und"
+PREDICTED = "doc_id long, lang_pred string, score double, n_trigrams long, familiarity double"
 DIMENSIONS = 4096
 
 #: A trigram is one number of three code points; 0 stands between words.
@@ -95,7 +96,7 @@ def trigram_cosines(grams: np.ndarray, languages: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages found in ``lang`` and their vectors, from all rows of ``text`` and ``lang``."""
+    """Languages found in ``lang`` and their vectors per trigram, from all rows of ``text`` and ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,9 +117,21 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             for k in range(0, len(grams), _AT_ONCE):
                 part = slice(k, k + _AT_ONCE)
                 shares = np.where(codes[part] == np.arange(len(coded.dictionary))[:, None], n[part], 0).astype(np.float32)
-                for lang, vector in zip(coded.dictionary.to_pylist(), shares @ trigram_vectors(grams[part])):
+                # The last number counts the trigrams.
+                summed = np.column_stack([shares @ trigram_vectors(grams[part]), shares.sum(axis=1)])
+                for lang, vector in zip(coded.dictionary.to_pylist(), summed):
                     sums[lang] = sums.get(lang, 0.0) + vector.astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["lang", "vector"])
+        yield vectors(sums)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[lang] = sums.get(lang, 0.0) + np.frombuffer(vector.as_py())
+        yield vectors(sums)
+
+    def vectors(sums: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["lang", "vector"])
 
     counted = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -126,26 +139,28 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    # One vector for each language and task.
-    found = counted.mapInArrow(bundle, "lang string, vector binary").collect()
-    names = sorted({r["lang"] for r in found})
-    languages = np.zeros((len(names), DIMENSIONS))
-    for r in found:
-        languages[names.index(r["lang"])] += np.frombuffer(r["vector"])
-    return names, languages
+    # Each task has one vector per language; they are added up before one per language is collected.
+    schema = "lang string, vector binary"
+    found = {r["lang"]: np.frombuffer(r["vector"]) for r in counted.mapInArrow(bundle, schema).repartition("lang").mapInArrow(add, schema).collect()}
+    names = sorted(found)
+    summed = np.array([found[lang] for lang in names]).reshape(-1, DIMENSIONS + 1)
+    return names, summed[:, :-1] / np.maximum(summed[:, -1:], 1)
 
 
 def predictor(names: list[str], languages: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function from ``doc_id``, ``text`` to ``doc_id``, ``lang_pred``, ``score``."""
+    """A task function from ``doc_id``, ``text`` to the columns of ``PREDICTED``."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = pa.array([*names, UNKNOWN])
         known, table = np.zeros(0, np.int64), np.zeros((0, len(names)), np.float32)
+        # A text written in a language has this mean cosine per trigram.
+        usual = np.maximum(np.linalg.norm(languages, axis=1) / np.sqrt(DIMENSIONS), 1e-30)
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
                 distinct, rows, places, counts, lettered = trigram_counts(block)
                 best = np.full(block.rows, len(names))
-                score = np.zeros(block.rows)
+                score, familiarity = np.zeros(block.rows), np.zeros(block.rows)
+                total = np.bincount(rows, counts, block.rows).astype(np.int64)
                 if names:
                     if len(known) > _REMEMBERED:
                         known, table = known[:0], table[:0]
@@ -158,8 +173,12 @@ def predictor(names: list[str], languages: np.ndarray) -> Callable[[Iterator[pa.
                     dots = np.stack([np.bincount(rows, counts * cosines[places, k], block.rows) for k in range(len(names))], 1)
                     best = np.where(lettered, dots.argmax(axis=1), best)
                     score = np.where(lettered, np.clip(dots.max(axis=1) / np.maximum(length, 1), 0, 1), 0.0)
+                    familiarity = np.where(lettered, np.maximum(dots.max(axis=1), 0) / np.maximum(total, 1) / usual[dots.argmax(axis=1)], 0.0)
                 ids = batch.column(0).slice(block.first_row, block.rows)
-                yield pa.RecordBatch.from_arrays([ids, labels.take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays(
+                    [ids, labels.take(pa.array(best)), *map(pa.array, (score, total, familiarity))],
+                    ["doc_id", "lang_pred", "score", "n_trigrams", "familiarity"],
+                )
 
     return predict
 
@@ -170,7 +189,10 @@ def held_out() -> F.Column:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its cosine ``score`` (0 to 1) for every document.
+    """``doc_id``, ``lang_pred``, its cosine ``score`` (0 to 1), ``n_trigrams`` and ``familiarity`` of every document.
+
+    The cosine grows with a text's length.  ``familiarity`` does not: it is about 1 for
+    texts in the predicted language, and near 0 for random letters.
 
     Profiles come from the texts and ``lang`` of all documents outside the held-out
     quarter.  A text without a letter, or any text when nothing is labelled, is
@@ -179,7 +201,7 @@ def identify(docs: DataFrame) -> DataFrame:
     known = docs.where(~F.coalesce(held_out(), F.lit(False)))
     predict = predictor(*learn(known.select("text", "lang")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return texts.mapInArrow(predict, PREDICTED)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_languages_in_scripts_of_their_own(spark):
     assert [got[i]["lang_pred"] for i in range(300)] == langs
 
 
+def test_familiarity_tells_other_languages_and_random_letters(spark):
+    rng = random.Random(5)
+    langs = [rng.choice(["aa", "bb"]) for _ in range(200)]
+    others = [text_in("cc", rng) for _ in range(50)]
+    others += [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)) for _ in range(50)]
+    got = by_id(language.identify(frame(spark, [text_in(lang, rng) for lang in langs] + others, langs + [None] * 100)))
+    assert min(got[i]["familiarity"] for i in range(200)) > 0.5
+    assert max(got[i]["familiarity"] for i in range(200, 300)) < 0.25
+
+
 def test_cosines_from_counts_match_explicit_vectors():
     rng = np.random.default_rng(0)
     points = rng.choice([0, *range(97, 123), 0x3B1, 0x436, 0x4E00], (200, 3))
