@@ -133,12 +133,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Blank lines, texts without a repeated line, and documents without an id stay as they are.
     """
-    found = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.expr(r"array_join(filter(split(text, '\n'), (l, i) -> NOT array_contains(_gone, i)), '\n')")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left").withColumn("_text", text)
-    left = joined.where(F.col("_gone").isNull() | (F.trim(F.translate("_text", "\n", " ")) != ""))
-    return left.select(*(F.col("_text").alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    found = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    # Each row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = F.expr(r"array_join(filter(split(row.text, '\n'), (l, i) -> NOT array_contains(gone, i)), '\n')")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept)
+    joined = rows.join(found, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", "gone", text.alias("text"))
+    left = joined.where(F.col("gone").isNull() | (F.trim(F.translate("text", "\n", " ")) != ""))
+    return left.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

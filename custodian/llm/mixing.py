@@ -95,13 +95,15 @@ def mix(docs: DataFrame) -> DataFrame:
     Documents without words or without an id are not part of the mix.
     """
     taken = plan_mix(docs.where("doc_id IS NOT NULL")).where("taken > 0")
-    plan = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    plan = plan.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    plan = plan.withColumn("_words", F.least("_size", F.col("_taken") - (F.col("_epoch") - 1) * F.col("_size")).cast("int"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD), 0), F.lit(1), F.col("_words")), " ")
-    text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text"))
-    return docs.join(plan, F.col("doc_id") == F.col("_id")).select(
-        *(text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "epoch"), F.col("_epoch").alias("epoch")
+    plan = taken.groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    plan = plan.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    plan = plan.withColumn("words", F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int"))
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(_WORD), 0), F.lit(1), F.col("words")), " ")
+    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
+    # Each row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(plan, F.col("row.doc_id") == F.col("doc_id")).select(
+        *(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"), "epoch"
     )
 
 
