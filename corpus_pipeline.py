@@ -13,14 +13,20 @@ from custodian.llm import common, contamination, language, lines, mixing, simhas
 from custodian.session import scratch_path
 from custodian.sources.tables import table_path
 
-#: Below this cosine a text resembles none of the languages; a word or two in a known language lies above it.
-MIN_LANGUAGE_SCORE = 0.02
+#: Texts in one of the corpus's languages are about 1 familiar, also with many names or repeated words;
+#: those in another language and random letters stay below 0.27 from 100 trigrams on.
+MIN_FAMILIARITY = 0.3
+JUDGED_TRIGRAMS = 100
+
+#: A shorter text goes only if its cosine is lower than that of a word or two in a known language.
+MIN_SHORT_SCORE = 0.02
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without a letter and those unlike any language go."""
-    judged = language.identify(docs)
-    rejected = judged.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    """Documents in one of the corpus's languages; texts without a letter, in other languages or of random letters go."""
+    long = F.col("n_trigrams") >= JUDGED_TRIGRAMS
+    strange = F.when(long, F.col("familiarity") < MIN_FAMILIARITY).otherwise(F.col("score") < MIN_SHORT_SCORE)
+    rejected = language.identify(docs).where((F.col("lang_pred") == language.UNKNOWN) | strange)
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -33,9 +39,9 @@ def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id stay."""
+    """The document with the smallest id of each group of near-duplicates, in one row; documents without an id stay."""
     firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts.distinct(), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(firsts.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return kept.union(docs.where("doc_id IS NULL"))
 
 
