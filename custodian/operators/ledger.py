@@ -262,12 +262,16 @@ class LedgerState:
 
     @cached_property
     def updates(self) -> DataFrame:
-        """The update history, each row stamped with the hash registered at that moment."""
+        """The update history, each row stamped with the hash registered at that moment.
+
+        An id keeps its first non-zero hash for good, so one registration at most meets each update.
+        """
         held = self.all_registrations.filter(F.col("item_hash") != F.lit(K.ZERO_HASH)).select(
-            "ledger", "item_id", "seq", "item_hash"
+            "ledger", "item_id", F.col("seq").alias("__since"), "item_hash"
         )
-        stamped = self._asof(self.accepted_updates, held, ["ledger", "item_id"], ["item_hash"])
-        return stamped.withColumn("item_hash", F.coalesce(F.col("item_hash"), F.lit(K.ZERO_HASH))).select(*UPDATE_COLUMNS)
+        stamped = self.accepted_updates.join(held, ["ledger", "item_id"], "left")
+        known = F.when(F.col("__since") < F.col("seq"), F.col("item_hash")).otherwise(F.lit(K.ZERO_HASH))
+        return stamped.withColumn("item_hash", known).select(*UPDATE_COLUMNS)
 
     # -- outcomes --------------------------------------------------------
 

@@ -139,7 +139,10 @@ def actor_influence_rank(
     number (the largest change, relative to the rank it changes) comes back to
     the driver.  Ranks that still move after ``max_blocks`` raise an error.
     """
-    edges = graph.select(F.col("from_actor").alias("src"), F.col("to_actor").alias("dst"), F.col("handoffs").cast("double").alias("w"))
+    edges = stage(
+        graph.select(F.col("from_actor").alias("src"), F.col("to_actor").alias("dst"), F.col("handoffs").cast("double").alias("w")),
+        "rank-edges",
+    )
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = stage(
         edges.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("share")),

@@ -15,20 +15,18 @@ def _n(cond) -> F.Column:
 
 
 def ledger_summary(calls: DataFrame, outcomes: DataFrame, updates: DataFrame, owners: DataFrame) -> DataFrame:
-    per_call = outcomes.join(calls.select("ledger", "seq", "ts"), ["ledger", "seq"])
-    base = per_call.groupBy("ledger").agg(
+    times = calls.groupBy("ledger").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    base = outcomes.groupBy("ledger").agg(
         F.count(F.lit(1)).alias("calls"),
         _n(_c("accepted")).alias("accepted"),
         _n(~_c("accepted")).alias("rejected"),
         _n(_c("accepted") & (_c("method") == K.REGISTER_ITEM)).alias("registrations"),
         _n(_c("accepted") & (_c("method") == K.UPDATE_ITEM)).alias("updates"),
         _n(_c("accepted") & _c("method").isin(K.TRANSFER_OWNERSHIP, K.RENOUNCE_OWNERSHIP)).alias("owner_changes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
     )
     items = updates.groupBy("ledger").agg(F.count_distinct("item_id").alias("items"))
     current = owners.filter(_c("to_seq").isNull()).select("ledger", _c("owner").alias("current_owner"))
-    out = base.join(items, "ledger", "left").join(current, "ledger", "left")
+    out = base.join(times, "ledger").join(items, "ledger", "left").join(current, "ledger", "left")
     return out.select(
         "ledger", "calls", "accepted", "rejected", "registrations", "updates",
         F.coalesce(_c("items"), F.lit(0)).cast("bigint").alias("items"),
