@@ -1,11 +1,16 @@
 """How natural a text reads: masked pseudo-likelihood under a small neural network.
 
-The network predicts every token from the tokens on both of its sides, and a
-document's score is the sum of the log-probabilities of its tokens.  Tokens are
+The network predicts every token from the tokens on both of its sides.  Tokens are
 the corpus's most frequent words; all other words fall into classes by their
 ending.  There are few enough tokens to count every window of three over the
 whole corpus, so training sees each window of each document, weighted by how
 often it occurs, and its cost does not depend on the size of the corpus.
+
+A word's probability is that of its class between its neighbours times its own
+share of the class, from the counts of all words of the corpus.  So the
+vocabulary grows with the corpus, and misspelt or invented words score lower than
+known ones with the same ending.  A document's score is the sum of the
+log-probabilities of its words.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian.llm import textarrays as ta
-from custodian.llm.common import documents, keyed_text
+from custodian.llm.common import documents, keyed_text, settle
 
 #: Token 0 is the edge of a text, then come the frequent words, then the classes of endings.
 FREQUENT_WORDS = 128
@@ -27,14 +32,23 @@ ENDINGS = 31
 TOKENS = 1 + FREQUENT_WORDS + ENDINGS
 ENDING_BYTES = 2
 
-#: A word's count may be low by this share of all words, which keeps rare words out of the shuffle.
-COUNT_ERROR = 1e-4
+#: Words that occur at least this often have their own probability; the rarer ones of a class share what is left.
+MIN_COUNT = 50
 
 HIDDEN = 32
 STEPS = 150
 RATE = 0.03
 
 
+class Vocabulary(NamedTuple):
+    """Hashes of the frequent words; those of all others that are not rare, with the log of their share of their class; the log-share of one rare word of each class."""
+
+    frequent: np.ndarray
+    words: np.ndarray
+    shares: np.ndarray
+    rare: np.ndarray
+
+
 class Network(NamedTuple):
     """Weights from the left and the right token to the hidden layer, and from there to the token between."""
 
@@ -54,45 +68,83 @@ class Network(NamedTuple):
         return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all documents."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Every word of all documents: its hash ``word``, class of ``ending`` and count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                hashes, n = np.unique(ta.words(block, fold=ta.LOWER).hashes, return_counts=True)
-                often = n > COUNT_ERROR * n.sum()
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
-
-    top = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = top.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
-
-
-def windows(block: ta.Block, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's window as one number, (left * TOKENS + right) * TOKENS + word, and the words' row bounds."""
-    found = ta.words(block, fold=ta.LOWER)
-    ending = ta.hash_ranges(block.data, np.maximum(found.end - ENDING_BYTES, found.start), found.end, ta.LOWER)
-    tokens = 1 + FREQUENT_WORDS + (ending % np.uint64(ENDINGS)).astype(np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
-        tokens = np.where(vocabulary[at] == found.hashes, 1 + at, tokens)
+                found = ta.words(block, fold=ta.LOWER)
+                hashes, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
+                columns = [hashes.view(np.int64), endings(block, found)[first].astype(np.int32), n]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["word", "ending", "n"])
+
+    return texts.mapInArrow(count, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+
+
+def vocabulary_of(texts: DataFrame) -> Vocabulary:
+    """The words of all documents, each with its share of its class."""
+    counted = settle(word_counts(texts))
+    top = [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    others = counted.where(~F.col("word").isin(top)) if top else counted
+    rare = F.col("n") < MIN_COUNT
+    totals, left, kinds = np.zeros((3, ENDINGS))
+    for r in others.groupBy("ending").agg(F.sum("n").alias("n"), F.sum(F.when(rare, F.col("n"))).alias("left"), F.count_if(rare).alias("kinds")).collect():
+        totals[r["ending"]], left[r["ending"]], kinds[r["ending"]] = r["n"], r["left"] or 0, r["kinds"]
+    # 16 bytes for each word that occurs MIN_COUNT times.
+    table = others.where(~rare).toArrow()
+    words = table.column("word").to_numpy().view(np.uint64)
+    shares = np.log(table.column("n").to_numpy() / (totals[table.column("ending").to_numpy()] + 1))
+    order = np.argsort(words)
+    # One unseen word is counted in each class, so new words have a probability too.
+    unseen = np.log((left + 1) / (totals + 1) / (kinds + 1))
+    return Vocabulary(np.sort(np.array(top, np.int64).view(np.uint64)), words[order], shares[order], unseen)
+
+
+def endings(block: ta.Block, found: ta.Words) -> np.ndarray:
+    """Class of each word by its last letters."""
+    hashes = ta.hash_ranges(block.data, np.maximum(found.end - ENDING_BYTES, found.start), found.end, ta.LOWER)
+    return (hashes % np.uint64(ENDINGS)).astype(np.int64)
+
+
+def _find(hashes: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash in a sorted list, and whether it is there."""
+    if not len(listed):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)
+    return at, listed[at] == hashes
+
+
+def windows(block: ta.Block, found: ta.Words, frequent: np.ndarray) -> np.ndarray:
+    """Each word's window as one number, (left * TOKENS + right) * TOKENS + word."""
+    at, there = _find(found.hashes, frequent)
+    tokens = np.where(there, 1 + at, 1 + FREQUENT_WORDS + endings(block, found))
     left, right = np.zeros_like(tokens), np.zeros_like(tokens)
     left[1:], right[:-1] = tokens[:-1], tokens[1:]
     filled = np.diff(found.bounds) > 0
     left[found.bounds[:-1][filled]] = 0
     right[found.bounds[1:][filled] - 1] = 0
-    return (left * TOKENS + right) * TOKENS + tokens, found.bounds
+    return (left * TOKENS + right) * TOKENS + tokens
+
+
+def class_shares(found: ta.Words, tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Log-probability of each word within its class; a frequent word is a class of its own."""
+    ending = tokens - 1 - FREQUENT_WORDS
+    shares = np.where(ending < 0, 0.0, vocabulary.rare[np.maximum(ending, 0)])
+    others = np.flatnonzero(ending >= 0)
+    at, there = _find(found.hashes[others], vocabulary.words)
+    shares[others[there]] = vocabulary.shares[at[there]]
+    return shares
 
 
-def window_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def window_counts(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """How often each token stands between each pair of neighbours, over all documents (pairs by tokens)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TOKENS**3, np.int32)
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                keys, n = np.unique(windows(block, vocabulary)[0], return_counts=True)
+                keys, n = np.unique(windows(block, ta.words(block, fold=ta.LOWER), frequent), return_counts=True)
                 total[keys] += n.astype(np.int32)
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 1 << 18):
@@ -137,22 +189,23 @@ def train(counts: np.ndarray) -> Network:
     return Network(*values)
 
 
-def learn(docs: DataFrame) -> tuple[np.ndarray, Network]:
+def learn(docs: DataFrame) -> tuple[Vocabulary, Network]:
     """Vocabulary and network from the texts of all documents."""
     texts = keyed_text(docs)
-    vocabulary = frequent_words(texts)
-    return vocabulary, train(window_counts(texts, vocabulary))
+    vocabulary = vocabulary_of(texts)
+    return vocabulary, train(window_counts(texts, vocabulary.frequent))
 
 
-def score(docs: DataFrame, vocabulary: np.ndarray, network: Network) -> DataFrame:
+def score(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
     """``doc_id``, ``n_tokens``, the summed ``log_prob`` and its mean ``per_token`` (null for a text without words)."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = network.log_probabilities().ravel()
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                keys, bounds = windows(block, vocabulary)
-                sums = np.concatenate([[0], np.cumsum(table[keys], dtype=np.float64)])
+                found = ta.words(block, fold=ta.LOWER)
+                keys, bounds = windows(block, found, vocabulary.frequent), found.bounds
+                sums = np.concatenate([[0], np.cumsum(table[keys] + class_shares(found, keys % TOKENS, vocabulary), dtype=np.float64)])
                 ids = batch.column(0).slice(block.first_row, block.rows)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]])], ["doc_id", "n_tokens", "log_prob"]

@@ -1,10 +1,12 @@
 """Learned operators: held-out accuracy on made-up languages, insults and word orders."""
 
 import random
+from collections import Counter
+from string import ascii_uppercase as UPPER
 
 import numpy as np
 
-from custodian.llm import language, perplexity, toxicity
+from custodian.llm import language, perplexity, textarrays as ta, toxicity
 from tests.llm.rows import by_id, empty, frame, without_id
 
 SYLLABLES = {"aa": ["tho", "ing", "wer", "sh"], "bb": ["ñue", "ción", "os", "la"], "cc": ["öch", "ung", "ver", "ß"]}
@@ -117,6 +119,45 @@ def test_likelihood_prefers_the_order_of_the_corpus(spark):
     assert got[42]["n_tokens"] == 1 and got[42]["log_prob"] < 0
 
 
+def test_likelihood_equals_a_plain_loop_over_words(spark):
+    rng = random.Random(6)
+    known = [f"{a}{b}{c}" for a in "kmst" for b in ("al", "eb", "or", "un") for c in SYLLABLES["aa"] + SYLLABLES["bb"] + list("xyz")]
+    texts = [" ".join(rng.choices(known, range(1, len(known) + 1), k=400)).title() for _ in range(60)]
+    vocabulary, network = perplexity.learn(frame(spark, texts))
+    table = network.log_probabilities()
+
+    def hashed(word):
+        return ta.words(ta.Block(0, np.frombuffer(word, np.uint8), np.array([0, len(word)])), fold=ta.LOWER).hashes[0]
+
+    def ending(word):
+        return int(hashed(word.encode()[-2:]) % np.uint64(perplexity.ENDINGS))
+
+    counts = Counter(w for t in texts for w in t.translate(str.maketrans(UPPER, UPPER.lower())).split())
+    frequent = {w: list(vocabulary.frequent).index(hashed(w.encode())) for w in counts if hashed(w.encode()) in vocabulary.frequent}
+    assert len(frequent) == 128 and min(counts[w] for w in frequent) >= max(n for w, n in counts.items() if w not in frequent)
+    classes = {w: ending(w) for w in counts if w not in frequent}
+    token = {w: 1 + frequent[w] if w in frequent else 129 + classes[w] for w in counts}
+
+    def share(word):
+        if word in frequent:
+            return 0.0
+        members = [counts[w] for w in classes if classes[w] == token[word] - 129]
+        rare = [n for n in members if n < perplexity.MIN_COUNT]
+        own = counts[word] if counts[word] >= perplexity.MIN_COUNT else (sum(rare) + 1) / (len(rare) + 1)
+        return np.log(own / (sum(members) + 1))
+
+    got = by_id(perplexity.score(frame(spark, texts[:5]), vocabulary, network))
+    for i, text in enumerate(texts[:5]):
+        words = text.translate(str.maketrans(UPPER, UPPER.lower())).split()
+        around = [0, *(token[w] for w in words), 0]
+        want = sum(table[around[k] * perplexity.TOKENS + around[k + 2], around[k + 1]] + share(w) for k, w in enumerate(words))
+        assert abs(got[i]["log_prob"] - want) < 1e-2
+    common = max(classes, key=counts.get)
+    invented = "qqq" + common
+    low = by_id(perplexity.score(frame(spark, [common, invented]), vocabulary, network))
+    assert low[0]["log_prob"] > low[1]["log_prob"] + 1
+
+
 def test_likelihood_of_an_empty_corpus(spark):
     model = perplexity.learn(empty(spark))
     assert perplexity.score(empty(spark), *model).count() == 0
