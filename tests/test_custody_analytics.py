@@ -2,6 +2,7 @@
 
 from collections import deque
 
+from custodian.plans import custody
 from custodian.plans.custody import actor_influence_rank, custody_reachability
 
 
@@ -57,3 +58,19 @@ def test_reachability_matches_breadth_first_search(spark):
         want[s] = (len(others), max(others.values(), default=0))
     got = {r["actor"]: (r["reachable"], r["depth"]) for r in custody_reachability(_graph(spark, EDGES)).collect()}
     assert got == want
+
+
+def test_reachability_keeps_no_row_per_pair(spark, monkeypatch):
+    """Forty actors that trade through one hub: 1,640 pairs, but 80 handoffs."""
+    sizes = []
+
+    def counted(df, label, write=custody.stage):
+        written = write(df, label)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(custody, "stage", counted)
+    edges = [e for k in range(40) for e in ((f"actor {k}", "hub", 1), ("hub", f"actor {k}", 1))]
+    got = {r["actor"]: (r["reachable"], r["depth"]) for r in custody_reachability(_graph(spark, edges)).collect()}
+    assert got == {"hub": (40, 1)} | {f"actor {k}": (40, 2) for k in range(40)}
+    assert max(sizes) <= len(edges)
