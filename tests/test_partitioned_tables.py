@@ -5,6 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from custodian.jobs.common import write_table
+from custodian.sources.calls import merge_into
 
 
 def _numbered_rows(spark):
@@ -16,6 +17,12 @@ def _files(folder):
     return [p.name for p in Path(folder).rglob("*.parquet")]
 
 
+def test_merged_tables_have_one_file_for_each_ledger(spark, tmp_path):
+    merged = merge_into(_numbered_rows(spark), str(tmp_path / "calls"), ("ledger", "seq"), partition_by="ledger")
+    assert merged.count() == 1000
+    assert len(_files(tmp_path)) == 40
+
+
 def test_many_small_ledgers_are_written_by_many_tasks(spark, tmp_path):
     assert write_table(_numbered_rows(spark), str(tmp_path / "calls")).count() == 1000
     names = _files(tmp_path)
