@@ -10,14 +10,18 @@ from custodian.sources.schemas import TABLES
 from custodian.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """The raw table ``name`` as a file stream under its declared schema.
 
-    Files are picked up in modification order, ``files_per_trigger`` per
-    micro-batch; rows within a file arrive in stored (``ingested_at``) order.
+    All files that wait when a run starts form one micro-batch.  Each micro-batch reads
+    the state that earlier ones left, so a backlog taken file by file would cost as much
+    as its files times that state.  ``files_per_trigger`` takes so many at a time, in
+    modification order.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     # A table stored as one file: watch its folder, picking only that file name.

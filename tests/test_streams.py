@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -13,12 +15,19 @@ from custodian.jobs import ledger, logs, streams
 from custodian.sources.schemas import LEDGER_CALLS
 from custodian.streaming import ledger as upkeep
 from custodian.streaming.batchlogs import read_log
+from custodian.streaming.runner import table_stream
 
 
 def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+@pytest.fixture
+def file_by_file(monkeypatch):
+    """Every file is a micro-batch, also of those that wait together."""
+    monkeypatch.setattr(streams, "table_stream", partial(table_stream, files_per_trigger=1))
+
+
 def test_ledger_stream_equals_batch_replay_of_on_time_calls(spark, tiny_dir):
     out = tempfile.mkdtemp(prefix="ledger-stream-", dir="/tmp")
     streamed = streams.maintain_ledger_stream(spark, tiny_dir, out)
@@ -49,7 +58,7 @@ def test_watch_updates_matches_decoded_logs(spark, tiny_dir):
     assert _rows(streamed, cols) == _rows(decoded, cols)
 
 
-def test_ledger_stream_in_many_micro_batches_equals_one(spark, tmp_path_factory):
+def test_ledger_stream_in_many_micro_batches_equals_one(spark, tmp_path_factory, file_by_file):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "ledger_calls.parquet")
     table = pq.read_table(src)
     split = str(tmp_path_factory.mktemp("split"))
@@ -98,7 +107,7 @@ def _call(seq, minute, arrived, method="updateItem", **values):
 
 
 def _land(folder, number, calls):
-    """Add one file to the made-up call log; every file is a micro-batch."""
+    """Add one file to the made-up call log."""
     os.makedirs(f"{folder}/ledger_calls.parquet", exist_ok=True)
     path = f"{folder}/ledger_calls.parquet/part-{number}.parquet"
     pq.write_table(pa.Table.from_pylist(calls, to_arrow_schema(LEDGER_CALLS)), path)
@@ -126,7 +135,7 @@ def test_calls_that_arrive_together_may_fall_into_different_batches(spark, tmp_p
     assert owners == [(0, 5, OWNER), (5, None, WORKER)]
 
 
-def test_hours_are_written_as_soon_as_they_close(spark, tmp_path):
+def test_hours_are_written_as_soon_as_they_close(spark, tmp_path, file_by_file):
     data, out = str(tmp_path / "calls"), str(tmp_path / "out")
     _land(data, 0, [_call(1, 10, 10), _call(2, 20, 20), _call(3, 185, 185), _call(4, 190, 190)])
     _land(data, 1, [_call(2, 20, 191), _call(5, 30, 192), _call(6, 100, 193), _call(7, 200, 194)])
@@ -138,3 +147,12 @@ def test_hours_are_written_as_soon_as_they_close(spark, tmp_path):
     _land(data, 2, [_call(8, 210, 210)])
     more = streams.status_updates_per_hour(spark, data, out)
     assert _rows(more, ["window_start", "calls", "items"]) == [(hours[0], 2, 1), (hours[1], 1, 1), (hours[2], 4, 1)]
+
+
+def test_files_that_wait_together_are_judged_at_once(spark, tmp_path):
+    data, out = str(tmp_path / "calls"), str(tmp_path / "out")
+    for number in range(3):
+        _land(data, number, [_call(number, number, number, "updateItem" if number else "deploy")])
+    found = streams.maintain_ledger_stream(spark, data, out)
+    assert _rows(found, ["seq", "outcome"]) == [(0, "accepted"), (1, "accepted"), (2, "accepted")]
+    assert _rows(read_log(spark, out, "held").select("batch").distinct(), ["batch"]) == [(0,)]
