@@ -80,7 +80,7 @@ def decode(logs: DataFrame) -> DataFrame:
     is_reg = (event == K.EV_REGISTERED) & ok
     is_own = (event == K.EV_OWNERSHIP) & ok
     ts_word = F.when(is_upd, updated_at).when(is_reg, registered_at)
-    return logs.select(
+    decoded = logs.select(
         "ledger", "seq",
         F.when(ok, event).alias("event"),
         F.when(is_upd | is_reg, t1).alias("item_topic"),
@@ -94,6 +94,9 @@ def decode(logs: DataFrame) -> DataFrame:
         error.alias("error"),
         "ingested_at",
     )
+    # Behind ``inline`` a filter on a decoded column reads it.  Spark would otherwise move the
+    # filter below the rules above and decode every log again for it.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 DECODED_COLUMNS = ("ledger", "seq", "event", "item_topic", "item_hash", "actor", "status", "ts", "note", "previous_owner", "new_owner", "error")
