@@ -1,5 +1,6 @@
 """Streams do each costly step once: the plans and writes that show it, on rows built here."""
 
+from custodian.operators.spans import SPAN_SCHEMA, outside
 from custodian.plans.logs import decode
 from custodian.streaming.logs import item_updates
 
@@ -13,3 +14,9 @@ def test_filters_on_decoded_logs_do_not_decode_again(spark):
                                     "array(string(id)) AS topics", "string(id) AS data")
     filters = [line for line in _plan(item_updates(decode(raw))).splitlines() if "Filter" in line]
     assert filters and not any("unhex" in line or "RLIKE" in line for line in filters)
+
+
+def test_nothing_is_looked_up_before_anything_was_seen(spark):
+    rows = spark.range(5).selectExpr("'0xab' AS ledger", "id AS seq")
+    fresh = outside(rows, spark.createDataFrame([], SPAN_SCHEMA))
+    assert "Window" not in _plan(fresh) and fresh.count() == 5
