@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Control characters that Spark's JSON writer escapes as \u00XX with upper-case hex digits.
@@ -33,11 +33,25 @@ def escaped_literal(text: Column) -> Column:
     Those are lower-cased where they are real escapes, that is, preceded by an
     even number of backslashes.
     """
-    out = _quoted(text)
+    return _lower_escapes(_quoted(text))
+
+
+def _lower_escapes(doc: Column) -> Column:
+    """JSON text with the hex digits of its control-character escapes in lower case."""
     for code in _UPPER_HEX_CONTROLS:
         upper, lower = "%04X" % code, "%04x" % code
-        out = F.regexp_replace(out, r"(?<!\\)((?:\\\\)*)\\u" + upper, "$1\\\\u" + lower)
-    return out
+        doc = F.regexp_replace(doc, r"(?<!\\)((?:\\\\)*)\\u" + upper, "$1\\\\u" + lower)
+    return doc
+
+
+def with_json_text(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``name``, the compact JSON text of a struct of strings, whole numbers and such structs.
+
+    The struct is written in one go, and only texts with an upper-case escape are mended.
+    """
+    doc = F.col(name)
+    written = df.withColumn(name, F.to_json(value, {"ignoreNullFields": "false"}))
+    return written.withColumn(name, F.when(doc.rlike(r"\\u00[01][0-9A-F]"), _lower_escapes(doc)).otherwise(doc))
 
 
 def js_string(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodian import constants as K
-from custodian.functions.jsontext import js_string, json_object
+from custodian.functions.jsontext import with_json_text
 from custodian.operators.spans import SPAN_SCHEMA, extended, outside
 from custodian.plans.logs import decode, distinct_logs
 from custodian.sources.tables import read_optional
@@ -50,17 +50,10 @@ def item_updates(decoded: DataFrame, ledgers: list[str] | None = None) -> DataFr
 
 def notification_payload(updates: DataFrame) -> DataFrame:
     """The notification envelope per update; the id falls back to the item topic."""
-    inner = json_object(
-        [
-            ("itemId", js_string(F.coalesce(_c("item_id"), _c("item_topic")))),
-            ("actor", js_string(_c("actor"))),
-            ("status", F.coalesce(_c("status").cast("string"), F.lit("null"))),
-            ("timestamp", F.coalesce(F.unix_seconds("ts").cast("string"), F.lit("null"))),
-            ("note", js_string(_c("note"))),
-        ]
+    inner = F.struct(
+        F.coalesce("item_id", "item_topic").alias("itemId"), "actor", "status", F.unix_seconds("ts").alias("timestamp"), "note"
     )
-    payload = json_object([("text", F.lit('"' + K.EV_UPDATED + '"')), ("payload", inner)])
-    return updates.withColumn("payload", payload)
+    return with_json_text(updates, "payload", F.struct(F.lit(K.EV_UPDATED).alias("text"), inner.alias("payload")))
 
 
 def _decoded_sql() -> str:

@@ -1,8 +1,10 @@
 """Streams do each costly step once: the plans and writes that show it, on rows built here."""
 
+from datetime import datetime, timezone
+
 from custodian.operators.spans import SPAN_SCHEMA, outside
 from custodian.plans.logs import decode
-from custodian.streaming.logs import item_updates
+from custodian.streaming.logs import WATCH_SCHEMA, item_updates, notification_payload
 
 
 def _plan(df) -> str:
@@ -20,3 +22,15 @@ def test_nothing_is_looked_up_before_anything_was_seen(spark):
     rows = spark.range(5).selectExpr("'0xab' AS ledger", "id AS seq")
     fresh = outside(rows, spark.createDataFrame([], SPAN_SCHEMA))
     assert "Window" not in _plan(fresh) and fresh.count() == 5
+
+
+def test_payload_is_written_in_one_go(spark):
+    note = 'a"b\\u001B \x1b\x0b\n\\'
+    row = ("0xab", 1, "0x01", None, 3, datetime(2026, 1, 2, tzinfo=timezone.utc), note)
+    updates = spark.createDataFrame([row], WATCH_SCHEMA).selectExpr("*", "string(null) AS item_id")
+    made = notification_payload(updates)
+    assert made.first()["payload"] == (
+        '{"text":"ItemUpdated","payload":{"itemId":"0x01","actor":null,"status":3,"timestamp":1767312000,'
+        '"note":"a\\"b\\\\u001B \\u001b\\u000b\\n\\\\"}}'
+    )
+    assert _plan(made).count("to_json") + _plan(made).count("structstojson") <= 1
