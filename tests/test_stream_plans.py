@@ -4,6 +4,8 @@ from datetime import datetime, timezone
 
 from custodian.operators.spans import SPAN_SCHEMA, outside
 from custodian.plans.logs import decode
+from custodian.sources.schemas import TABLES
+from custodian.streaming import ledger as upkeep
 from custodian.streaming.logs import WATCH_SCHEMA, item_updates, notification_payload
 
 
@@ -34,3 +36,18 @@ def test_payload_is_written_in_one_go(spark):
         '"note":"a\\"b\\\\u001B \\u001b\\u000b\\n\\\\"}}'
     )
     assert _plan(made).count("to_json") + _plan(made).count("structstojson") <= 1
+
+
+def test_tables_of_a_batch_are_made_from_written_rows(spark, tmp_path, monkeypatch):
+    plans = {}
+    write = upkeep.write_log
+
+    def noted(df, root, name, batch_id, ended=False):
+        plans[name] = _plan(df)
+        return write(df, root=root, name=name, batch_id=batch_id, ended=ended)
+
+    monkeypatch.setattr(upkeep, "write_log", noted)
+    upkeep.process_batch(spark, str(tmp_path), spark.createDataFrame([], TABLES["ledger_calls"]), 0)
+    assert len(plans) == 10
+    for name in ("outcomes", "latest_status", "counts"):
+        assert "Join" not in plans[name] and "Window" not in plans[name]
