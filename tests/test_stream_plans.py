@@ -6,6 +6,7 @@ from custodian.operators.spans import SPAN_SCHEMA, outside
 from custodian.plans.logs import decode
 from custodian.sources.schemas import TABLES
 from custodian.streaming import ledger as upkeep
+from custodian.streaming.batchlogs import settled_calls
 from custodian.streaming.logs import WATCH_SCHEMA, item_updates, notification_payload
 
 
@@ -13,6 +14,40 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _counted(spark, table, rows):
+    """Rows of a raw table, and a counter of how many were read; columns not given are null."""
+    read, names = spark.sparkContext.accumulator(0), TABLES[table].fieldNames()
+
+    def taken(row):
+        read.add(1)
+        return tuple(row.get(name) for name in names)
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(taken), TABLES[table], verifySchema=False), read
+
+
+def _at(minute):
+    return datetime(2026, 1, 2, 10 + minute // 60, minute % 60, tzinfo=timezone.utc)
+
+
+def test_a_batch_of_calls_is_read_once(spark, tmp_path):
+    calls = [{"ledger": "0x" + "a" * 40, "seq": k, "sender": "0x" + "b" * 40, "method": "deploy", "ts": _at(k), "ingested_at": _at(k)}
+             for k in range(6)]
+    batch, read = _counted(spark, "ledger_calls", calls)
+    assert sorted(r["seq"] for r in settled_calls(spark, str(tmp_path), batch, 0).collect()) == [0, 1, 2, 3, 4]
+    assert read.value == 6
+    assert [r["seq"] for r in settled_calls(spark, str(tmp_path), None, 1).collect()] == [5]
+
+
+def test_bursts_across_a_full_hour_are_found(spark):
+    minutes = [50, 52, 54, 56, 58, 61, 63, 65, 67, 69]
+    rows = [("0xA" if k % 2 else "0xa", f"0x{k % 3}", _at(m), False) for k, m in enumerate(minutes)]
+    rows += [("0xb", "0x1", _at(m), False) for m in minutes[1:]] + [("0xb", "0x1", _at(60), True)]
+    found = upkeep.rejection_bursts(spark.createDataFrame(rows, "sender string, ledger string, ts timestamp, accepted boolean"))
+    assert sorted(map(tuple, found.selectExpr("sender", "date_format(window_start, 'HH:mm')", "rejected", "ledgers").collect())) == [
+        ("0xa", "10:15", 10, 3), ("0xa", "10:30", 10, 3), ("0xa", "10:45", 10, 3)
+    ]
+
+
 def test_filters_on_decoded_logs_do_not_decode_again(spark):
     raw = spark.range(3).selectExpr("'0xab' AS ledger", "id AS seq", "current_timestamp() AS ingested_at",
                                     "array(string(id)) AS topics", "string(id) AS data")
