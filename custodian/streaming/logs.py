@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from custodian import constants as K
 from custodian.functions.jsontext import with_json_text
 from custodian.operators.spans import SPAN_SCHEMA, extended, outside
-from custodian.plans.logs import decode, distinct_logs
+from custodian.plans.logs import decode
+from custodian.session import stage
 from custodian.sources.tables import read_optional
 from custodian.streaming.runner import drain
 
@@ -33,19 +34,29 @@ def follow_updates(
     def take(batch: DataFrame, batch_id: int) -> None:
         every = read_optional(spark, f"{root}/seen", SPAN_SCHEMA + ", batch bigint")
         seen = every.filter(_c("batch") == batch_id - 1).drop("batch")
-        handle(item_updates(decode(outside(distinct_logs(batch), seen)), ledgers), batch_id)
-        keys = batch.select(F.lower("ledger").alias("ledger"), "seq")
-        extended(seen, keys).write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
+        # The batch is read once, here: each reading of it goes through all columns of all its files.
+        logs = stage(outside(earliest_updates(batch), seen), "new-logs")
+        updates = logs.filter(_c("update").isNotNull()).select("ledger", "seq", "update.*")
+        handle(updates.filter(_c("ledger").isin(*[x.lower() for x in ledgers])) if ledgers else updates, batch_id)
+        extended(seen, logs).write.mode("overwrite").parquet(f"{root}/seen/batch={batch_id}")
 
     drain(raw_logs, f"{root}/_checkpoint", batch_fn=take)
 
 
-def item_updates(decoded: DataFrame, ledgers: list[str] | None = None) -> DataFrame:
-    """ItemUpdated logs without error, optionally only from the given ledgers."""
-    rows = decoded.filter(_c("error").isNull() & (_c("event") == K.EV_UPDATED))
-    if ledgers:
-        rows = rows.filter(_c("ledger").isin(*[x.lower() for x in ledgers]))
-    return rows.select(*WATCH_COLUMNS)
+def item_updates(decoded: DataFrame) -> DataFrame:
+    """ItemUpdated logs without error."""
+    return decoded.filter(_c("error").isNull() & (_c("event") == K.EV_UPDATED)).select(*WATCH_COLUMNS)
+
+
+def earliest_updates(raw_logs: DataFrame) -> DataFrame:
+    """One row per ``(ledger, seq)`` with ``update``, what its earliest copy says; null for any other log.
+
+    Logs are decoded before their copies are brought together: a decoded update is much
+    smaller than its topics and data, and of other logs only the number is kept.
+    """
+    decoded = decode(raw_logs.select(F.lower("ledger").alias("ledger"), "seq", "ingested_at", "topics", "data"))
+    update = F.when(_c("error").isNull() & (_c("event") == K.EV_UPDATED), F.struct(*WATCH_COLUMNS[2:]))
+    return decoded.groupBy("ledger", "seq").agg(F.min_by(update, "ingested_at").alias("update"))
 
 
 def notification_payload(updates: DataFrame) -> DataFrame:

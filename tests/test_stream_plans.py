@@ -6,6 +6,7 @@ from custodian.operators.spans import SPAN_SCHEMA, outside
 from custodian.plans.logs import decode
 from custodian.sources.schemas import TABLES
 from custodian.streaming import ledger as upkeep
+from custodian.streaming import logs as log_stream
 from custodian.streaming.batchlogs import settled_calls
 from custodian.streaming.logs import WATCH_SCHEMA, item_updates, notification_payload
 
@@ -38,6 +39,14 @@ def test_a_batch_of_calls_is_read_once(spark, tmp_path):
     assert [r["seq"] for r in settled_calls(spark, str(tmp_path), None, 1).collect()] == [5]
 
 
+def test_a_batch_of_logs_is_read_once(spark, tmp_path, monkeypatch):
+    batch, read = _counted(spark, "event_logs", [{"ledger": "0xab", "seq": k, "ingested_at": _at(k)} for k in range(6)])
+    monkeypatch.setattr(log_stream, "drain", lambda raw, checkpoint, batch_fn: batch_fn(raw, 0))
+    log_stream.follow_updates(spark, str(tmp_path), batch, lambda updates, _: updates.collect())
+    assert read.value == 6
+    assert [(r["first"], r["last"]) for r in spark.read.parquet(f"{tmp_path}/seen").collect()] == [(0, 5)]
+
+
 def test_bursts_across_a_full_hour_are_found(spark):
     minutes = [50, 52, 54, 56, 58, 61, 63, 65, 67, 69]
     rows = [("0xA" if k % 2 else "0xa", f"0x{k % 3}", _at(m), False) for k, m in enumerate(minutes)]
